@@ -1,7 +1,7 @@
 """General helpers for naming, testing and building columns."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -41,6 +41,6 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM in one call where ``lit`` makes one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

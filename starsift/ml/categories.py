@@ -19,7 +19,9 @@ CATEGORICAL_COLUMNS = ("product_category", "vine", "verified_purchase")
 Categories = Mapping[str, Sequence[str]]
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+def value_counts(
+    rows: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()
+) -> DataFrame:
     """``(column_name, value, n_rows)`` for all the columns from one scan. Null is counted too."""
     pairs = [
         F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"))

@@ -6,15 +6,16 @@ comes from one aggregation, and the ROC areas of all settings come from another.
 """
 
 import statistics
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import TEST, TRAIN
-from starsift.ml.features import FeatureCounts, count_features_by
+from starsift.ml.features import FeatureCounts, FeatureSpace, count_features_by
 from starsift.ml.model import LinearModel, with_margins
 from starsift.ml.training import DEFAULT_CONFIG, Penalty, TrainingConfig, TrainingSet
 from starsift.operators.roc import area_under_roc
@@ -47,8 +48,8 @@ class CrossValidation:
     def fold_table(self, spark: SparkSession) -> DataFrame:
         """A row per penalty and fold."""
         rows = [
-            (penalty.reg_param, penalty.elastic_net, fold, size, areas[fold], self.mean_auc(penalty))
-            for penalty, areas in self.areas.items()
+            (each.reg_param, each.elastic_net, fold, size, areas[fold], self.mean_auc(each))
+            for each, areas in self.areas.items()
             for fold, size in enumerate(self.fold_sizes)
         ]
         columns = "fold int, n_rows bigint, auc double, mean_auc double"
@@ -67,7 +68,7 @@ class CrossValidation:
 class Experiment:
     """Labelled rows, split and hashed once, on which models are fitted and compared.
 
-    No model sees anything of the rows it is judged on, not even through IDF weights or category
+    No model sees anything of the rows it is measured on, not even through IDF weights or category
     counts. ``examples`` holds the key, ``label``, ``split``, ``fold`` and the model's inputs.
     """
 
@@ -80,13 +81,20 @@ class Experiment:
         self._folds = range(config.split.folds)
         counts = count_features_by(self.train_rows, config.features, "fold")
         self._fold_counts = [counts[fold] for fold in self._folds]
+        self._whole: TrainingSet | None = None
+        self._lock = threading.Lock()
+
+    @property
+    def space(self) -> FeatureSpace:
+        """The feature state of all train rows, which is that of the models from ``fit``."""
+        return FeatureSpace.from_counts(self._counts_without(None), self.config.features)
 
     def fit(self, penalty: Penalty) -> LinearModel:
         """A model of all train rows."""
-        return self._whole_set.fit(penalty)
+        return self._whole_set().fit(penalty)
 
     def cross_validate(self, penalties: Sequence[Penalty]) -> CrossValidation:
-        """Judge every penalty on each fold of the train rows after fitting it on the others."""
+        """Measure every penalty on each fold of the train rows after fitting it on the others."""
         penalties = list(dict.fromkeys(penalties))
         models = self._fit_folds(penalties)
         margins = self._concurrently(
@@ -120,21 +128,27 @@ class Experiment:
 
         def trial(percent: int) -> tuple:
             sample = sample_rows(self.train_rows, percent / 100, split.seed, split.key)
-            training = self._whole_set if percent == 100 else TrainingSet(sample, self.config)
+            training = self._whole_set() if percent == 100 else TrainingSet(sample, self.config)
             return percent, n_rows, training.n_rows, n_test, self.test_auc(training.fit(penalty))
 
         trials = self._concurrently(partial(trial, percent) for percent in percents)
         columns = "percent int, n_rows bigint, n_train bigint, n_test bigint, test_auc double"
         return local_table(self._spark, trials, columns)
 
-    @cached_property
     def _whole_set(self) -> TrainingSet:
-        return TrainingSet(self.train_rows, self.config, sum(self._fold_counts, FeatureCounts()))
+        """All train rows, prepared once however many threads fit on them."""
+        with self._lock:
+            if self._whole is None:
+                self._whole = TrainingSet(self.train_rows, self.config, self._counts_without(None))
+            return self._whole
 
     def _set_without(self, fold: int) -> TrainingSet:
-        others = [self._fold_counts[other] for other in self._folds if other != fold]
         rows = self.train_rows.where(F.col("fold") != fold)
-        return TrainingSet(rows, self.config, sum(others, FeatureCounts()))
+        return TrainingSet(rows, self.config, self._counts_without(fold))
+
+    def _counts_without(self, fold: int | None) -> FeatureCounts:
+        others = [self._fold_counts[other] for other in self._folds if other != fold]
+        return sum(others, FeatureCounts())
 
     def _fit_folds(self, penalties: Sequence[Penalty]) -> list[dict[Penalty, LinearModel]]:
         """The models of each fold. L1 penalties share a path, as one can settle the next."""
@@ -151,13 +165,16 @@ class Experiment:
     def _held_out_margins(self, fold: int, models: Sequence[LinearModel]) -> DataFrame:
         named = {f"margin_{setting}": model for setting, model in enumerate(models)}
         scored = with_margins(self.train_rows.where(F.col("fold") == fold), named)
-        return scored.select("fold", "label", F.posexplode(F.array(*named)).alias("setting", "margin"))
+        per_setting = F.posexplode(F.array(*named)).alias("setting", "margin")
+        return scored.select("fold", "label", per_setting)
 
     def _concurrently(self, actions: Iterable[Callable]) -> list:
         return run_concurrently(self._spark, actions, self.config.parallelism)
 
 
-def prepare_examples(rows: DataFrame, config: TrainingConfig, keep: Sequence[str] = ()) -> DataFrame:
+def prepare_examples(
+    rows: DataFrame, config: TrainingConfig, keep: Sequence[str] = ()
+) -> DataFrame:
     """Split the rows, hash their text and store what training needs, plus the columns ``keep``."""
     spec, split = config.features, config.split
     columns = dict.fromkeys([split.key, "label", "split", "fold", *spec.inputs, *keep])

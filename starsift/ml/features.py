@@ -7,6 +7,7 @@ the TF-IDF weights of the text's hash buckets.
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
@@ -51,12 +52,15 @@ class FeatureSpec:
         return [*self.categorical, *self.numeric, "term_counts"]
 
     def hash_text(self, rows: DataFrame) -> DataFrame:
-        """Add ``tokens`` and ``term_counts``, unless counts of the right width are stored."""
-        if "term_counts" in rows.columns:
-            width = rows.schema["term_counts"].metadata.get("ml_attr", {}).get("num_attrs")
-            if width == self.num_buckets:
-                return rows
-        return with_term_counts(with_word_tokens(rows, self.text), self.num_buckets)
+        """Add ``tokens`` and ``term_counts``, unless the rows already hold this spec's counts.
+
+        The counts' metadata, which Parquet keeps, tells their width and the text they are of.
+        """
+        origin = {"ml_attr": {"num_attrs": self.num_buckets}, "text": self.text}
+        if "term_counts" in rows.columns and rows.schema["term_counts"].metadata == origin:
+            return rows
+        hashed = with_term_counts(with_word_tokens(rows, self.text), self.num_buckets)
+        return hashed.withMetadata("term_counts", origin)
 
 
 REVIEW_FEATURES = FeatureSpec()
@@ -94,8 +98,8 @@ def nonzero_slots(encoded: DataFrame, *keep: str) -> DataFrame:
 
 def scale_vector(rows: DataFrame, source: str, factors: np.ndarray, target: str) -> DataFrame:
     """Add ``target``: the vector column ``source`` times a factor per slot. It stays sparse."""
-    product = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=source, outputCol=target)
-    return product.transform(rows.drop(target))
+    product = ElementwiseProduct(inputCol=source, outputCol=target)
+    return product.setScalingVec(Vectors.dense(factors)).transform(rows.drop(target))
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,7 +135,8 @@ class FeatureSpace:
     def blocks(self) -> dict[str, slice]:
         """The slots that each of ``spec.inputs`` fills."""
         widths = [len(values) + 1 for values in self.categories.values()]
-        ends = np.cumsum([0, *widths, *[1] * len(self.spec.numeric), self.spec.num_buckets]).tolist()
+        widths += [1] * len(self.spec.numeric) + [self.spec.num_buckets]
+        ends = [0, *accumulate(widths)]
         return {name: slice(ends[i], ends[i + 1]) for i, name in enumerate(self.spec.inputs)}
 
     @property
@@ -182,7 +187,9 @@ def count_features(rows: DataFrame, spec: FeatureSpec) -> FeatureCounts:
     return count_features_by(rows.withColumn("_part", F.lit(0)), spec, "_part")[0]
 
 
-def count_features_by(rows: DataFrame, spec: FeatureSpec, part: str) -> dict[Hashable, FeatureCounts]:
+def count_features_by(
+    rows: DataFrame, spec: FeatureSpec, part: str
+) -> dict[Hashable, FeatureCounts]:
     """The counts for each value of the column ``part``, such as a fold, from one job."""
     counts = _bucket_counts(rows, spec, [part])
     if spec.categorical:

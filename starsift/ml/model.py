@@ -69,8 +69,11 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
-        """The model that was last saved in the folder."""
-        version = VersionedFolder(spark, folder).latest()
+        """The model that was last saved in the folder, or the plain model table stored there."""
+        versions = VersionedFolder(spark, folder)
+        if not versions.is_started():
+            return cls.from_table(spark.read.parquet(folder))
+        version = versions.latest()
         (text,) = spark.read.schema(_SETTINGS_SCHEMA).parquet(join(version, "settings")).first()
         settings = json.loads(text)
         features = settings.pop("features").items()

@@ -5,28 +5,34 @@ jobs for each. Instead every group gets its own block of slots in one wide vecto
 share a slot, so the joint objective is a sum of the groups' own, and its minimum holds them all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift.functions.columns import array_literal
 from starsift.functions.draws import TEST, TRAIN
 from starsift.functions.vectors import stored_entries, stored_slots, stored_values, vector_sum
+from starsift.ml.categories import with_indexes
 from starsift.ml.experiment import prepare_examples
-from starsift.ml.features import MAX_SLOTS, FeatureSpace, learn_categories, scale_vector
+from starsift.ml.features import (
+    MAX_SLOTS,
+    FeatureSpace,
+    learn_categories,
+    numeric_input,
+    scale_vector,
+)
 from starsift.ml.model import LinearModel
 from starsift.ml.training import (
     DEFAULT_CONFIG,
     RIDGE,
     Penalty,
     TrainingConfig,
-    aggregation_depth,
     ready_for_fitting,
 )
 from starsift.operators.roc import area_under_roc
@@ -60,7 +66,7 @@ def fit_per_group(
     config: TrainingConfig = DEFAULT_CONFIG,
     slots_per_fit: int = SLOTS_PER_FIT,
 ) -> GroupModels:
-    """Fit a model on each group's own train rows and judge it on the group's test rows.
+    """Fit a model on each group's own train rows and measure it on the group's test rows.
 
     ``group`` is a text column; null is a group like any other.
     """
@@ -81,15 +87,14 @@ def fit_per_group(
     # Standardising a slot cancels its IDF weight, so plain counts give the same models.
     categories = learn_categories(examples.where(is_train), others) if others else {}
     space = FeatureSpace(spec, categories, np.ones(spec.num_buckets))
-    encoded = space.encode(examples)
 
     models, scored = {}, [examples.select(group, "label", F.lit(0.0).alias("margin")).limit(0)]
     per_wave = max(1, slots_per_fit // (space.width + 1))
     for start in range(0, len(train_sizes), per_wave):
-        wave = _JointProblem(encoded, space, group, train_sizes[start : start + per_wave])
-        weights = wave.solve(penalty, config)
-        models |= wave.models(weights)
-        scored.append(wave.test_margins(weights))
+        wave = _JointProblem(examples, space, group, train_sizes[start : start + per_wave])
+        fitted = wave.solve(penalty, config)
+        models |= fitted
+        scored.append(wave.test_margins(fitted))
 
     areas = area_under_roc(reduce(DataFrame.unionByName, scored), [group], "margin")
     areas = areas.select(F.col(group).alias("_group"), F.col("auc").alias("test_auc"))
@@ -101,11 +106,13 @@ class _JointProblem:
     """The rows of several groups, each row's features moved into the block of its group.
 
     Arrays have a row per group, and a column per slot of the space plus one for the intercept.
+    The indicator of each column's commonest value is lowered by 1. That only moves the intercept,
+    but stops the two from being nearly the same feature, which would slow the solver down.
     """
 
     def __init__(
         self,
-        encoded: DataFrame,
+        examples: DataFrame,
         space: FeatureSpace,
         group: str,
         train_sizes: Sequence[tuple[str | None, int]],
@@ -114,73 +121,101 @@ class _JointProblem:
         self._names = [name for name, _ in train_sizes]
         self._sizes = np.array([size for _, size in train_sizes])
         self._shape = (len(self._names), space.width + 1)
-        self._rows = self._move_into_blocks(encoded)
+        self._lowered = [space.blocks[column].start for column in space.categories]
+        self._rows = self._move_into_blocks(examples)
         self._train = self._rows.where(F.col("split") == TRAIN)
 
-    def solve(self, penalty: Penalty, config: TrainingConfig) -> np.ndarray:
-        """Each group's weights for its unscaled slots.
+    def solve(self, penalty: Penalty, config: TrainingConfig) -> dict[str | None, LinearModel]:
+        """Each group's model.
 
         Rows weigh the inverse of their group's size, which makes the loss the mean of the groups'
         mean losses; the penalty is divided by the number of groups to match.
         """
         holding, scales = self._slot_scales()
+        # MLlib can't fit a constant slot, so a lone group uses MLlib's own intercept instead.
+        is_lone = len(self._names) == 1
+        scales[:, -1] = 0.0 if is_lone else _INTERCEPT_VALUE
+        n_rows = int(self._sizes.sum())
         row_weight = array_literal((1 / self._sizes).tolist(), "double")[F.col("block")]
         scaled = scale_vector(self._train, "joint", scales.ravel(), "features")
-        n_rows = int(self._sizes.sum())
-        rows = ready_for_fitting(scaled.select("label", "features", row_weight.alias("weight")), n_rows)
+        weighted = scaled.select("label", "features", row_weight.alias("weight"))
 
         shared = replace(penalty, reg_param=penalty.reg_param / len(self._names))
-        estimator = config.estimator(shared).setStandardization(False).setWeightCol("weight")
-        estimator.setFitIntercept(False).setAggregationDepth(aggregation_depth(n_rows))
-        weights = estimator.fit(rows).coefficients.toArray().reshape(self._shape) * scales
+        estimator = config.estimator(shared, n_rows).setWeightCol("weight")
+        estimator.setStandardization(False).setFitIntercept(is_lone)
+        fitted = estimator.fit(ready_for_fitting(weighted, n_rows))
+        weights = fitted.coefficients.toArray().reshape(self._shape) * scales
 
+        weights[:, -1] += fitted.intercept - weights[:, self._lowered].sum(axis=1)
+        holding[:, self._lowered] = self._sizes[:, None] - holding[:, self._lowered]
         # To a group, a category value that only other groups hold is an unseen one.
         for column in self._space.categories:
             block = self._space.blocks[column]
             unknown = weights[:, block][:, -1:]
             weights[:, block] = np.where(holding[:, block] > 0, weights[:, block], unknown)
-        return weights
-
-    def models(self, weights: np.ndarray) -> dict[str | None, LinearModel]:
         return {
-            name: LinearModel(self._space, block[:-1], float(block[-1]))
-            for name, block in zip(self._names, weights, strict=True)
+            name: LinearModel(self._space, own[:-1], float(own[-1]))
+            for name, own in zip(self._names, weights, strict=True)
         }
 
-    def test_margins(self, weights: np.ndarray) -> DataFrame:
+    def test_margins(self, models: Mapping[str | None, LinearModel]) -> DataFrame:
+        """Every test row's margin under the model of its own group."""
+        in_order = [models[name] for name in self._names]
+        weights = np.array([np.append(model.weights, model.intercept) for model in in_order])
+        weights[:, -1] += weights[:, self._lowered].sum(axis=1)
         test = self._rows.where(F.col("split") == TEST)
         terms = scale_vector(test, "joint", weights.ravel(), "terms")
         return terms.select(self._group, "label", vector_sum(F.col("terms")).alias("margin"))
 
-    def _move_into_blocks(self, encoded: DataFrame) -> DataFrame:
+    def _move_into_blocks(self, examples: DataFrame) -> DataFrame:
         n_blocks, width = self._shape
-        blocks = local_table(encoded.sparkSession, enumerate(self._names), "block int, _name string")
-        # At most ``slots_per_fit / width`` rows are broadcast.
-        placed = encoded.join(F.broadcast(blocks), F.col(self._group).eqNullSafe(F.col("_name")))
-        slots = F.concat(stored_slots(F.col("features")), F.array(F.lit(width - 1)))
+        spark = examples.sparkSession
+        blocks = local_table(spark, enumerate(self._names), "block int, _name string")
+        # At most MAX_GROUPS rows are broadcast.
+        placed = examples.join(F.broadcast(blocks), F.col(self._group).eqNullSafe(F.col("_name")))
+        slots, values = self._entries()
 
         # SQL can't make a vector, but Parquet stores a sparse one as exactly this struct.
         joint = F.struct(
             F.lit(0).cast("tinyint").alias("type"),
             F.lit(n_blocks * width).alias("size"),
             F.transform(slots, lambda slot: slot + F.col("block") * width).alias("indices"),
-            F.concat(stored_values(F.col("features")), F.array(F.lit(1.0))).alias("values"),
+            values.alias("values"),
         )
-        rows = placed.select(self._group, "block", "split", "label", joint.alias("joint"))
+        indexed = with_indexes(placed, self._space.categories)
+        rows = indexed.select(self._group, "block", "split", "label", joint.alias("joint"))
         as_vector = StructType([*rows.schema.fields[:-1], StructField("joint", VectorUDT())])
         return materialize(rows, read_as=as_vector)
 
+    def _entries(self) -> tuple[Column, Column]:
+        """A row's ascending slots within its block, and their values."""
+        blocks, slots, values = self._space.blocks, [], []
+        for column in self._space.categories:
+            first, index = F.lit(blocks[column].start), F.col(f"{column}_index").cast("int")
+            slots.append(F.when(index > 0, F.array(first, first + index)).otherwise(F.array()))
+            values.append(F.when(index > 0, F.lit([-1.0, 1.0])).otherwise(F.array()))
+        for column in self._space.spec.numeric:
+            slots.append(F.lit([blocks[column].start]))
+            values.append(F.array(numeric_input(column)))
+        counts, text = F.col("term_counts"), blocks["term_counts"]
+        buckets = F.transform(stored_slots(counts), lambda bucket: bucket + text.start)
+        return (
+            F.concat(*slots, buckets, F.lit([text.stop])),
+            F.concat(*values, stored_values(counts), F.lit([1.0])),
+        )
+
     def _slot_scales(self) -> tuple[np.ndarray, np.ndarray]:
         """How many train rows hold each slot, and the factor that standardises it in its group."""
         value = F.col("value")
+        varies = F.min(value) < F.max(value)
         sums = (
             self._train.select(F.inline(stored_entries(F.col("joint"))))
             .where(value != 0)
             .groupBy("slot")
             .agg(
                 F.count("*").alias("holding"),
-                F.avg(value).alias("mean"),
-                F.when(F.min(value) < F.max(value), F.var_pop(value)).otherwise(0.0).alias("variance"),
+                F.when(varies, F.avg(value)).otherwise(F.min(value)).alias("mean"),
+                F.when(varies, F.var_pop(value)).otherwise(0.0).alias("variance"),
             )
         )
         table = collect_bounded(sums, MAX_SLOTS, "slots in a joint fit")
@@ -195,6 +230,4 @@ class _JointProblem:
         text = self._space.blocks["term_counts"]
         has_idf = (holding[:, text] >= self._space.spec.min_doc_freq) & (holding[:, text] < n)
         used[:, text] &= has_idf
-        scales = np.divide(1.0, deviation, out=np.zeros(self._shape), where=used)
-        scales[:, -1] = _INTERCEPT_VALUE
-        return holding, scales
+        return holding, np.divide(1.0, deviation, out=np.zeros(self._shape), where=used)

@@ -23,6 +23,8 @@ from starsift.sources.scratch import checkpoint, materialize
 
 # Every iteration is a job. With fewer rows than this, a task takes longer to start than to run.
 _MIN_ROWS_PER_TASK = 25_000
+# About this many hashed reviews fill an input split of the default size.
+_ROWS_PER_FULL_TASK = 1_000_000
 # The margin given when only one class was seen: finite, yet within 1e-13 of certainty.
 _CERTAIN_MARGIN = 30.0
 
@@ -58,12 +60,15 @@ class TrainingConfig:
     tolerance: float = 1e-6
     parallelism: int = 8
 
-    def estimator(self, penalty: Penalty) -> LogisticRegression:
+    def estimator(self, penalty: Penalty, n_rows: int) -> LogisticRegression:
+        # Gradients are summed in a tree, deep enough that no task merges more than about 100.
+        likely_tasks = max(n_rows // _ROWS_PER_FULL_TASK, 1)
         return LogisticRegression(
             regParam=penalty.reg_param,
             elasticNetParam=penalty.elastic_net,
             maxIter=self.max_iterations,
             tol=self.tolerance,
+            aggregationDepth=max(2, math.ceil(math.log(likely_tasks, 100))),
         )
 
 
@@ -73,18 +78,20 @@ DEFAULT_CONFIG = TrainingConfig()
 class TrainingSet:
     """Labelled rows, encoded and checkpointed once for any number of fits."""
 
-    def __init__(self, rows: DataFrame, config: TrainingConfig, counts: FeatureCounts | None = None):
+    def __init__(
+        self, rows: DataFrame, config: TrainingConfig, counts: FeatureCounts | None = None
+    ):
         """Pass the rows' ``counts`` if they are known, to save a scan."""
         counts = counts or count_features(rows, config.features)
         self.n_rows = counts.n_rows
         self.space = FeatureSpace.from_counts(counts, config.features)
         self._config = config
-        self._rows = ready_for_fitting(self.space.encode(rows).select("label", "features"), self.n_rows)
+        encoded = self.space.encode(rows).select("label", "features")
+        self._rows = ready_for_fitting(encoded, self.n_rows)
 
     def fit(self, penalty: Penalty) -> LinearModel:
         """Fit one model. Rows that lack a class give a constant model instead of an error."""
-        estimator = self._config.estimator(penalty)
-        estimator.setAggregationDepth(aggregation_depth(self.n_rows))
+        estimator = self._config.estimator(penalty, self.n_rows)
         parameters = {param.name: value for param, value in estimator.extractParamMap().items()}
         if self.n_rows == 0:
             return LinearModel(self.space, np.zeros(self.space.width), 0.0, parameters, False)
@@ -133,9 +140,3 @@ def ready_for_fitting(encoded: DataFrame, n_rows: int) -> DataFrame:
         # Few rows make an unpenalised fit sensitive to the order in which they are summed.
         encoded = encoded.sortWithinPartitions(F.xxhash64(*encoded.columns))
     return checkpoint(encoded)
-
-
-def aggregation_depth(n_rows: int) -> int:
-    """Levels of the tree that sums the gradients, so that no task merges more than about 100."""
-    likely_tasks = max(n_rows // 1_000_000, 1)
-    return max(2, math.ceil(math.log(likely_tasks, 100)))

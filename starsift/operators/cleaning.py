@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import any_of, is_missing
+from starsift.functions.columns import any_of, evaluated_once, is_missing
 from starsift.functions.text import strip_non_ascii, word_count
 
 # A review without one of these can't be learned from or reported on.
@@ -46,8 +46,12 @@ def with_word_count(reviews: DataFrame) -> DataFrame:
 
 def keep_long_text(cleaned: DataFrame, more_than: int = 10) -> DataFrame:
     """The reviews whose cleaned body has more characters than this, with its ``n_chars``."""
-    measured = cleaned.withColumn("n_chars", F.octet_length("clean_review_body"))
-    return measured.where(F.col("n_chars") > more_than)
+    text = F.col("clean_review_body")
+    return (
+        cleaned.withColumn("clean_review_body", evaluated_once(text))
+        .withColumn("n_chars", F.length(text))
+        .where(F.col("n_chars") > more_than)
+    )
 
 
 def keep_wordy_text(reviews: DataFrame, more_than: int = 5) -> DataFrame:

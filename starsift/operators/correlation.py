@@ -5,7 +5,7 @@ A correlation with a constant side is undefined and comes back as null, also on
 
 import math
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement, product
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,29 +25,25 @@ def correlation_matrix(
     """Per group, every ordered pair of the columns, over the rows in which none is missing."""
     complete = rows.where(~any_of(is_missing(rows.schema[name]) for name in columns))
     # Extremes tell a constant exactly, whereas its merged variance can be off zero by rounding.
-    deviations = [
-        F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"std_{index}")
-        for index, name in enumerate(columns)
-    ]
-    covariances = [
-        F.covar_pop(columns[a], columns[b]).alias(f"cov_{a}_{b}")
-        for a, b in combinations(range(len(columns)), 2)
-    ]
-    moments = complete.groupBy(*group_by).agg(F.count("*").alias("n"), *deviations, *covariances)
-
-    def cell(a: int, b: int) -> Column:
-        scale = F.col(f"std_{a}") * F.col(f"std_{b}")
-        covariance = scale if a == b else F.col(f"cov_{min(a, b)}_{max(a, b)}")
-        return F.struct(
-            F.lit(columns[a]).alias("col_a"),
-            F.lit(columns[b]).alias("col_b"),
-            F.col("n").alias("n_rows"),
-            F.try_divide(covariance, scale).alias("corr"),
-        )
+    deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns]
+    covariances = {frozenset(pair): F.covar_pop(*pair) for pair in combinations(columns, 2)}
+    cells = [covariances.get(frozenset(pair), F.lit(None)) for pair in product(columns, repeat=2)]
+    moments = complete.groupBy(*group_by).agg(
+        F.count("*").alias("n_rows"),
+        F.array(*deviations).alias("deviations"),
+        F.array(*cells).alias("cells"),
+    )
 
-    cells = [cell(a, b) for a, b in product(range(len(columns)), repeat=2)]
-    matrix = moments.select(*group_by, F.inline(F.array(*cells)))
-    return matrix.withColumn("corr", _within_unit_range(F.col("corr")))
+    names = F.lit(list(columns))
+    a, b = _row_and_column(F.col("cell"), len(columns))
+    scale = F.get("deviations", a) * F.get("deviations", b)
+    return moments.select("*", F.posexplode("cells").alias("cell", "covariance")).select(
+        *group_by,
+        names[a].alias("col_a"),
+        names[b].alias("col_b"),
+        "n_rows",
+        _correlation(F.col("covariance"), scale, on_diagonal=a == b).alias("corr"),
+    )
 
 
 def encoded_correlation(
@@ -78,50 +74,46 @@ def encoded_correlation(
     a, b = F.col("a"), F.col("b")
     cells = cells.withColumns({"col_a": a["name"], "col_b": b["name"]})
     covariance = n_rows * F.zeroifnull("product") - a["total"] * b["total"]
-    scale = a["spread"] * b["spread"]
-    corr = F.try_divide(F.when(a["name"] == b["name"], scale).otherwise(covariance), scale)
+    corr = _correlation(covariance, a["spread"] * b["spread"], on_diagonal=a["name"] == b["name"])
     return cells.join(products, ["col_a", "col_b"], "left").select(
-        "col_a", "col_b", _within_unit_range(corr).alias("corr")
+        "col_a", "col_b", corr.alias("corr")
     )
 
 
-def _slot_products(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+def _slot_products(
+    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
+) -> DataFrame:
     """The sum of products of every two slots that occur together, with sums of the first slot."""
-    values = {name: F.zeroifnull(F.col(name).cast("double")) for name in numeric}
-    columns = [*categorical, *numeric]
-    one = F.lit(1.0)
-
-    def slot(name: str) -> Column:
-        return F.lit(name) if name in values else category_slot_column(name)
-
-    sums = {}
-    for a, b in combinations_with_replacement(columns, 2):
-        sums[a, b] = sums[b, a] = F.sum(values.get(a, one) * values.get(b, one))
-    pairs = [
-        F.struct(
-            slot(a).alias("col_a"),
-            slot(b).alias("col_b"),
-            sums[a, b].alias("product"),
-            F.sum(values.get(a, one)).alias("total"),
-            F.count("*").alias("n_rows"),
-            F.min(values.get(a, one)).alias("least"),
-            F.max(values.get(a, one)).alias("greatest"),
-        )
-        for a, b in product(columns, repeat=2)
-    ]
+    names = [*map(category_slot_column, categorical), *map(F.lit, numeric)]
+    values = [F.lit(1.0)] * len(categorical)
+    values += [F.zeroifnull(F.col(name).cast("double")) for name in numeric]
+    combined = rows.groupBy(*categorical).agg(
+        F.count("*").alias("n_rows"),
+        F.array(*map(F.sum, values)).alias("total"),
+        F.array(*map(F.min, values)).alias("least"),
+        F.array(*map(F.max, values)).alias("greatest"),
+        F.array(*[F.sum(a * b) for a, b in product(values, repeat=2)]).alias("cells"),
+    )
+    a, b = _row_and_column(F.col("cell"), len(values))
     return (
-        rows.groupBy(*categorical)
-        .agg(F.array(*pairs).alias("pairs"))
-        .select(F.inline("pairs"))
-        .groupBy("col_a", "col_b")
+        combined.select("*", F.posexplode("cells").alias("cell", "product"))
+        .groupBy(F.array(*names)[a].alias("col_a"), F.array(*names)[b].alias("col_b"))
         .agg(
-            *[F.sum(name).alias(name) for name in ("product", "total", "n_rows")],
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
+            F.sum("product").alias("product"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.get("total", a)).alias("total"),
+            F.min(F.get("least", a)).alias("least"),
+            F.max(F.get("greatest", a)).alias("greatest"),
         )
     )
 
 
-def _within_unit_range(corr: Column) -> Column:
-    """Undo rounding that carries a perfect correlation just past 1 or -1."""
+def _row_and_column(cell: Column, size: int) -> tuple[Column, Column]:
+    """Where a cell lies in a square matrix that is listed row by row."""
+    return F.floor(cell / size).cast("int"), cell % size
+
+
+def _correlation(covariance: Column, scale: Column, on_diagonal: Column) -> Column:
+    """Exactly 1 on the diagonal, and never carried past 1 or -1 by rounding."""
+    corr = F.try_divide(F.when(on_diagonal, scale).otherwise(covariance), scale)
     return F.when(F.abs(corr) > 1, F.signum(corr)).otherwise(corr)

@@ -19,7 +19,7 @@ CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 
 def labelled_scores(score_log: DataFrame) -> DataFrame:
-    """The logged scores that can be judged: rated, with a probability from 0 to 1."""
+    """The logged scores that can be evaluated: rated, with a probability from 0 to 1."""
     rating, probability = F.col("star_rating"), F.col("probability")
     return score_log.where(rating.isNotNull() & probability.between(0.0, 1.0)).withColumns(
         {"label": binary_label(rating), "prediction": predicted_label(probability)}

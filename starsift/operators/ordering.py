@@ -40,6 +40,12 @@ def slice_in_order(rows: DataFrame, group_by: Sequence[str], order_by: Order) ->
     return rows.repartitionByRange(*group_by, *order_by).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for a window over slices. Hashing would put several slices into some tasks."""
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(tasks, SLICE)
+
+
 def running_totals(
     rows: DataFrame, group_by: Sequence[str], order_by: Order, amounts: Sequence[str]
 ) -> DataFrame:
@@ -70,7 +76,7 @@ def running_totals(
     sums = {f"{amount}_through": F.sum(amount).over(so_far) for amount in amounts}
     totals = {f"{amount}_total": F.first(f"{amount}_total").over(so_far) for amount in amounts}
     return (
-        sliced.unionByName(carries, allowMissingColumns=True)
+        one_task_per_slice(sliced.unionByName(carries, allowMissingColumns=True))
         .withColumns(sums | totals)
         .where(F.col(_IS_CARRY).isNull())
         .drop(SLICE, _IS_CARRY)

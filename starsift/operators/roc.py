@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import array_literal
 from starsift.functions.labels import THRESHOLD
-from starsift.operators.ordering import SLICE, running_totals, slice_in_order, top_per_group
+from starsift.operators.ordering import (
+    SLICE,
+    one_task_per_slice,
+    running_totals,
+    slice_in_order,
+    top_per_group,
+)
 from starsift.sources.scratch import materialize
 
 # A curve has a point per thousandth of probability.
@@ -56,7 +62,8 @@ def binned_area_under_roc(
     """
     n_edges = max((bins - 1) // 2, 1)
     shares = array_literal([edge / (n_edges + 1) for edge in range(1, n_edges + 1)], "double")
-    edges = scored.groupBy(*group_by).agg(F.percentile_approx(score, shares, 10 * bins).alias("edges"))
+    quantiles = F.percentile_approx(score, shares, accuracy=10 * bins)
+    edges = scored.groupBy(*group_by).agg(quantiles.alias("edges"))
     if group_by:
         keyed = scored.withColumn("group", F.struct(*group_by))
         edges = materialize(edges.select(F.struct(*group_by).alias("group"), "edges"))
@@ -78,7 +85,7 @@ def binned_area_under_roc(
 
 
 def roc_curve(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """``(step, fpr, tpr)`` at each thousandth to which some probability rounds.
+    """``(step, fpr, tpr)`` at each thousandth that is the nearest to some probability.
 
     The rates are the shares of each class at that step or above. Step 1001 closes the curve at
     (0, 0). A rate is null if its class is empty.
@@ -149,7 +156,7 @@ def _exact_area(
     counts: DataFrame, group_by: Sequence[str], also_sum: Sequence[str] = ()
 ) -> DataFrame:
     """Merge single scores into slices side by side, and then each group's few slices."""
-    scores = _with_tied_pairs(slice_in_order(counts, group_by, ["score"]))
+    scores = _with_tied_pairs(one_task_per_slice(slice_in_order(counts, group_by, ["score"])))
     slices = _merge_ranges(scores, [*group_by, SLICE], "score", also_sum)
     return _to_area(_merge_ranges(slices, group_by, SLICE, also_sum))
 

@@ -12,7 +12,7 @@ from starsift.operators.evaluation import CELLS, confusion_counts
 from starsift.sources.scratch import checkpoint
 from starsift.sources.tables import local_table
 
-_TREND_SCHEMA = "n_rows bigint, intercept double, slope double, intercept_se double, slope_se double"
+_COLUMNS = "n_rows bigint, intercept double, slope double, intercept_se double, slope_se double"
 _MAX_PASSES = 200
 # A Newton step this small, relative to the estimate, is the last: the next would be its square.
 _STEP_TOLERANCE = 1e-9
@@ -54,7 +54,7 @@ def logistic_trend(rows: DataFrame, x: str, y: str) -> DataFrame:
     )
     shape = _shape(counts)
     estimates = _fit(counts, shape) if shape.overlaps else [None] * 4
-    return local_table(rows.sparkSession, [(shape.n_rows, *estimates)], _TREND_SCHEMA)
+    return local_table(rows.sparkSession, [(shape.n_rows, *estimates)], _COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -111,6 +111,7 @@ def _likelihood(counts: DataFrame, estimate: np.ndarray) -> _Likelihood:
     log_normaliser = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
     residual = n * (y - logistic(margin))
     weight = n * logistic(margin) * logistic(-margin)
-    terms = [n * (y * margin - log_normaliser), residual, residual * x, weight, weight * x, weight * x * x]
+    log_likelihood = n * (y * margin - log_normaliser)
+    terms = [log_likelihood, residual, residual * x, weight, weight * x, weight * x * x]
     value, *gradient, w, wx, wxx = counts.agg(*map(F.sum, terms)).first()
     return _Likelihood(value, np.array(gradient), np.array([[w, wx], [wx, wxx]]))

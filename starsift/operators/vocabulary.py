@@ -27,8 +27,9 @@ def bucket_vocabulary(tokenized: DataFrame, num_buckets: int = NUM_BUCKETS) -> D
     )
     # Each distinct token is hashed once, as a text of one word.
     hashed = with_term_counts(vocabulary.withColumn("tokens", F.array("token")), num_buckets)
+    placed = hashed.withColumn("bucket", F.explode(stored_slots(F.col("term_counts"))))
     top = F.min(F.struct((-F.col("n")).alias("negated"), "token"))
-    return hashed.groupBy(stored_slots(F.col("term_counts"))[0].alias("bucket")).agg(
+    return placed.groupBy("bucket").agg(
         F.count("*").alias("n_tokens"),
         F.sum("n").alias("n_occurrences"),
         top["token"].alias("top_token"),

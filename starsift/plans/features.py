@@ -11,7 +11,8 @@ from starsift.sources.tables import spread, write_table
 
 def read_modelling_rows(spark: SparkSession, cleaned: str, fraction: float = 1.0) -> DataFrame:
     """The modelling rows of a share of the stored cleaned reviews, sampled by review id."""
-    return modelling_rows(spread(sample_rows(read_cleaned(spark, cleaned), fraction, key="review_id")))
+    sample = sample_rows(read_cleaned(spark, cleaned), fraction, key="review_id")
+    return modelling_rows(spread(sample))
 
 
 def build_features(

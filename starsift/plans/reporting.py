@@ -50,7 +50,7 @@ def report_reviews(spark: SparkSession, cleaned: str, output: str) -> None:
 
 
 def headline_figures(spark: SparkSession, report: str) -> DataFrame:
-    """Row count, yearly volume and correlations of ``report_reviews`` as ``(report, item, value)``."""
+    """The published row count, yearly volume and correlations as ``(report, item, value)``."""
     figures = [
         ("rows", "row_count", F.lit("all"), "n_rows"),
         ("year", "yearly_volume", F.col("review_year").cast("string"), "n_reviews"),
@@ -58,7 +58,9 @@ def headline_figures(spark: SparkSession, report: str) -> DataFrame:
     ]
     rows, years, correlations = (
         read_published(spark, report, table).select(
-            F.lit(name).alias("report"), item.alias("item"), F.col(value).cast("double").alias("value")
+            F.lit(name).alias("report"),
+            item.alias("item"),
+            F.col(value).cast("double").alias("value"),
         )
         for name, table, item, value in figures
     )
@@ -71,7 +73,8 @@ def report_model(model: LinearModel, examples: DataFrame, output: str) -> None:
     ``examples`` hold the model's inputs, ``label`` and ``split``. The trend covers the test rows.
     """
     spark = examples.sparkSession
-    scores = materialize(model.score(examples).select("split", "label", "probability", "prediction"))
+    scored = model.score(examples)
+    scores = materialize(scored.select("split", "label", "probability", "prediction"))
     tables = {
         "roc_curves": roc_grid(scores, local_table(spark, [(TRAIN,), (TEST,)], "split string")),
         "parameters": model.parameter_table(spark),

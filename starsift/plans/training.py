@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import TEST, TRAIN
-from starsift.ml.experiment import Experiment
+from starsift.ml.experiment import CrossValidation, Experiment
 from starsift.ml.model import LinearModel, with_margins, with_predictions
 from starsift.ml.training import DEFAULT_CONFIG, UNPENALISED, Penalty, TrainingConfig
 from starsift.operators.evaluation import (
@@ -47,15 +48,19 @@ def train_from_cleaned(
     fold. Running the job again supersedes all three outputs.
     """
     rows = read_modelling_rows(spark, cleaned, fraction)
-    result = train_and_save(rows, model, reports, config)
-    encoded = config.split.assign(result.model.space.encode(rows))
-    publish_tables(spark, features, {"features": encoded})
+    experiment = Experiment(rows, config)
+    encoded = config.split.assign(experiment.space.encode(rows))
+    result, _ = run_concurrently(
+        spark,
+        [
+            partial(train_and_save, experiment, model, reports),
+            partial(publish_tables, spark, features, {"features": encoded}),
+        ],
+    )
     return result
 
 
-def train_and_save(
-    rows: DataFrame, model: str, reports: str, config: TrainingConfig = DEFAULT_CONFIG
-) -> TrainingResult:
+def train_and_save(experiment: Experiment, model: str, reports: str) -> TrainingResult:
     """Tune the classifier, save the best one in the folder ``model`` and publish ``reports``.
 
     The reports set the best model beside an unpenalised baseline:
@@ -64,17 +69,17 @@ def train_and_save(
     - ``grid_search``, the mean area of every setting, and ``best_parameters``
     - ``confusion_matrix``, ``metrics`` and ``roc_areas``, each by model and split
     """
-    spark = rows.sparkSession
-    experiment = Experiment(rows, config)
+    spark, grid = experiment.examples.sparkSession, experiment.config.grid
 
-    def tune():
-        validation = experiment.cross_validate([UNPENALISED, *config.grid])
-        return validation, experiment.fit(validation.only(config.grid).best)
+    def tune() -> tuple[CrossValidation, LinearModel]:
+        validation = experiment.cross_validate([UNPENALISED, *grid])
+        return validation, experiment.fit(validation.only(grid).best)
 
-    baseline, (validation, best) = run_concurrently(spark, [lambda: experiment.fit(UNPENALISED), tune])
+    fits = [partial(experiment.fit, UNPENALISED), tune]
+    baseline, (validation, best) = run_concurrently(spark, fits)
     best.save(spark, model)
 
-    search = validation.only(config.grid)
+    search = validation.only(grid)
     scores = _score_side_by_side(experiment, {"baseline": baseline, "best": best})
     by_model = ["model", "split"]
     tables = {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.draws import TEST, TRAIN
 from starsift.functions.labels import is_positive
+from starsift.ml.experiment import Experiment
 from starsift.ml.model import LinearModel
 from starsift.ml.training import DEFAULT_CONFIG, TrainingConfig
 from starsift.operators.roc import area_under_roc
@@ -92,7 +93,8 @@ class Workflow:
         spark, zones = self._spark, self._zones
         examples = self._examples()
         model = LinearModel.load(spark, zones.model)
-        test_area = area_under_roc(model.score(examples.where(F.col("split") == TEST)), score="margin")
+        test_scores = model.score(examples.where(F.col("split") == TEST))
+        test_area = area_under_roc(test_scores, score="margin")
         figures = [
             read_audit(spark, zones.cleaned).agg(
                 F.count("*").alias("n_files"), F.zeroifnull(F.sum("n_records")).alias("n_records")
@@ -127,7 +129,8 @@ class Workflow:
 
     def _train(self) -> None:
         # The stored term counts are reused; IDF weights are learned anew from the fitted rows.
-        train_and_save(self._examples(), self._zones.model, self._zones.report("training"), self._config)
+        experiment = Experiment(self._examples(), self._config)
+        train_and_save(experiment, self._zones.model, self._zones.report("training"))
 
     def _report(self) -> None:
         spark, zones = self._spark, self._zones
@@ -139,7 +142,8 @@ class Workflow:
         run_concurrently(spark, reports)
 
     def _examples(self) -> DataFrame:
-        return self._config.split.assign(read_published(self._spark, self._zones.features, "features"))
+        features = read_published(self._spark, self._zones.features, "features")
+        return self._config.split.assign(features)
 
     def _fingerprint(self, stage: str) -> str:
         """A digest of everything that the stage's output depends on."""
@@ -148,12 +152,13 @@ class Workflow:
         def versions(folder: str) -> int:
             return len(VersionedFolder(spark, folder).committed())
 
+        cleaned = finished_batches(spark, zones.cleaned)
         if stage in ("profile", "clean"):
             inputs = file_names(read_lines(spark, zones.landing))
         elif stage == "features":
-            inputs = [finished_batches(spark, zones.cleaned), self._fraction, self._config.features]
+            inputs = [cleaned, self._fraction, self._config.features]
         elif stage == "train":
             inputs = [versions(zones.features), replace(self._config, parallelism=1)]
         else:
-            inputs = [finished_batches(spark, zones.cleaned), versions(zones.features), versions(zones.model)]
+            inputs = [cleaned, versions(zones.features), versions(zones.model)]
         return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]

@@ -55,7 +55,7 @@ CLEAN_TEXT_SUMMARY_SQL = " UNION ALL ".join(
 
 
 def validate_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Quarantine the reviews with a faulty rating, body, votes, flag or date, and list their faults."""
+    """Quarantine reviews with a faulty rating, body, votes, flag or date, and list the faults."""
     _, faulty = split_by_validity(read_table(spark, data_dir, "reviews"))
     quarantined = write_table(faulty, Zones.under(spark, root).quarantine("faulty_reviews"))
     return quarantined.select("review_id", *FAULTS)
@@ -93,7 +93,9 @@ SORT_REVIEWS_BY_DATE_SQL = f"""
     FROM (SELECT {sql.REVIEW_DAY} AS review_day, review_id FROM reviews)"""
 
 
-def upsert_cleaned_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def upsert_cleaned_reviews(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store the cleaned reviews, merge the feed into them in four batches, and return the table."""
     table = ReviewTable(spark, Zones.under(spark, root).cleaned)
     table.create(read_table(spark, data_dir, "reviews"))

@@ -134,7 +134,8 @@ BEST_F1_THRESHOLD_SQL = f"""
             count(*) FILTER (positive) OVER (PARTITION BY model_name) AS positives
         FROM {_SCORES} WINDOW falling AS (PARTITION BY model_name ORDER BY probability DESC))
     WHERE positives > 0
-    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1_score DESC, threshold DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name ORDER BY f1_score DESC, threshold DESC) = 1"""
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

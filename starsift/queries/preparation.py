@@ -66,7 +66,8 @@ SPLIT_TRAIN_TEST_SQL = f"""
 def keyed_sample_split_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable review's sample flag, split and fold, which depend on its id alone."""
     sampled = in_sample(F.col("review_id")).alias("in_sample")
-    return Split().assign(read_usable(spark, data_dir)).select("review_id", sampled, "split", "fold")
+    assigned = Split().assign(read_usable(spark, data_dir))
+    return assigned.select("review_id", sampled, "split", "fold")
 
 
 KEYED_SAMPLE_SPLIT_FOLDS_SQL = f"""

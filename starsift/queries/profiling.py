@@ -85,7 +85,7 @@ MISSING_COUNTS_SQL = " UNION ALL ".join(
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews by the columns that are missing together, to tell cut-off records from single gaps."""
+    """Reviews by the columns missing together, to tell cut-off records from single gaps."""
     return profiling.missing_patterns(read_table(spark, data_dir, "reviews"), REQUIRED_COLUMNS)
 
 

@@ -23,7 +23,7 @@ def draw(salt: str) -> str:
 
 
 def token_buckets(tokens: str) -> str:
-    """``(token, bucket)`` for a relation of ASCII tokens, by MurmurHash3 (x86, 32 bits, seed 42)."""
+    """``(token, bucket)`` of a relation's ASCII tokens, by MurmurHash3 (x86, 32 bits, seed 42)."""
 
     def times(value: str, factor: int) -> str:
         return f"(({value}) * {factor}::UBIGINT % {2**32}::UBIGINT)"
@@ -34,7 +34,7 @@ def token_buckets(tokens: str) -> str:
     def folded(value: str, bits: int) -> str:
         return f"xor({value}, {value} >> {bits})"
 
-    word = " + ".join(f"ascii(substr(token, 4 * i + {n + 1}, 1))::UBIGINT * {256**n}" for n in range(4))
+    word = " + ".join(f"ascii(token[4 * i + {n + 1}])::UBIGINT * {256**n}" for n in range(4))
     scrambled = times(rotated(times("w", 0xCC9E2D51), 15), 0x1B873593)
     mixed = times(f"{rotated('xor(h, w)', 13)} * 5 + {0xE6546B64}::UBIGINT", 1)
     return f"""(
@@ -54,7 +54,7 @@ def token_buckets(tokens: str) -> str:
 
 
 def hashed(name: str, source: str) -> str:
-    """Common table expressions: ``<name>`` with a ``row_id``, and its ``<name>_terms`` by bucket."""
+    """Table expressions: ``<name>`` with a ``row_id``, and its ``<name>_terms`` by bucket."""
     return f"""
         {name} AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM {source}),
         {name}_tokens AS MATERIALIZED (SELECT row_id, unnest({TOKENS}) AS token FROM {name}),
@@ -65,7 +65,7 @@ def hashed(name: str, source: str) -> str:
 
 
 def scored_by_saved_model(source: str) -> str:
-    """The source's rows with the ``margin``, ``probability`` and ``prediction`` of ``saved_model``."""
+    """The source's rows with their margin, probability and prediction under ``saved_model``."""
 
     def weight(feature: str) -> str:
         return f"coalesce((SELECT weight FROM saved_model WHERE feature = '{feature}'), 0)"
@@ -81,12 +81,14 @@ def scored_by_saved_model(source: str) -> str:
             LEFT JOIN saved_model listed ON listed.feature = column_name || '=' || value
             LEFT JOIN saved_model other ON other.feature = column_name || ':unknown'
             UNION ALL
-            SELECT row_id, {weight("intercept")} + {weight("total_votes")} * coalesce(total_votes, 0)
+            SELECT row_id, {weight("intercept")}
+                + {weight("total_votes")} * coalesce(total_votes, 0)
                 + {weight("review_body_wordcount")} * {WORD_COUNT}
             FROM input)
         SELECT *, 1 / (1 + exp(least(-margin, 709))) AS probability,
             CAST(margin > 0 AS DOUBLE) AS prediction
-        FROM input JOIN (SELECT row_id, sum(term) AS margin FROM terms GROUP BY ALL) USING (row_id))"""
+        FROM input
+        JOIN (SELECT row_id, sum(term) AS margin FROM terms GROUP BY ALL) USING (row_id))"""
 
 
 def measure_correlations(source: str, group: str = "") -> str:

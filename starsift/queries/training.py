@@ -1,4 +1,4 @@
-"""Training, tuning and judging the classifier for four stars or more.
+"""Training, tuning and evaluating the classifier for four stars or more.
 
 Unless said otherwise, the usable reviews are split 70 to 30 by review id, and feature state is
 learned only from the rows that a model is fitted on.
@@ -34,7 +34,7 @@ def baseline_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unpenalised classifier's confusion counts and metrics per split; a gap shows overfitting."""
+    """The unpenalised classifier's metrics per split. The gap between them shows overfitting."""
     return classification_metrics(fit_baseline_classifier(spark, data_dir), ["split"])
 
 
@@ -102,7 +102,7 @@ def train_tune_and_save(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def report_model_quality(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the model charts' tables for the L2-penalised classifier, and return its ROC curves."""
+    """Publish the L2-penalised classifier's report, and return its ROC curves."""
     report = Zones.under(spark, root).report("model")
     experiment = Experiment(read_labelled(spark, data_dir))
     report_model(experiment.fit(RIDGE), experiment.examples, report)

@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.columns import evaluated_once
-from starsift.functions.fields import MISSING_MARKERS, parse_field, split_plain, split_quoted
+from starsift.functions.fields import (
+    MISSING_MARKERS,
+    parse_field,
+    split_plain,
+    split_quoted,
+    without_markers,
+)
 from starsift.functions.text import piece_count
 from starsift.schema import REVIEW_SCHEMA
+from starsift.sources.filesystem import escape_glob
 from starsift.sources.tables import write_table
 
 # A folder, a wildcard pattern, a file, or a list of these.
@@ -83,6 +90,15 @@ def file_names(lines: DataFrame) -> list[str]:
     return sorted(names)
 
 
+def header_names(lines: DataFrame) -> list[str]:
+    """The column names on the first line of the first non-empty file behind ``read_lines``."""
+    for uri in sorted(lines.inputFiles()):
+        first = lines.sparkSession.read.text(escape_glob(unquote(uri))).first()
+        if first:
+            return first.value.split("\t")
+    return []
+
+
 def is_header(line: Column, schema: StructType) -> Column:
     """Whether a line is exactly the column names with tabs between them."""
     return line == "\t".join(schema.names)
@@ -108,15 +124,17 @@ def parse_records(
     lines: DataFrame,
     schema: StructType = REVIEW_SCHEMA,
     quoted: bool = False,
-    markers: tuple[str, ...] = (),
+    markers: Sequence[str] = (),
 ) -> DataFrame:
     """``file_name`` and the typed columns of every record among the lines."""
     line = F.col("line")
     fields = split_quoted(line) if quoted else split_plain(line)
     records = lines.where(is_record(line, schema))
     records = records.select("file_name", evaluated_once(fields).alias("fields"))
+    if markers:
+        records = records.withColumn("fields", without_markers(F.col("fields"), markers))
     values = [
-        parse_field(F.get("fields", position), field.dataType, markers).alias(field.name)
+        parse_field(F.get("fields", position), field.dataType).alias(field.name)
         for position, field in enumerate(schema)
     ]
     return records.select("file_name", *values)

@@ -29,10 +29,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return what was written. Existing output is refused."""
+    """Write a new Parquet table and return what was written, with partition columns last.
+
+    Existing output is refused.
+    """
     require_absent(rows.sparkSession, path)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = StructType(sorted(rows.schema, key=lambda field: field.name in partition_by))
+    return rows.sparkSession.read.schema(stored).parquet(path)
 
 
 def spread(rows: DataFrame) -> DataFrame:

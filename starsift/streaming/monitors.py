@@ -38,8 +38,8 @@ def monitor_daily_volume(
         (utc_day(F.col("received_at")) > day).alias("is_late"),
     )
     # A stream can't count distinct values, so each submission enters once more as a row of its own.
-    submissions = first_occurrences(deliveries.select("review_id", "submitted_at", "product_category"))
-    submitted = submissions.select(
+    submissions = deliveries.select("review_id", "submitted_at", "product_category")
+    submitted = first_occurrences(submissions).select(
         day.alias("submitted_day"), "product_category", F.lit(False).alias("is_delivery")
     )
     counts = (

@@ -74,7 +74,9 @@ def keep_counts_current(
     if not versions.committed():
         publish(local_table(spark, [], counts.schema.toDDL()), -1)
     partitions = options.state_partitions or spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.shuffle.partitions": str(partitions)} | (_LARGE_STATE if large_state else {})
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if large_state:
+        settings |= _LARGE_STATE
     # A stream copies the session's settings when it starts.
     with session_settings(spark, settings):
         return _writer(counts, options).outputMode("complete").foreachBatch(publish).start()

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# One state entry covers 2 ** 10 consecutive review ids. That saves most calls into Python, and
-# bounds an entry at 32 KB.
-_BLOCK_BITS = 10
+# One state entry covers 2 ** 12 consecutive review ids. That saves most calls into Python, and
+# bounds an entry at 128 KB.
+_BLOCK_BITS = 12
 _EARLIEST = -(2**63)
 
 
@@ -27,8 +27,8 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
 
     def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates()
 
@@ -45,32 +45,42 @@ def latest_version_changes(deliveries: DataFrame, cell: Column) -> DataFrame:
         "delivery_id",
         cell.cast("long").alias("cell"),
     )
-    columns = versions.columns
+    width = len(versions.columns)
 
     def latest(rows: np.ndarray) -> np.ndarray:
         """The last row of each review, when sorted by all the columns."""
         rows = rows[np.lexsort(rows.T[::-1])]
-        return rows[np.append(rows[1:, 0] != rows[:-1, 0], True)] if len(rows) else rows
-
-    def latest_per_batch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(latest(batch.to_numpy(np.int64)), columns=columns)
-
-    def update(_block: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(columns))
-        after = before
+        return rows[np.append(rows[1:, 0] != rows[:-1, 0], True)]
+
+    def unpack(packed: bytes) -> np.ndarray:
+        return np.frombuffer(packed, np.int64).reshape(-1, width)
+
+    def pack_by_block(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            rows = latest(batch.to_numpy(np.int64))
+            blocks, starts = np.unique(rows[:, 0] >> _BLOCK_BITS, return_index=True)
+            packed = [part.tobytes() for part in np.split(rows, starts[1:])]
+            yield pd.DataFrame({"block": blocks, "versions": packed})
+
+    def update_block(
+        _block: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        before = after = unpack(state.get[0] if state.exists else b"")
         for batch in batches:
-            after = latest(np.concatenate([after, batch[columns].to_numpy(np.int64)]))
+            after = latest(np.concatenate([after, unpack(b"".join(batch["versions"]))]))
         state.update((after.tobytes(),))
-        cells, place = np.unique(np.concatenate([after[:, -1], before[:, -1]]), return_inverse=True)
+        cells, place = np.unique(np.append(after[:, -1], before[:, -1]), return_inverse=True)
         changes = np.bincount(place, np.repeat([1, -1], [len(after), len(before)])).astype(np.int64)
         yield pd.DataFrame({"cell": cells[changes != 0], "change": changes[changes != 0]})
 
     return (
-        versions.mapInPandas(latest_per_batch, versions.schema)
-        .withColumn("block", F.shiftright("review_id", _BLOCK_BITS))
+        versions.mapInPandas(pack_by_block, "block long, versions binary")
         .groupBy("block")
         .applyInPandasWithState(
-            update, "cell long, change long", "versions binary", "append", GroupStateTimeout.NoTimeout
+            update_block,
+            outputStructType="cell long, change long",
+            stateStructType="versions binary",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
