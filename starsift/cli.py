@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from starsift.ml.model import LinearModel
 from starsift.operators.sampling import Split
-from starsift.plans import cleaning, reporting
+from starsift.plans import cleaning, profiling, reporting
 from starsift.plans.features import build_features, read_modelling_rows
 from starsift.plans.training import train_from_cleaned
 from starsift.plans.upsert import ReviewTable
@@ -57,8 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Profile landing files before cleaning them."""
-    reporting.report_landing(spark, options.files, options.reports)
-    read_published(spark, options.reports, "lines").show(_ROWS_SHOWN, truncate=False)
+    profiling.store_profiles(spark, options.files, options.reports)
+    profiling.read_profiles(spark, options.reports, "lines").show(_ROWS_SHOWN, truncate=False)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:

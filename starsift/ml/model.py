@@ -140,14 +140,15 @@ def with_margins(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
     (space,) = {model.space for model in models.values()}
     spec, blocks = space.spec, space.blocks
     parts = with_indexes(spec.hash_text(rows), space.categories)
+    indexes = {column: F.col(f"{column}_index").cast("int") for column in spec.categorical}
+    numbers = {column: numeric_input(column) for column in spec.numeric}
     margins = []
     for name, model in models.items():
         margin = F.lit(model.intercept)
-        for column in spec.categorical:
-            weights = array_literal(model.weights[blocks[column]].tolist(), "double")
-            margin += weights[F.col(f"{column}_index").cast("int")]
-        for column in spec.numeric:
-            margin += numeric_input(column) * model.weights[blocks[column]].item()
+        for column, index in indexes.items():
+            margin += array_literal(model.weights[blocks[column]].tolist(), "double")[index]
+        for column, number in numbers.items():
+            margin += number * model.weights[blocks[column]].item()
         per_token = model.weights[blocks["term_counts"]] * space.idf
         if per_token.any():
             parts = scale_vector(parts, "term_counts", per_token, f"_{name}_terms")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from starsift.functions.dates import parse_date, weekend_flag, year_month
 from starsift.functions.labels import binary_label
-from starsift.functions.text import word_count
+from starsift.operators.cleaning import WORD_COUNT, with_word_count
 
 # Earlier years hold few reviews, and placeholder dates such as 1970-01-01.
 FIRST_YEAR = 2000
@@ -14,7 +15,9 @@ FIRST_YEAR = 2000
 def with_calendar(reviews: DataFrame) -> DataFrame:
     """Turn ``review_date`` into a date and add year, month, period, day name and weekend flag."""
     day = F.col("review_date")
-    return reviews.withColumn("review_date", parse_date(day)).withColumns(
+    if reviews.schema["review_date"].dataType != DateType():
+        reviews = reviews.withColumn("review_date", parse_date(day))
+    return reviews.withColumns(
         {
             "review_year": F.year(day),
             "review_month": F.month(day),
@@ -51,15 +54,16 @@ def weekday_volume(reviews: DataFrame, first_year: int = FIRST_YEAR) -> DataFram
 
 def monthly_sentiment(reviews: DataFrame, group: str = "product_category") -> DataFrame:
     """Per group and month: reviews, positive share, mean rating and mean word count."""
+    counted = reviews if WORD_COUNT in reviews.columns else with_word_count(reviews)
     return (
-        with_calendar(reviews)
+        with_calendar(counted)
         .where(F.col("review_date").isNotNull())
         .groupBy(group, "review_yearmonth")
         .agg(
             F.count("*").alias("n_reviews"),
             _positive_share(),
             F.avg("star_rating").alias("mean_rating"),
-            F.avg(word_count(F.col("review_body"))).alias("mean_wordcount"),
+            F.avg(WORD_COUNT).alias("mean_wordcount"),
         )
     )
 

@@ -8,13 +8,16 @@ from starsift.ml.features import REVIEW_FEATURES
 from starsift.ml.model import LinearModel
 from starsift.operators.cleaning import CLEAN_TEXT_COLUMNS, WORD_COUNT, with_word_count
 from starsift.operators.correlation import correlation_matrix, encoded_correlation
-from starsift.operators.line_profiling import audit_lines, profile_lines
 from starsift.operators.profiling import value_ranges
 from starsift.operators.roc import roc_grid
 from starsift.operators.trend import prediction_trend
-from starsift.operators.volume import monthly_sentiment, weekday_volume, yearly_volume
+from starsift.operators.volume import (
+    monthly_sentiment,
+    weekday_volume,
+    with_calendar,
+    yearly_volume,
+)
 from starsift.plans.cleaning import read_cleaned
-from starsift.sources.landing import Paths, read_lines
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import local_table, publish_tables, read_published
 
@@ -22,29 +25,21 @@ from starsift.sources.tables import local_table, publish_tables, read_published
 REVIEW_MEASURES = ("star_rating", "helpful_votes", "total_votes", WORD_COUNT)
 
 
-def profile_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """A row per landing file and column. ``paths`` is a folder, a pattern or a list of files."""
-    return profile_lines(read_lines(spark, paths))
-
-
-def report_landing(spark: SparkSession, paths: Paths, output: str) -> None:
-    """Publish ``columns``, the profile of the landing files, and ``lines``, their shape."""
-    lines = read_lines(spark, paths)
-    publish_tables(spark, output, {"columns": profile_lines(lines), "lines": audit_lines(lines)})
-
-
 def report_reviews(spark: SparkSession, cleaned: str, output: str) -> None:
     """Publish the size, text ranges, volume over time and correlations of the cleaned reviews."""
-    reviews = with_word_count(read_cleaned(spark, cleaned))
-    spec = REVIEW_FEATURES
+    reviews, spec = read_cleaned(spark, cleaned), REVIEW_FEATURES
+    # Text is nearly all of the data. Words are counted once, and the reports read this instead.
+    measures = with_word_count(reviews).select("review_date", *spec.categorical, *REVIEW_MEASURES)
+    facts = materialize(with_calendar(measures))
+    text_ranges = value_ranges(reviews, CLEAN_TEXT_COLUMNS)
     tables = {
-        "row_count": reviews.agg(F.count("*").alias("n_rows")),
-        "text_summary": value_ranges(reviews, [*CLEAN_TEXT_COLUMNS, WORD_COUNT]),
-        "yearly_volume": yearly_volume(reviews),
-        "monthly_sentiment": monthly_sentiment(reviews),
-        "weekday_volume": weekday_volume(reviews),
-        "correlation": correlation_matrix(reviews, REVIEW_MEASURES),
-        "encoded_correlation": encoded_correlation(reviews, spec.categorical, spec.numeric),
+        "row_count": facts.agg(F.count("*").alias("n_rows")),
+        "text_summary": text_ranges.union(value_ranges(facts, [WORD_COUNT])),
+        "yearly_volume": yearly_volume(facts),
+        "monthly_sentiment": monthly_sentiment(facts),
+        "weekday_volume": weekday_volume(facts),
+        "correlation": correlation_matrix(facts, REVIEW_MEASURES),
+        "encoded_correlation": encoded_correlation(facts, spec.categorical, spec.numeric),
     }
     publish_tables(spark, output, tables)
 

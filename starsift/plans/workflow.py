@@ -17,7 +17,8 @@ from starsift.ml.training import DEFAULT_CONFIG, TrainingConfig
 from starsift.operators.roc import area_under_roc
 from starsift.plans.cleaning import clean_files, finished_batches, read_audit, read_cleaned
 from starsift.plans.features import build_features
-from starsift.plans.reporting import report_landing, report_model, report_reviews
+from starsift.plans.profiling import store_profiles
+from starsift.plans.reporting import report_model, report_reviews
 from starsift.plans.training import train_and_save
 from starsift.session import run_concurrently
 from starsift.sources.filesystem import FileSystem, join
@@ -117,7 +118,7 @@ class Workflow:
         return stacked.agg(*[F.max(name).alias(name) for name in _RECONCILED])
 
     def _profile(self) -> None:
-        report_landing(self._spark, self._zones.landing, self._zones.report("landing"))
+        store_profiles(self._spark, self._zones.landing, self._zones.report("landing"))
 
     def _clean(self) -> None:
         clean_files(self._spark, self._zones.landing, self._zones.cleaned, resume=True)

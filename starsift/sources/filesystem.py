@@ -44,10 +44,6 @@ class FileSystem:
         """Create an empty file; fails if the file exists."""
         self._hadoop.create(self._path(path), False).close()
 
-    def rename(self, source: str, target: str) -> None:
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
-
     def make_own_folder(self, path: str, temporary: bool = False) -> None:
         """Create a folder that must not exist yet. A temporary one ends with the application."""
         if self.exists(path):

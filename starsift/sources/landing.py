@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.functions.columns import evaluated_once
+from starsift.functions.columns import array_literal, evaluated_once
 from starsift.functions.fields import (
     MISSING_MARKERS,
     parse_field,
@@ -138,3 +138,15 @@ def parse_records(
         for position, field in enumerate(schema)
     ]
     return records.select("file_name", *values)
+
+
+def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``fields``, which is null on header and blank lines."""
+    line = F.col("line")
+    return lines.withColumn("fields", F.when(is_record(line, schema), split_plain(line)))
+
+
+def row_per_field(records: DataFrame, width: int) -> DataFrame:
+    """A row with ``index`` and ``field`` for each column, also where a short record has none."""
+    indexed = records.withColumn("index", F.explode(array_literal(range(width), "int")))
+    return indexed.withColumn("field", F.get("fields", "index"))

@@ -71,11 +71,16 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write several tables side by side, each to a new subfolder of its name."""
+    writes = [partial(rows.write.parquet, join(folder, name)) for name, rows in tables.items()]
+    run_concurrently(spark, writes)
+
+
 def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write tables that belong together; they supersede the folder's earlier ones all at once."""
     with VersionedFolder(spark, folder).publish() as version:
-        writes = [partial(rows.write.parquet, join(version, name)) for name, rows in tables.items()]
-        run_concurrently(spark, writes)
+        write_tables(spark, version, tables)
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:

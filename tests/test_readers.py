@@ -6,9 +6,9 @@ from datetime import date
 
 import pytest
 
-from starsift.operators.line_profiling import compare_types, read_tsv_inferred
-from starsift.plans.reporting import profile_files
+from starsift.plans.profiling import profile_files
 from starsift.session import session_settings
+from starsift.sources.inference import compare_types, read_tsv_inferred
 from starsift.sources.json_lines import read_json_lines
 from starsift.sources.landing import file_names, read_lines, read_tsv, read_tsv_lenient
 from tests.made_up import HEADER, review, tsv_line, write_tsv

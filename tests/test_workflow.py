@@ -10,6 +10,7 @@ from starsift.ml.features import FeatureSpec
 from starsift.ml.training import RIDGE, TrainingConfig
 from starsift.plans import workflow
 from starsift.plans.cleaning import read_cleaned
+from starsift.plans.profiling import read_profiles, store_profiles
 from starsift.plans.workflow import STAGES, Workflow
 from starsift.sources.tables import read_published
 from starsift.sources.zones import Zones
@@ -66,6 +67,15 @@ def test_new_files_and_new_settings_rerun_just_what_they_affect(spark, tmp_path)
     assert run(1.0) == (["features"], 30)
 
 
+def test_only_new_files_are_profiled(spark, tmp_path):
+    zones = Zones(str(tmp_path))
+    for name, reviews in {"a.tsv": REVIEWS[:3], "b.tsv": REVIEWS[:5]}.items():
+        land(zones, name, reviews)
+        assert store_profiles(spark, zones.landing, zones.report("landing")) == [name]
+    ratings = read_profiles(spark, zones.report("landing")).where("column_name = 'star_rating'")
+    assert sorted(ratings.select("file_name", "n_rows").collect()) == [("a.tsv", 3), ("b.tsv", 5)]
+
+
 def test_an_unknown_stage_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="polish"):
         Workflow(spark, str(tmp_path)).run([*STAGES, "polish"])
