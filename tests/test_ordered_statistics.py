@@ -68,14 +68,17 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in physical_plan(top)
 
 
-def test_exact_statistics_agree_with_pandas(spark):
+@pytest.mark.parametrize("size", [1_002, 5_000, 30_003])
+def test_exact_statistics_agree_with_pandas(spark, size):
     rng = np.random.default_rng(3)
     table = pd.DataFrame(
         {
-            "large ids": 1e15 + rng.integers(0, 900, 1_002),
-            "mostly.zero": np.where(rng.random(1_002) < 0.6, 0, rng.integers(-5, 900, 1_002)),
-            "with_nan": np.where(rng.random(1_002) < 0.3, np.nan, rng.normal(size=1_002)),
+            "large ids": 1e15 + rng.integers(0, 900, size),
+            "mostly.zero": np.where(rng.random(size) < 0.6, 0, rng.integers(-5, 900, size)),
+            "with_nan": np.where(rng.random(size) < 0.3, np.nan, rng.normal(size=size)),
             "constant": 0.1,
+            "falling": np.exp(np.linspace(200, -200, size)),
+            "steps at the quartiles": np.arange(size) * 4 // size,
         }
     )
     rows = spark.createDataFrame(table.to_numpy().tolist(), list(table))
