@@ -10,7 +10,10 @@ def strip_non_ascii(text: Column) -> Column:
     Null and empty text give null, while wholly non-ASCII text gives the empty string, so that
     "nothing was written" can be told from "nothing was left".
     """
-    return F.when(text != "", F.regexp_replace(text, r"[^\x00-\x7F]", ""))
+    # Most text is ASCII already, and comparing two lengths is far cheaper than the pattern.
+    has_other = F.length(text) != F.octet_length(text)
+    stripped = F.regexp_replace(text, r"[^\x00-\x7F]", "")
+    return F.when(has_other | ~F.is_valid_utf8(text), stripped).when(text != "", text)
 
 
 def piece_count(text: Column, separator: str) -> Column:

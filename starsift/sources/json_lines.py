@@ -2,8 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructField, StructType, VariantType
-
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from starsift.functions.columns import evaluated_once
 from starsift.schema import REVIEW_SCHEMA
 from starsift.sources.landing import Paths, is_blank, read_lines
 from starsift.sources.tables import write_table
@@ -27,28 +35,43 @@ def read_json_lines(
     """
     lines = read_lines(spark, paths)
     line = F.col("line")
-    write_table(lines.where(~is_blank(line) & ~_is_one_object(line)), quarantine)
+    is_one_object = _starts_with_object(line) & _holds_one_value(line)
+    write_table(lines.where(~is_blank(line) & ~is_one_object), quarantine)
 
+    # Nearly every line fits the schema and is parsed once. The others get a second, lenient parse.
+    declared = StructType([*schema.fields, StructField(_MALFORMED, StringType())])
     untyped = StructType([StructField(field.name, _holder_type(field)) for field in schema])
-    parsed = F.from_json(line, untyped, _STRICT_JSON)
-    objects = lines.where(_is_one_object(line)).select(parsed.alias("object"))
-    return objects.select(
-        *[_typed(F.col("object")[field.name], field).alias(field.name) for field in schema]
+    typed, lenient = F.col("typed"), F.col("lenient")
+    fits = typed[_MALFORMED].isNull()
+    objects = (
+        lines.withColumn("typed", evaluated_once(F.from_json(line, declared, _STRICT_JSON)))
+        .where((fits | _starts_with_object(line)) & _holds_one_value(line))
+        .withColumn("lenient", F.when(~fits, F.from_json(line, untyped, _STRICT_JSON)))
     )
+    values = [
+        F.when(fits, typed[field.name]).otherwise(_typed(lenient[field.name], field))
+        for field in schema
+    ]
+    return objects.select(*values).toDF(*schema.names)
+
+
+def _starts_with_object(line: Column) -> Column:
+    return F.from_json(line, f"{_MALFORMED} string", _STRICT_JSON)[_MALFORMED].isNull()
 
 
-def _is_one_object(line: Column) -> Column:
-    """``from_json`` ignores whatever follows the first value, so the line is also read as an array.
+def _holds_one_value(line: Column) -> Column:
+    """Whether nothing follows the object that starts the line, which ``from_json`` doesn't check.
 
-    A line that closes that array early with a bracket of its own hides an added second element.
+    That is certain if the first closing brace ends the line. Any other line is read as the content
+    of an array. If it closes that array early with a bracket of its own, it hides an added element.
     """
 
     def values_before(ending: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), line, F.lit(ending)))
 
-    starts_well = F.from_json(line, f"{_MALFORMED} string", _STRICT_JSON)[_MALFORMED].isNull()
+    ends_at_first_brace = line.endswith("}") & (F.instr(line, "}") == F.length(line))
     stays_open = ~line.contains("]") | values_before(",0]").eqNullSafe(2)
-    return starts_well & values_before("]").eqNullSafe(1) & stays_open
+    return ends_at_first_brace | (values_before("]").eqNullSafe(1) & stays_open)
 
 
 def _holder_type(field: StructField) -> DataType:

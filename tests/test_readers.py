@@ -127,6 +127,13 @@ def test_json_objects_come_back_as_they_were_written(spark, tmp_path):
     assert ([row.asDict() for row in rows], quarantined) == ([written], [])
 
 
+def test_braces_in_json_text_and_space_around_the_object_are_fine(spark, tmp_path):
+    lines = ['{"vine": "}"}', ' {"vine": "]"} ', '{"vine": "}", "star_rating": "x"}']
+    cut_off = ['{"vine": "}', '{"photos": {}']
+    rows, quarantined = read_json(spark, tmp_path, lines + cut_off)
+    assert ([row.vine for row in rows], quarantined) == (["}", "]", "}"], cut_off)
+
+
 def test_a_json_value_of_the_wrong_type_spoils_only_its_column(spark, tmp_path):
     ratings = ['"5"', "5.0", "5e0", "true", "[5]", "2147483648", '5, "star_rating": "x"']
     lines = [f'{{"star_rating": {rating}, "vine": [1, null]}}' for rating in ratings]
