@@ -6,8 +6,12 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from starsift.ml.export import export_model
+from starsift.ml.features import FeatureSpec
 from starsift.ml.model import LinearModel
+from starsift.ml.training import DEFAULT_CONFIG, TrainingConfig
 from starsift.operators.sampling import Split
 from starsift.plans import cleaning, profiling, reporting
 from starsift.plans.features import build_features, read_modelling_rows
@@ -15,8 +19,11 @@ from starsift.plans.training import train_from_cleaned
 from starsift.plans.upsert import ReviewTable
 from starsift.plans.workflow import STAGES, Workflow
 from starsift.queries.catalog import analyses
+from starsift.schema import REVIEW_SCHEMA, SchemaError
 from starsift.session import build_session
-from starsift.sources.tables import read_published, write_table
+from starsift.sources.inference import infer_schema
+from starsift.sources.landing import LandingFormat, header_names, read_lines
+from starsift.sources.tables import TooLargeError, read_published, write_table
 from starsift.streaming import ingest, monitors
 from starsift.streaming.runner import StreamOptions
 
@@ -24,25 +31,45 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _ROWS_SHOWN = 50
 _STREAMS = {
-    "clean": ingest.clean_arriving_files,
-    "score": ingest.score_arriving_reviews,
-    "daily-volume": monitors.monitor_daily_volume,
-    "yearly-volume": monitors.monitor_yearly_volume,
-    "model-quality": monitors.monitor_model_quality,
+    "clean": (ingest.clean_arriving_files, "source output checkpoint --schema --quoted"),
+    "score": (ingest.score_arriving_reviews, "source model output checkpoint"),
+    "daily-volume": (monitors.monitor_daily_volume, "source output checkpoint"),
+    "yearly-volume": (monitors.monitor_yearly_volume, "source output checkpoint"),
+    "model-quality": (monitors.monitor_model_quality, "source output checkpoint"),
 }
-_HELP = {
-    "files": "landing folders, patterns or files",
-    "cleaned": "folder of the cleaned reviews",
-    "reviews": "Parquet table of raw reviews",
-    "deliveries": "Parquet table of new and edited reviews",
-    "features": "folder of the feature table",
-    "model": "folder of the saved model",
-    "reports": "folder of the report tables",
-    "output": "folder to write to",
-    "root": "storage root that holds landing/",
-    "source": "folder in which files arrive",
-    "checkpoint": "folder in which the stream keeps its progress",
-    "tables": "folder of Parquet tables",
+_ARGUMENTS = {
+    "files": {"help": "landing folders, patterns or files", "nargs": "+"},
+    "cleaned": {"help": "folder of the cleaned reviews"},
+    "reviews": {"help": "Parquet table of raw reviews"},
+    "deliveries": {"help": "Parquet table of new and edited reviews"},
+    "features": {"help": "folder of the feature table"},
+    "model": {"help": "folder of the saved model"},
+    "reports": {"help": "folder of the report tables"},
+    "output": {"help": "folder to write to"},
+    "root": {"help": "storage root that holds landing/"},
+    "source": {"help": "folder in which files arrive"},
+    "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "tables": {"help": "folder of Parquet tables"},
+    "name": {"help": "%(choices)s", "choices": sorted(analyses()), "metavar": "name"},
+    "--output": {"help": "folder to write the result to"},
+    "--stages": {"help": "stages to run", "nargs": "+", "choices": STAGES, "default": STAGES},
+    "--resume": {"help": "add to existing output", "action": "store_true"},
+    "--schema": {"help": "the files' columns in their order, as infer-schema prints them"},
+    "--quoted": {"help": "double quotes may enclose a field", "action": "store_true"},
+    "--fraction": {"help": "share of the reviews to model", "type": float, "default": 1.0},
+    "--buckets": {
+        "help": "hash buckets for the text (default %(default)s)",
+        "type": int,
+        "default": DEFAULT_CONFIG.features.num_buckets,
+    },
+    "--parallelism": {
+        "help": "fits that run at once (default %(default)s)",
+        "type": int,
+        "default": DEFAULT_CONFIG.parallelism,
+    },
+    "--interval": {"help": 'keep running, e.g. with a batch per "1 minute"'},
+    "--files-per-batch": {"help": "most files to take into one batch", "type": int},
+    "--state-partitions": {"help": "partitions of the state, fixed at first start", "type": int},
 }
 
 
@@ -51,31 +78,51 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession()
-    options.run(spark or build_session(f"starsift {options.command}", dict(options.conf)), options)
+    name = f"starsift {options.command}"
+    spark = SparkSession.getActiveSession() or build_session(name, dict(options.conf))
+    try:
+        options.run(spark, options)
+    except (FileExistsError, FileNotFoundError, SchemaError, TooLargeError) as refusal:
+        raise SystemExit(f"{name}: {refusal}") from refusal
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the stages from landing files to reports that are out of date."""
+    workflow = Workflow(spark, options.root, options.fraction, _config(options), _layout(options))
+    workflow.run(options.stages)
+    if "report" in options.stages:
+        workflow.reconcile().show()
+
+
+def _infer_schema(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the columns of landing files, with the narrowest types that fit all their values."""
+    lines = read_lines(spark, options.files)
+    print(infer_schema(lines, header_names(lines)).toDDL())
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Profile landing files before cleaning them."""
-    profiling.store_profiles(spark, options.files, options.reports)
+    profiling.store_profiles(spark, options.files, options.reports, _schema(options))
     profiling.read_profiles(spark, options.reports, "lines").show(_ROWS_SHOWN, truncate=False)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean landing files into Parquet."""
-    cleaning.clean_files(spark, options.files, options.cleaned, options.resume)
-    cleaning.read_audit(spark, options.cleaned).show(_ROWS_SHOWN)
+    layout = _layout(options)
+    cleaning.clean_files(spark, options.files, options.cleaned, options.resume, layout=layout)
+    cleaning.reconcile_files(spark, options.cleaned).show(_ROWS_SHOWN, truncate=False)
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the feature table from cleaned reviews."""
-    build_features(spark, options.cleaned, options.features, options.fraction)
+    spec = FeatureSpec(num_buckets=options.buckets)
+    build_features(spark, options.cleaned, options.features, options.fraction, spec)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, tune, evaluate and save the classifier."""
     outputs = options.features, options.model, options.reports
-    train_from_cleaned(spark, options.cleaned, *outputs, options.fraction)
+    train_from_cleaned(spark, options.cleaned, *outputs, options.fraction, _config(options))
     for table in ("grid_search", "metrics", "roc_areas"):
         read_published(spark, options.reports, table).show(_ROWS_SHOWN)
 
@@ -99,6 +146,11 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(scored.select("review_id", "margin", "probability", "prediction"), options.output)
 
 
+def _export_model(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a saved model as an MLlib PipelineModel, which needs nothing of this package."""
+    export_model(spark, LinearModel.load(spark, options.model), options.output)
+
+
 def _create_table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a table of cleaned reviews that deliveries can be merged into."""
     ReviewTable(spark, options.cleaned).create(spark.read.parquet(options.reviews))
@@ -114,17 +166,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     ReviewTable(spark, options.cleaned).compact()
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the stages from landing files to reports that are out of date."""
-    workflow = Workflow(spark, options.root, options.fraction)
-    workflow.run(options.stages)
-    if "report" in options.stages:
-        workflow.reconcile().show()
-
-
 def _stream(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
     if "model" in options:
         job = partial(job, model=LinearModel.load(spark, options.model))
+    if "schema" in options:
+        job = partial(job, layout=_layout(options))
     settings = StreamOptions(
         options.checkpoint, options.files_per_batch, options.interval, options.state_partitions
     )
@@ -139,6 +185,18 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     result.show(_ROWS_SHOWN)
 
 
+def _schema(options: argparse.Namespace) -> StructType:
+    return StructType.fromDDL(options.schema) if options.schema else REVIEW_SCHEMA
+
+
+def _layout(options: argparse.Namespace) -> LandingFormat:
+    return LandingFormat(_schema(options), options.quoted)
+
+
+def _config(options: argparse.Namespace) -> TrainingConfig:
+    return TrainingConfig(FeatureSpec(num_buckets=options.buckets), parallelism=options.parallelism)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -153,40 +211,28 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, run: Command, *paths: str, about: str = "") -> argparse.ArgumentParser:
+    def add(name: str, run: Command, arguments: str, about: str = "") -> None:
         summary = (about or run.__doc__).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(path, nargs="+" if path == "files" else None, help=_HELP[path])
-        return command
-
-    def sampled(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command.add_argument("--fraction", type=float, default=1.0, help="share of reviews to use")
-        return command
-
-    run = sampled(add("run", _run, "root"))
-    run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    add("profile", _profile, "files", "reports")
-    clean = add("clean", _clean, "files", "cleaned")
-    clean.add_argument("--resume", action="store_true", help="add to existing output")
-    sampled(add("features", _features, "cleaned", "features"))
-    sampled(add("train", _train, "cleaned", "features", "model", "reports"))
-    add("report-reviews", _report_reviews, "cleaned", "reports")
-    sampled(add("report-model", _report_model, "cleaned", "model", "reports"))
-    add("score", _score, "reviews", "model", "output")
-    add("create-table", _create_table, "reviews", "cleaned")
-    add("merge", _merge, "deliveries", "cleaned")
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    add("run", _run, "root --stages --schema --quoted --fraction --buckets --parallelism")
+    add("infer-schema", _infer_schema, "files")
+    add("profile", _profile, "files reports --schema")
+    add("clean", _clean, "files cleaned --resume --schema --quoted")
+    add("features", _features, "cleaned features --fraction --buckets")
+    add("train", _train, "cleaned features model reports --fraction --buckets --parallelism")
+    add("report-reviews", _report_reviews, "cleaned reports")
+    add("report-model", _report_model, "cleaned model reports --fraction")
+    add("score", _score, "reviews model output")
+    add("export-model", _export_model, "model output")
+    add("create-table", _create_table, "reviews cleaned")
+    add("merge", _merge, "deliveries cleaned")
     add("compact", _compact, "cleaned")
-
-    for name, job in _STREAMS.items():
-        paths = ["source", *(["model"] if name == "score" else []), "output", "checkpoint"]
-        stream = add(f"stream-{name}", partial(_stream, job), *paths, about=job.__doc__)
-        stream.add_argument("--interval", help='keep running, e.g. with a batch per "1 minute"')
-        stream.add_argument("--files-per-batch", type=int)
-        stream.add_argument("--state-partitions", type=int)
-
-    analyse = add("analyse", _analyse, "tables")
-    analyse.add_argument("name", choices=sorted(analyses()), metavar="name", help="%(choices)s")
-    analyse.add_argument("--output", help=_HELP["output"])
+    for name, (job, arguments) in _STREAMS.items():
+        arguments += " --interval --files-per-batch --state-partitions"
+        add(f"stream-{name}", partial(_stream, job), arguments, about=job.__doc__)
+    add("analyse", _analyse, "tables name --output")
     return parser

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
+def quoted_name(name: str) -> str:
+    """A column name as SQL writes it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -26,12 +26,12 @@ from starsift.ml.features import (
     scale_vector,
     scoring_rows,
 )
-from starsift.sources.filesystem import join
-from starsift.sources.tables import collect_bounded, local_table, publish_tables
+from starsift.sources.filesystem import FileSystem, join
+from starsift.sources.tables import collect_bounded, local_table
 from starsift.sources.versions import VersionedFolder
 
 _WEIGHTS_SCHEMA = "feature string, idf double, weight double"
-_SETTINGS_SCHEMA = "settings string"
+_SETTINGS_FILE = "settings.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,8 +74,7 @@ class LinearModel:
         if not versions.is_started():
             return cls.from_table(spark.read.parquet(folder))
         version = versions.latest()
-        (text,) = spark.read.schema(_SETTINGS_SCHEMA).parquet(join(version, "settings")).first()
-        settings = json.loads(text)
+        settings = json.loads(FileSystem(spark, version).read_text(join(version, _SETTINGS_FILE)))
         features = settings.pop("features").items()
         spec = FeatureSpec(**{k: tuple(v) if isinstance(v, list) else v for k, v in features})
         table = spark.read.schema(_WEIGHTS_SCHEMA).parquet(join(version, "weights"))
@@ -89,11 +88,10 @@ class LinearModel:
             "parameters": dict(self.parameters),
             "saw_both_classes": self.saw_both_classes,
         }
-        tables = {
-            "weights": self.to_table(spark),
-            "settings": local_table(spark, [(json.dumps(settings),)], _SETTINGS_SCHEMA),
-        }
-        publish_tables(spark, folder, tables)
+        with VersionedFolder(spark, folder).publish() as version:
+            self.to_table(spark).write.parquet(join(version, "weights"))
+            text = json.dumps(settings, indent=2)
+            FileSystem(spark, version).write_text(join(version, _SETTINGS_FILE), text)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``(feature, idf, weight)``: the intercept, then the slots in order."""

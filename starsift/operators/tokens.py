@@ -9,9 +9,19 @@ TEXT = "clean_review_body"
 NUM_BUCKETS = 8_192
 
 
+def word_tokenizer() -> RegexTokenizer:
+    """The stage behind ``with_word_tokens``."""
+    return RegexTokenizer(pattern=r"\w+", gaps=False, outputCol="tokens")
+
+
+def term_hasher(num_buckets: int = NUM_BUCKETS) -> HashingTF:
+    """The stage behind ``with_term_counts``."""
+    return HashingTF(inputCol="tokens", outputCol="term_counts", numFeatures=num_buckets)
+
+
 def with_word_tokens(rows: DataFrame, text: str = TEXT) -> DataFrame:
     """Add ``tokens``: the lower-cased runs of letters, digits and underscores, in text order."""
-    return _tokenize(rows, text, RegexTokenizer(pattern=r"\w+", gaps=False))
+    return _tokenize(rows, text, word_tokenizer())
 
 
 def with_whitespace_tokens(rows: DataFrame, text: str = TEXT) -> DataFrame:
@@ -19,16 +29,15 @@ def with_whitespace_tokens(rows: DataFrame, text: str = TEXT) -> DataFrame:
 
     Punctuation stays attached. Empty pieces stay too, except at the end.
     """
-    return _tokenize(rows, text, Tokenizer())
+    return _tokenize(rows, text, Tokenizer(outputCol="tokens"))
 
 
 def with_term_counts(rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Add ``term_counts``: a sparse vector of how many ``tokens`` fall into each hash bucket."""
-    hashing = HashingTF(inputCol="tokens", outputCol="term_counts", numFeatures=num_buckets)
-    return hashing.transform(rows.drop("term_counts"))
+    return term_hasher(num_buckets).transform(rows.drop("term_counts"))
 
 
 def _tokenize(rows: DataFrame, text: str, tokenizer: Transformer) -> DataFrame:
     """Null text, on which MLlib's tokenizers fail, is read as empty."""
     filled = rows.drop("tokens").withColumn("_text", F.coalesce(F.col(text), F.lit("")))
-    return tokenizer.setInputCol("_text").setOutputCol("tokens").transform(filled).drop("_text")
+    return tokenizer.setInputCol("_text").transform(filled).drop("_text")

@@ -22,7 +22,7 @@ from starsift.plans.reporting import report_model, report_reviews
 from starsift.plans.training import train_and_save
 from starsift.session import run_concurrently
 from starsift.sources.filesystem import FileSystem, join
-from starsift.sources.landing import file_names, read_lines
+from starsift.sources.landing import REVIEW_FILES, LandingFormat, file_names, read_lines
 from starsift.sources.tables import read_published
 from starsift.sources.versions import VersionedFolder
 from starsift.sources.zones import Zones
@@ -57,11 +57,13 @@ class Workflow:
         root: str,
         fraction: float = 1.0,
         config: TrainingConfig = DEFAULT_CONFIG,
+        layout: LandingFormat = REVIEW_FILES,
     ):
         self._spark = spark
         self._zones = Zones(root)
         self._fraction = fraction
         self._config = config
+        self._layout = layout
 
     def run(self, stages: Sequence[str] = STAGES) -> list[str]:
         """Run those of the given stages that are out of date, and return their names."""
@@ -118,10 +120,12 @@ class Workflow:
         return stacked.agg(*[F.max(name).alias(name) for name in _RECONCILED])
 
     def _profile(self) -> None:
-        store_profiles(self._spark, self._zones.landing, self._zones.report("landing"))
+        zones = self._zones
+        store_profiles(self._spark, zones.landing, zones.report("landing"), self._layout.schema)
 
     def _clean(self) -> None:
-        clean_files(self._spark, self._zones.landing, self._zones.cleaned, resume=True)
+        zones = self._zones
+        clean_files(self._spark, zones.landing, zones.cleaned, resume=True, layout=self._layout)
 
     def _build_features(self) -> None:
         with VersionedFolder(self._spark, self._zones.features).publish() as version:
@@ -155,7 +159,7 @@ class Workflow:
 
         cleaned = finished_batches(spark, zones.cleaned)
         if stage in ("profile", "clean"):
-            inputs = file_names(read_lines(spark, zones.landing))
+            inputs = [file_names(read_lines(spark, zones.landing)), self._layout]
         elif stage == "features":
             inputs = [cleaned, self._fraction, self._config.features]
         elif stage == "train":

@@ -40,8 +40,3 @@ def analyses() -> dict[str, Analysis]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def statement(analysis: Analysis) -> str | None:
-    """The DuckDB statement that gives the same result, if there is one."""
-    return getattr(inspect.getmodule(analysis), f"{analysis.__name__.upper()}_SQL", None)

@@ -18,6 +18,8 @@ from starsift.schema import REVIEW_SCHEMA
 from starsift.sources.tables import read_table, write_table
 from starsift.sources.zones import Zones
 
+_MERGED_COLUMNS = (*REVIEW_SCHEMA.names, *CLEAN_TEXT_COLUMNS, "delivery_id")
+
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning costs per category: rows dropped, and text lost by keeping only ASCII."""
@@ -97,10 +99,7 @@ def upsert_cleaned_reviews(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Store the cleaned reviews, merge the feed into them in four batches, and return the table."""
-    table = ReviewTable(spark, Zones.under(spark, root).cleaned)
-    table.create(read_table(spark, data_dir, "reviews"))
-    table.merge_backlog(read_table(spark, data_dir, "review_feed"), batches=4)
-    return table.read().select(*REVIEW_SCHEMA.names, *CLEAN_TEXT_COLUMNS, "delivery_id")
+    return _merged_table(spark, data_dir, root).read().select(*_MERGED_COLUMNS)
 
 
 UPSERT_CLEANED_REVIEWS_SQL = f"""
@@ -113,3 +112,22 @@ UPSERT_CLEANED_REVIEWS_SQL = f"""
     FROM (
         SELECT * FROM {sql.USABLE} ANTI JOIN winners USING (review_id)
         UNION ALL BY NAME SELECT * FROM winners)"""
+
+
+def compact_cleaned_reviews(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Merge the feed and fold it into a new snapshot, which is then read without a join."""
+    table = _merged_table(spark, data_dir, root)
+    table.compact()
+    return table.read().select(*_MERGED_COLUMNS)
+
+
+COMPACT_CLEANED_REVIEWS_SQL = UPSERT_CLEANED_REVIEWS_SQL
+
+
+def _merged_table(spark: SparkSession, data_dir: str, root: str | None) -> ReviewTable:
+    table = ReviewTable(spark, Zones.under(spark, root).cleaned)
+    table.create(read_table(spark, data_dir, "reviews"))
+    table.merge_backlog(read_table(spark, data_dir, "review_feed"), batches=4)
+    return table

@@ -1,9 +1,12 @@
 """Scoring reviews with a stored classifier."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_positive
+from starsift.ml.export import export_model
 from starsift.ml.features import scoring_rows
 from starsift.ml.model import LinearModel
 from starsift.ml.training import RIDGE, fit_classifier
@@ -25,6 +28,24 @@ SCORE_WITH_SAVED_MODEL_SQL = f"""
     FROM {sql.scored_by_saved_model("(SELECT * FROM reviews WHERE review_body IS NOT NULL)")}"""
 
 
+def score_with_exported_model(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Export the stored classifier to MLlib's format, and score the reviews with MLlib alone."""
+    folder = Zones.under(spark, root).export("mllib_model")
+    export_model(spark, LinearModel.from_table(read_table(spark, data_dir, "saved_model")), folder)
+    scored = PipelineModel.load(folder).transform(spread(read_table(spark, data_dir, "reviews")))
+    return scored.select(
+        "review_id",
+        vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
+        vector_to_array(F.col("probability"))[1].alias("probability"),
+        "prediction",
+    )
+
+
+SCORE_WITH_EXPORTED_MODEL_SQL = SCORE_WITH_SAVED_MODEL_SQL
+
+
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, what the stored classifier reads in the text beside what the stars say."""
     model = LinearModel.from_table(read_table(spark, data_dir, "saved_model"))

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,16 @@ class FileSystem:
         """Create an empty file; fails if the file exists."""
         self._hadoop.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small text file; fails if the file exists."""
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        """The whole of a small text file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
     def make_own_folder(self, path: str, temporary: bool = False) -> None:
         """Create a folder that must not exist yet. A temporary one ends with the application."""
         if self.exists(path):

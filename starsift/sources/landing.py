@@ -10,6 +10,7 @@ file that was delivered in parts, the way distributed writers export large table
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
@@ -18,15 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.columns import array_literal, evaluated_once
-from starsift.functions.fields import (
-    MISSING_MARKERS,
-    parse_field,
-    split_plain,
-    split_quoted,
-    without_markers,
-)
+from starsift.functions.fields import MISSING_MARKERS, parse_field, split_plain, split_quoted
 from starsift.functions.text import piece_count
-from starsift.schema import REVIEW_SCHEMA
+from starsift.schema import REVIEW_SCHEMA, SchemaError
 from starsift.sources.filesystem import escape_glob
 from starsift.sources.tables import write_table
 
@@ -36,6 +31,17 @@ Paths = str | Sequence[str]
 _SUFFIX = ".tsv"
 
 
+@dataclass(frozen=True)
+class LandingFormat:
+    """The columns of landing files in their order, and whether quotes may enclose a field."""
+
+    schema: StructType = REVIEW_SCHEMA
+    quoted: bool = False
+
+
+REVIEW_FILES = LandingFormat()
+
+
 def read_tsv(
     spark: SparkSession, paths: Paths, schema: StructType = REVIEW_SCHEMA, quoted: bool = False
 ) -> DataFrame:
@@ -99,6 +105,18 @@ def header_names(lines: DataFrame) -> list[str]:
     return []
 
 
+def check_header(lines: DataFrame, schema: StructType) -> None:
+    """Raise ``SchemaError`` if the first line is a header that disagrees with the schema.
+
+    Fields are assigned by position, so under the wrong schema every value would be misread.
+    """
+    first = lines.select("file_name", "line").first()
+    found = first.line.split("\t") if first else []
+    is_a_header = 2 * len(set(found) & set(schema.names)) > len(schema)
+    if is_a_header and found[: len(schema)] != schema.names[: len(found)]:
+        raise SchemaError(f"{first.file_name} has the columns {found}, expected {schema.names}")
+
+
 def is_header(line: Column, schema: StructType) -> Column:
     """Whether a line is exactly the column names with tabs between them."""
     return line == "\t".join(schema.names)
@@ -131,12 +149,13 @@ def parse_records(
     fields = split_quoted(line) if quoted else split_plain(line)
     records = lines.where(is_record(line, schema))
     records = records.select("file_name", evaluated_once(fields).alias("fields"))
-    if markers:
-        records = records.withColumn("fields", without_markers(F.col("fields"), markers))
-    values = [
-        parse_field(F.get("fields", position), field.dataType).alias(field.name)
-        for position, field in enumerate(schema)
-    ]
+    values = []
+    for position, field in enumerate(schema):
+        text = F.get("fields", position)
+        value = parse_field(text, field.dataType)
+        if markers:
+            value = F.when(~text.isin(*markers), value)
+        values.append(value.alias(field.name))
     return records.select("file_name", *values)
 
 

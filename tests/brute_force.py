@@ -1,10 +1,20 @@
-"""Slow and obvious NumPy versions of what the library computes on Spark."""
+"""Slow and obvious versions of what the library computes on Spark."""
 
 from collections.abc import Sequence
 
 import numpy as np
 
 
+def quoted_fields(line: str) -> list[str]:
+    opens = line.startswith('"')
+    closing = line.find('"', 1) if opens else 0
+    if closing < 0:
+        return [line[1:]]
+    end = (line + "\t").index("\t", closing)
+    field = line[1:closing] if opens and end == closing + 1 else line[:end]
+    return [field] if end == len(line) else [field, *quoted_fields(line[end + 1 :])]
+
+
 def pairwise_auc(labels: Sequence[float], scores: Sequence[float]) -> float | None:
     labels, scores = np.asarray(labels), np.asarray(scores)
     difference = np.subtract.outer(scores[labels == 1], scores[labels == 0])

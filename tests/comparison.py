@@ -1,8 +1,9 @@
 """Comparing a DataFrame with what DuckDB computes from the same Parquet tables."""
 
+import inspect
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -21,6 +22,11 @@ _SPARK_TYPES = {
 }
 
 
+def statement_of(analysis: Callable) -> str | None:
+    """The DuckDB statement that stands beside an analysis, if there is one."""
+    return getattr(inspect.getmodule(analysis), f"{analysis.__name__.upper()}_SQL", None)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view on each table of the folder."""
     database = duckdb.connect()

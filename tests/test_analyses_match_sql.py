@@ -2,10 +2,10 @@
 
 import pytest
 
-from starsift.queries.catalog import analyses, statement
-from tests.comparison import assert_matches_sql, physical_plan
+from starsift.queries.catalog import analyses
+from tests.comparison import assert_matches_sql, physical_plan, statement_of
 
-STATED = {name: analysis for name, analysis in analyses().items() if statement(analysis)}
+STATED = {name: analysis for name, analysis in analyses().items() if statement_of(analysis)}
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -14,5 +14,5 @@ FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 def test_analysis_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = STATED[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, statement(STATED[name]))
+    assert_matches_sql(result, data_dir, statement_of(STATED[name]))
     assert not [step for step in FORBIDDEN_STEPS if step in physical_plan(result)]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from starsift.operators.validation import FAULTS, split_by_validity
 from starsift.plans import cleaning
@@ -14,6 +15,7 @@ from starsift.queries.cleaning import validate_reviews
 from starsift.schema import FEED_SCHEMA, REVIEW_SCHEMA, SchemaError
 from starsift.session import session_settings
 from starsift.sources.filesystem import FileSystem
+from starsift.sources.landing import LandingFormat
 from starsift.sources.tables import read_table
 from starsift.sources.zones import Zones
 from tests.comparison import assert_same_rows, physical_plan
@@ -63,8 +65,9 @@ def modification_times(folder):
 
 def test_each_file_gets_a_folder_and_an_audit(spark, landing, output):
     assert cleaning.clean_files(spark, landing, output) == ["a.tsv", "b.tsv", "c.tsv"]
-    (folder,) = Path(output).glob("*/records/outcome=cleaned/file=a.tsv")
-    assert sorted(pq.read_table(folder)["clean_review_body"].to_pylist()) == ["", "Zbra"]
+    folders = sorted(Path(output).glob("*/records/outcome=cleaned/*"))
+    assert [folder.name for folder in folders] == ["file=a.tsv", "file=b.tsv", "file=c.tsv"]
+    assert sorted(pq.read_table(folders[0])["clean_review_body"].to_pylist()) == ["", "Zbra"]
 
     audit = {row.file_name: row[1:] for row in cleaning.read_audit(spark, output).collect()}
     assert audit["a.tsv"] == (4, 2, 2, 2, 0, 1, 0, 1, "Nice", "Nice", 2, "", "Zbra")
@@ -73,6 +76,35 @@ def test_each_file_gets_a_folder_and_an_audit(spark, landing, output):
         cleaning.clean_files(spark, landing, output)
 
 
+def test_files_of_another_layout_keep_their_own_columns(spark, tmp_path, output):
+    columns = "size string, review_body string, review_headline string, star_rating int"
+    layout, file = LandingFormat(StructType.fromDDL(columns), quoted=True), tmp_path / "a.tsv"
+    file.write_text("\t".join(layout.schema.names) + '\nXL\t"très\tbon"\tok\t5\n', "utf-8")
+    cleaning.clean_files(spark, str(file), output, layout=layout)
+    expected = ("a.tsv", "XL", "très\tbon", "ok", 5, "ok", "trs\tbon")
+    assert cleaning.read_cleaned(spark, output).collect() == [expected]
+    with pytest.raises(SchemaError, match="earlier files were cleaned with other columns"):
+        cleaning.clean_files(spark, str(file), output, resume=True)
+
+
+def test_a_header_that_disagrees_with_the_schema_stops_the_job(spark, tmp_path, output):
+    file = tmp_path / "a.tsv"
+    file.write_text("\t".join(sorted(REVIEW_SCHEMA.names)) + "\n" + tsv_line())
+    with pytest.raises(SchemaError, match="a.tsv has the columns"):
+        cleaning.clean_files(spark, str(file), output)
+    assert cleaning.finished_batches(spark, output) == 0
+
+
+@pytest.mark.parametrize(
+    ("columns", "message"),
+    [("vine string", "needs.*review_headline"), ("review_headline string, file int", "adds.*file")],
+)
+def test_a_layout_that_cannot_be_cleaned_is_refused(spark, landing, output, columns, message):
+    schema = StructType.fromDDL(f"star_rating int, review_body string, {columns}")
+    with pytest.raises(SchemaError, match=message):
+        cleaning.clean_files(spark, landing, output, layout=LandingFormat(schema))
+
+
 def test_a_restart_redoes_only_what_was_not_committed(spark, monkeypatch, landing, output):
     batches = cleaning.clean_in_batches(spark, landing, output, files_per_batch=1)
     assert next(batches) == ["a.tsv"]

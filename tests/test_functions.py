@@ -1,5 +1,6 @@
 import hashlib
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -9,6 +10,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType
 from starsift.functions import dates, draws, fields, labels, text, vectors
 from starsift.session import session_settings
 from starsift.sources.tables import local_table
+from tests.brute_force import quoted_fields
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -28,6 +30,11 @@ def test_strip_non_ascii_tells_empty_from_emptied(check):
     check(text.strip_non_ascii, cases)
 
 
+def test_strip_non_ascii_removes_bytes_of_other_encodings(check):
+    cases = {"café".encode("latin-1").hex(): "caf", "£5".encode("latin-1").hex(): "5"}
+    check(lambda digits: text.strip_non_ascii(F.unhex(digits).cast("string")), cases)
+
+
 def test_word_count_counts_spaces_only(check):
     check(text.word_count, {"a  b ": 4, "": 1, "a\nb\tc\xa0d": 1, "é è": 2, None: None})
 
@@ -68,6 +75,11 @@ def test_quoted_fields(check):
     check(fields.split_quoted, cases)
 
 
+def test_every_short_mix_of_quotes_and_tabs_splits_as_a_plain_scan_would(check):
+    lines = ["".join(letters) for size in range(8) for letters in product('a"\t', repeat=size)]
+    check(fields.split_quoted, {line: quoted_fields(line) for line in lines})
+
+
 @pytest.mark.parametrize(
     ("data_type", "cases"),
     [

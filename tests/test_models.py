@@ -4,10 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
 from starsift.ml.experiment import CrossValidation, Experiment
+from starsift.ml.export import export_model
 from starsift.ml.features import FeatureSpace, FeatureSpec, idf_table, modelling_rows
 from starsift.ml.model import LinearModel
 from starsift.ml.per_group import fit_per_group
@@ -97,6 +99,19 @@ def test_a_saved_model_replaces_the_older_one_and_loads_unchanged(spark, tmp_pat
     assert len(after) == 3 and after.tolist() == before.tolist()
 
 
+def test_an_exported_model_builds_the_same_features_and_scores(spark, tmp_path, rows, model):
+    folder = str(tmp_path / "exported")
+    export_model(spark, model, folder)
+    raw = rows.select("review_body", "total_votes", *NARROW.categorical)
+    scored = PipelineModel.load(folder).transform(raw).collect()
+    x, _ = dense(model.space, rows)
+    assert np.array_equal([row.features.toArray() for row in scored], x)
+    margins = x @ model.weights + model.intercept
+    assert [row.rawPrediction[1] for row in scored] == pytest.approx(margins)
+    with pytest.raises(FileExistsError):
+        export_model(spark, model, folder)
+
+
 @pytest.mark.parametrize(("ratings", "probability"), [([5, 4], 1), ([1, 2], 0), ([], 0.5)])
 def test_rows_that_lack_a_class_give_a_constant_model(spark, ratings, probability):
     rows = labelled(spark, [review(star_rating=stars, total_votes=stars) for stars in ratings])

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import VectorUDT
 
 from starsift.cli import main
@@ -93,10 +94,25 @@ def test_commands_lead_from_files_to_a_feature_table(spark, finished, tmp_path,
     assert {"review_body", "label", "tokens", "vine_index"} <= set(table.columns)
     vectors = ["term_counts", "tf_idf", "product_category_vector", "features"]
     assert all(table.schema[name].dataType == VectorUDT() for name in vectors)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="exists already"):
         main(["features", zones.cleaned, zones.features])
 
 
+def test_commands_model_files_with_text_ids_and_columns_in_another_order(spark, tmp_path, capsys):
+    zones, names = Zones(str(tmp_path)), ["colour", *sorted(REVIEWS[0])]
+    rows = [row | {"colour": "red", "review_id": f"R{row['review_id']:X}"} for row in REVIEWS]
+    lines = [names, *([str(row[name]) for name in names] for row in rows)]
+    Path(zones.landing).mkdir()
+    Path(zones.landing, "a.tsv").write_text("\n".join(map("\t".join, lines)))
+
+    main(["infer-schema", zones.landing])
+    main(["run", zones.root, "--schema", capsys.readouterr().out, "--quoted", "--buckets", "64"])
+    (row,) = Workflow(spark, zones.root).reconcile().collect()
+    assert row.n_featured == 300 and 180 < row.n_train < 240 and row.test_auc > 0.8
+    assert row.n_since_2000 == sum(review["review_date"] >= "2000" for review in REVIEWS)
+    assert read_cleaned(spark, zones.cleaned).first().colour == "red"
+
+
 def test_commands_use_a_saved_model(spark, finished, awkward_dir, tmp_path):
     reviews, scores, report = f"{awkward_dir}/reviews.parquet", tmp_path / "s", str(tmp_path / "r")
     expected = spark.read.parquet(reviews).dropna(subset="review_body").count()
@@ -104,6 +120,9 @@ def test_commands_use_a_saved_model(spark, finished, awkward_dir, tmp_path):
     for name, model in models.items():
         main(["score", reviews, model, str(scores / name)])
         assert spark.read.parquet(str(scores / name)).dropna().count() == expected
+    main(["export-model", finished.model, str(tmp_path / "mllib")])
+    exported = PipelineModel.load(str(tmp_path / "mllib"))
+    assert exported.transform(spark.read.parquet(reviews)).count() == expected
     main(["report-model", finished.cleaned, finished.model, report])
     curves = read_published(spark, report, "roc_curves")
     earlier = read_published(spark, finished.report("model"), "roc_curves")
