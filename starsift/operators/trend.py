@@ -94,9 +94,9 @@ def _maximise(counts: DataFrame, estimate: np.ndarray) -> tuple[np.ndarray, np.n
     current = _likelihood(counts, estimate)
     step = np.linalg.solve(current.information, current.gradient)
     for _ in range(_MAX_PASSES):
-        if np.all(np.abs(step) <= _STEP_TOLERANCE * (1 + np.abs(estimate))):
-            return estimate + step, current.information
         trial = _likelihood(counts, estimate + step)
+        if np.all(np.abs(step) <= _STEP_TOLERANCE * (1 + np.abs(estimate))):
+            return estimate + step, trial.information
         if trial.value >= current.value or np.isclose(trial.value, current.value, 1e-12, 0):
             estimate, current = estimate + step, trial
             step = np.linalg.solve(current.information, current.gradient)
