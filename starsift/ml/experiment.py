@@ -6,8 +6,8 @@ comes from one aggregation, and the ROC areas of all settings come from another.
 """
 
 import statistics
-import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starsift.functions.draws import TEST, TRAIN
 from starsift.ml.features import FeatureCounts, FeatureSpace, count_features_by
 from starsift.ml.model import LinearModel, with_margins
-from starsift.ml.training import DEFAULT_CONFIG, Penalty, TrainingConfig, TrainingSet
+from starsift.ml.training import DEFAULT_CONFIG, Penalty, TrainingConfig, TrainingSet, training_set
 from starsift.operators.roc import area_under_roc
 from starsift.operators.sampling import sample_rows
 from starsift.session import run_concurrently
@@ -81,8 +81,6 @@ class Experiment:
         self._folds = range(config.split.folds)
         counts = count_features_by(self.train_rows, config.features, "fold")
         self._fold_counts = [counts[fold] for fold in self._folds]
-        self._whole: TrainingSet | None = None
-        self._lock = threading.Lock()
 
     @property
     def space(self) -> FeatureSpace:
@@ -91,7 +89,8 @@ class Experiment:
 
     def fit(self, penalty: Penalty) -> LinearModel:
         """A model of all train rows."""
-        return self._whole_set().fit(penalty)
+        with training_set(self.train_rows, self.config, self._counts_without(None)) as training:
+            return training.fit(penalty)
 
     def cross_validate(self, penalties: Sequence[Penalty]) -> CrossValidation:
         """Measure every penalty on each fold of the train rows after fitting it on the others."""
@@ -128,23 +127,18 @@ class Experiment:
 
         def trial(percent: int) -> tuple:
             sample = sample_rows(self.train_rows, percent / 100, split.seed, split.key)
-            training = self._whole_set() if percent == 100 else TrainingSet(sample, self.config)
-            return percent, n_rows, training.n_rows, n_test, self.test_auc(training.fit(penalty))
+            known_counts = self._counts_without(None) if percent == 100 else None
+            with training_set(sample, self.config, known_counts) as training:
+                model = training.fit(penalty)
+            return percent, n_rows, training.n_rows, n_test, self.test_auc(model)
 
         trials = self._concurrently(partial(trial, percent) for percent in percents)
         columns = "percent int, n_rows bigint, n_train bigint, n_test bigint, test_auc double"
         return local_table(self._spark, trials, columns)
 
-    def _whole_set(self) -> TrainingSet:
-        """All train rows, prepared once however many threads fit on them."""
-        with self._lock:
-            if self._whole is None:
-                self._whole = TrainingSet(self.train_rows, self.config, self._counts_without(None))
-            return self._whole
-
-    def _set_without(self, fold: int) -> TrainingSet:
+    def _set_without(self, fold: int) -> AbstractContextManager[TrainingSet]:
         rows = self.train_rows.where(F.col("fold") != fold)
-        return TrainingSet(rows, self.config, self._counts_without(fold))
+        return training_set(rows, self.config, self._counts_without(fold))
 
     def _counts_without(self, fold: int | None) -> FeatureCounts:
         others = [self._fold_counts[other] for other in self._folds if other != fold]
@@ -152,11 +146,14 @@ class Experiment:
 
     def _fit_folds(self, penalties: Sequence[Penalty]) -> list[dict[Penalty, LinearModel]]:
         """The models of each fold. L1 penalties share a path, as one can settle the next."""
-        sets = self._concurrently(partial(self._set_without, fold) for fold in self._folds)
         paths = [[each] for each in penalties if not each.l1_strength]
         paths.append([each for each in penalties if each.l1_strength])
         work = [(fold, path) for path in paths for fold in self._folds]
-        fitted = self._concurrently(partial(sets[fold].fit_path, path) for fold, path in work)
+        with ExitStack() as stack:
+            sets = self._concurrently(
+                partial(stack.enter_context, self._set_without(fold)) for fold in self._folds
+            )
+            fitted = self._concurrently(partial(sets[fold].fit_path, path) for fold, path in work)
         models = [{} for _ in self._folds]
         for (fold, _), on_path in zip(work, fitted, strict=True):
             models[fold].update(on_path)

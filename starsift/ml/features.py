@@ -121,6 +121,13 @@ class FeatureSpace:
         idf = np.log((counts.n_rows + 1) / (holding + 1)) * (holding >= spec.min_doc_freq)
         return cls(spec, counts.categories(spec.categorical), idf)
 
+    def __eq__(self, other: object) -> bool:
+        return (
+            isinstance(other, FeatureSpace)
+            and (self.spec, self.categories) == (other.spec, other.categories)
+            and np.array_equal(self.idf, other.idf)
+        )
+
     @property
     def slot_names(self) -> list[str]:
         indicators = [

@@ -135,7 +135,9 @@ def with_margins(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
 
     The feature vector is never assembled: each input looks up its own share of the margin.
     """
-    (space,) = {model.space for model in models.values()}
+    space, *others = (model.space for model in models.values())
+    if any(other != space for other in others):
+        raise ValueError("models that are scored together must share their feature space")
     spec, blocks = space.spec, space.blocks
     parts = with_indexes(spec.hash_text(rows), space.categories)
     indexes = {column: F.col(f"{column}_index").cast("int") for column in spec.categorical}

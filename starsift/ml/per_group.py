@@ -33,7 +33,7 @@ from starsift.ml.training import (
     RIDGE,
     Penalty,
     TrainingConfig,
-    ready_for_fitting,
+    stored_for_fitting,
 )
 from starsift.operators.roc import area_under_roc
 from starsift.sources.scratch import materialize
@@ -143,7 +143,8 @@ class _JointProblem:
         shared = replace(penalty, reg_param=penalty.reg_param / len(self._names))
         estimator = config.estimator(shared, n_rows).setWeightCol("weight")
         estimator.setStandardization(False).setFitIntercept(is_lone)
-        fitted = estimator.fit(ready_for_fitting(weighted, n_rows))
+        with stored_for_fitting(weighted, n_rows) as stored:
+            fitted = estimator.fit(stored)
         weights = fitted.coefficients.toArray().reshape(self._shape) * scales
 
         weights[:, -1] += fitted.intercept - weights[:, self._lowered].sum(axis=1)

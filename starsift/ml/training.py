@@ -1,7 +1,8 @@
 """Fitting logistic regression, with feature state learned from the fitted rows alone."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -19,7 +20,7 @@ from starsift.ml.features import (
 )
 from starsift.ml.model import LinearModel
 from starsift.operators.sampling import Split
-from starsift.sources.scratch import checkpoint, materialize
+from starsift.sources.scratch import temporary_table
 
 # Every iteration is a job. With fewer rows than this, a task takes longer to start than to run.
 _MIN_ROWS_PER_TASK = 25_000
@@ -75,27 +76,22 @@ class TrainingConfig:
 DEFAULT_CONFIG = TrainingConfig()
 
 
+@dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, encoded and checkpointed once for any number of fits."""
-
-    def __init__(
-        self, rows: DataFrame, config: TrainingConfig, counts: FeatureCounts | None = None
-    ):
-        """Pass the rows' ``counts`` if they are known, to save a scan."""
-        counts = counts or count_features(rows, config.features)
-        self.n_rows = counts.n_rows
-        self.space = FeatureSpace.from_counts(counts, config.features)
-        self._config = config
-        encoded = self.space.encode(rows).select("label", "features")
-        self._rows = ready_for_fitting(encoded, self.n_rows)
+    """Labelled rows, encoded and stored once for any number of fits. See ``training_set``."""
+
+    rows: DataFrame
+    n_rows: int
+    space: FeatureSpace
+    config: TrainingConfig
 
     def fit(self, penalty: Penalty) -> LinearModel:
         """Fit one model. Rows that lack a class give a constant model instead of an error."""
-        estimator = self._config.estimator(penalty, self.n_rows)
+        estimator = self.config.estimator(penalty, self.n_rows)
         parameters = {param.name: value for param, value in estimator.extractParamMap().items()}
         if self.n_rows == 0:
             return LinearModel(self.space, np.zeros(self.space.width), 0.0, parameters, False)
-        fitted = estimator.fit(self._rows)
+        fitted = estimator.fit(self.rows)
         weights, intercept = fitted.coefficients.toArray(), fitted.intercept
         if math.isinf(intercept):
             certain = math.copysign(_CERTAIN_MARGIN, intercept)
@@ -124,12 +120,28 @@ def fit_classifier(
 ) -> LinearModel:
     """Learn feature state and weights from all the rows, which hold a 0/1 ``label``."""
     spec = config.features
-    hashed = materialize(spec.hash_text(rows).select("label", *spec.inputs))
-    return TrainingSet(hashed, config).fit(penalty)
+    inputs = spec.hash_text(rows).select("label", *spec.inputs)
+    with temporary_table(inputs) as hashed, training_set(hashed, config) as training:
+        return training.fit(penalty)
+
+
+@contextmanager
+def training_set(
+    rows: DataFrame, config: TrainingConfig, counts: FeatureCounts | None = None
+) -> Iterator[TrainingSet]:
+    """Learn the rows' feature state, and keep them encoded for the length of a ``with`` block.
+
+    Pass the rows' ``counts`` if they are known, to save a scan.
+    """
+    counts = counts or count_features(rows, config.features)
+    space = FeatureSpace.from_counts(counts, config.features)
+    encoded = space.encode(rows).select("label", "features")
+    with stored_for_fitting(encoded, counts.n_rows) as stored:
+        yield TrainingSet(stored, counts.n_rows, space, config)
 
 
-def ready_for_fitting(encoded: DataFrame, n_rows: int) -> DataFrame:
-    """Checkpoint encoded rows, in no more partitions than their number warrants.
+def stored_for_fitting(encoded: DataFrame, n_rows: int) -> AbstractContextManager[DataFrame]:
+    """A temporary table of encoded rows, in no more files than their number warrants.
 
     Every task of every iteration carries the rows' lineage, so cutting it makes a fit several
     times faster, and a lost executor costs only a re-read.
@@ -139,4 +151,4 @@ def ready_for_fitting(encoded: DataFrame, n_rows: int) -> DataFrame:
     if tasks == 1:
         # Few rows make an unpenalised fit sensitive to the order in which they are summed.
         encoded = encoded.sortWithinPartitions(F.xxhash64(*encoded.columns))
-    return checkpoint(encoded)
+    return temporary_table(encoded)

@@ -13,6 +13,7 @@ from starsift.functions.labels import binary_label, predicted_label
 from starsift.functions.text import strip_non_ascii
 from starsift.operators.ordering import top_per_group
 from starsift.sources.scratch import materialize
+from starsift.sources.tables import broadcast_if_small
 
 # The label and the prediction of each confusion cell.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -79,7 +80,7 @@ def worst_predictions(
     # Once written, the list has a known size, so the reviews are matched to it where they lie.
     worst = materialize(top_per_group(errors, group_by, [F.desc("error"), "review_id"], count))
     texts = (
-        reviews.join(worst, "review_id", "left_semi")
+        reviews.join(broadcast_if_small(worst), "review_id", "left_semi")
         .groupBy("review_id")
         .agg(F.min(strip_non_ascii(F.col("review_body"))).alias("clean_review_body"))
     )

@@ -19,6 +19,7 @@ from starsift.operators.ordering import (
     top_per_group,
 )
 from starsift.sources.scratch import materialize
+from starsift.sources.tables import broadcast_if_small
 
 # A curve has a point per thousandth of probability.
 STEPS = 1_000
@@ -67,7 +68,7 @@ def binned_area_under_roc(
     if group_by:
         keyed = scored.withColumn("group", F.struct(*group_by))
         edges = materialize(edges.select(F.struct(*group_by).alias("group"), "edges"))
-        rows = keyed.join(edges, "group")
+        rows = keyed.join(broadcast_if_small(edges), "group")
     else:
         rows = scored.withColumn("edges", edges.scalar())
 

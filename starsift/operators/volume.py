@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from starsift.functions.columns import evaluated_once
 from starsift.functions.dates import parse_date, weekend_flag, year_month
 from starsift.functions.labels import binary_label
 from starsift.operators.cleaning import WORD_COUNT, with_word_count
@@ -16,7 +17,7 @@ def with_calendar(reviews: DataFrame) -> DataFrame:
     """Turn ``review_date`` into a date and add year, month, period, day name and weekend flag."""
     day = F.col("review_date")
     if reviews.schema["review_date"].dataType != DateType():
-        reviews = reviews.withColumn("review_date", parse_date(day))
+        reviews = reviews.withColumn("review_date", evaluated_once(parse_date(day)))
     return reviews.withColumns(
         {
             "review_year": F.year(day),

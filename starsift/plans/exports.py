@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import parse_date
 from starsift.operators.cleaning import usable_reviews, with_clean_text
 from starsift.sources.scratch import materialize
-from starsift.sources.tables import write_table
+from starsift.sources.tables import broadcast_if_small, write_table
 
 
 def store_by_year(reviews: DataFrame, output: str) -> DataFrame:
@@ -50,4 +50,5 @@ def _with_stored_position(stored: DataFrame) -> DataFrame:
     sizes = located.groupBy("_file").count()
     offsets = sizes.select("_file", F.zeroifnull(F.sum("count").over(earlier)).alias("_before"))
     position = (F.col("_before") + F.col("_row") + 1).alias("position")
-    return located.join(materialize(offsets), "_file").select(position, *stored.columns)
+    placed = located.join(broadcast_if_small(materialize(offsets)), "_file")
+    return placed.select(position, *stored.columns)

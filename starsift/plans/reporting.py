@@ -18,7 +18,7 @@ from starsift.operators.volume import (
     yearly_volume,
 )
 from starsift.plans.cleaning import read_cleaned
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import temporary_table
 from starsift.sources.tables import local_table, publish_tables, read_published
 
 # The measures of a review that are profiled and correlated with each other.
@@ -30,18 +30,18 @@ def report_reviews(spark: SparkSession, cleaned: str, output: str) -> None:
     reviews, spec = read_cleaned(spark, cleaned), REVIEW_FEATURES
     # Text is nearly all of the data. Words are counted once, and the reports read this instead.
     measures = with_word_count(reviews).select("review_date", *spec.categorical, *REVIEW_MEASURES)
-    facts = materialize(with_calendar(measures))
     text_ranges = value_ranges(reviews, CLEAN_TEXT_COLUMNS)
-    tables = {
-        "row_count": facts.agg(F.count("*").alias("n_rows")),
-        "text_summary": text_ranges.union(value_ranges(facts, [WORD_COUNT])),
-        "yearly_volume": yearly_volume(facts),
-        "monthly_sentiment": monthly_sentiment(facts),
-        "weekday_volume": weekday_volume(facts),
-        "correlation": correlation_matrix(facts, REVIEW_MEASURES),
-        "encoded_correlation": encoded_correlation(facts, spec.categorical, spec.numeric),
-    }
-    publish_tables(spark, output, tables)
+    with temporary_table(with_calendar(measures)) as facts:
+        tables = {
+            "row_count": facts.agg(F.count("*").alias("n_rows")),
+            "text_summary": text_ranges.union(value_ranges(facts, [WORD_COUNT])),
+            "yearly_volume": yearly_volume(facts),
+            "monthly_sentiment": monthly_sentiment(facts),
+            "weekday_volume": weekday_volume(facts),
+            "correlation": correlation_matrix(facts, REVIEW_MEASURES),
+            "encoded_correlation": encoded_correlation(facts, spec.categorical, spec.numeric),
+        }
+        publish_tables(spark, output, tables)
 
 
 def headline_figures(spark: SparkSession, report: str) -> DataFrame:
@@ -68,11 +68,11 @@ def report_model(model: LinearModel, examples: DataFrame, output: str) -> None:
     ``examples`` hold the model's inputs, ``label`` and ``split``. The trend covers the test rows.
     """
     spark = examples.sparkSession
-    scored = model.score(examples)
-    scores = materialize(scored.select("split", "label", "probability", "prediction"))
-    tables = {
-        "roc_curves": roc_grid(scores, local_table(spark, [(TRAIN,), (TEST,)], "split string")),
-        "parameters": model.parameter_table(spark),
-        "prediction_trend": prediction_trend(scores.where(F.col("split") == TEST)),
-    }
-    publish_tables(spark, output, tables)
+    scored = model.score(examples).select("split", "label", "probability", "prediction")
+    with temporary_table(scored) as scores:
+        tables = {
+            "roc_curves": roc_grid(scores, local_table(spark, [(TRAIN,), (TEST,)], "split string")),
+            "parameters": model.parameter_table(spark),
+            "prediction_trend": prediction_trend(scores.where(F.col("split") == TEST)),
+        }
+        publish_tables(spark, output, tables)

@@ -9,10 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.draws import TRAIN
 from starsift.ml.experiment import Experiment
 from starsift.ml.per_group import fit_per_group
 from starsift.ml.training import GRID, RIDGE, UNPENALISED, fit_classifier
 from starsift.operators.evaluation import classification_metrics
+from starsift.operators.sampling import Split
 from starsift.plans.reporting import report_model
 from starsift.plans.training import summarise_model, train_from_cleaned
 from starsift.queries.inputs import read_labelled, store_cleaned
@@ -30,7 +32,7 @@ def fit_baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpenalised classifier's intercept and weights by named feature slot."""
-    return Experiment(read_labelled(spark, data_dir)).fit(UNPENALISED).coefficient_table(spark)
+    return fit_classifier(_train_rows(spark, data_dir), UNPENALISED).coefficient_table(spark)
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def cross_validate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight penalty settings by cross-validated ROC area, with the best one marked."""
-    return Experiment(read_labelled(spark, data_dir)).cross_validate(GRID).grid_table(spark)
+    return Experiment(_train_rows(spark, data_dir)).cross_validate(GRID).grid_table(spark)
 
 
 def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +109,8 @@ def report_model_quality(spark: SparkSession, data_dir: str, root: str | None =
     experiment = Experiment(read_labelled(spark, data_dir))
     report_model(experiment.fit(RIDGE), experiment.examples, report)
     return read_published(spark, report, "roc_curves")
+
+
+def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the analyses that don't use the test rows, and so needn't hash their text."""
+    return Split().assign(read_labelled(spark, data_dir)).where(F.col("split") == TRAIN)

@@ -5,6 +5,8 @@ Whatever is stored there outlives the executor that computed it.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,9 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    path = join(shared_folder(spark), f"starsift-{uuid.uuid4().hex}")
-    FileSystem(spark, path).make_own_folder(path, temporary=True)
-    return path
+    _, folder = _new_folder(spark)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,11 +41,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Write the rows to a scratch Parquet table and read them back.
+    """Write the rows to a Parquet table that lasts until the application ends, and read it back.
 
-    Unlike a checkpoint, the table can be read column by column, and the planner knows its true
-    size: it is broadcast in a join if it is small enough, and shuffled if it is not.
+    Unlike a checkpoint, the table can be read column by column, and its size is known.
     """
-    path = join(scratch_folder(rows.sparkSession), "rows")
+    return _store(rows, scratch_folder(rows.sparkSession), read_as)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed as soon as the ``with`` block ends."""
+    files, folder = _new_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        files.remove_own_folder(folder)
+
+
+def _new_folder(spark: SparkSession) -> tuple[FileSystem, str]:
+    folder = join(shared_folder(spark), f"starsift-{uuid.uuid4().hex}")
+    files = FileSystem(spark, folder)
+    files.make_own_folder(folder, temporary=True)
+    return files, folder
+
+
+def _store(rows: DataFrame, folder: str, read_as: StructType | None = None) -> DataFrame:
+    path = join(folder, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)

@@ -1,11 +1,13 @@
 """Parquet tables, and model-sized tables that move between Spark and Python."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,8 @@ from starsift.sources.versions import VersionedFolder
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed review text that keeps one core busy for longer than it takes to start a task.
 _WORTHWHILE_TASK_BYTES = 128 << 10
+# Parquet files of this size take up to a few hundred megabytes once they are a hash table.
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 class TooLargeError(ValueError):
@@ -45,16 +49,24 @@ def spread(rows: DataFrame) -> DataFrame:
     Worth it before costly work on text. A large scan is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    if not 0 < len(paths) < cores:
+    uris = rows.inputFiles()
+    if not 0 < len(uris) < cores:
         return rows
-    files = FileSystem(rows.sparkSession, paths[0])
-    size = sum(files.size(path) for path in paths)
+    size = sum(_file_sizes(rows.sparkSession, uris))
     tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
-    splits = max(len(paths), size // _SMALLEST_SPLIT_BYTES)
+    splits = max(len(uris), size // _SMALLEST_SPLIT_BYTES)
     return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
+def broadcast_if_small(stored: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast, provided that its files are within the limit.
+
+    A larger table is joined by a shuffle, in which adaptive execution splits the hot keys.
+    """
+    totals = accumulate(_file_sizes(stored.sparkSession, stored.inputFiles()))
+    return F.broadcast(stored) if all(total <= limit for total in totals) else stored
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """All rows as an Arrow table, or ``TooLargeError`` if there are more than ``limit``."""
     table = rows.limit(limit + 1).toArrow()
@@ -86,3 +98,7 @@ def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFr
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables that were last published in the folder."""
     return spark.read.parquet(join(VersionedFolder(spark, folder).latest(), name))
+
+
+def _file_sizes(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
+    return (FileSystem(spark, path).size(path) for path in map(unquote, uris))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from starsift.ml.experiment import CrossValidation, Experiment
 from starsift.ml.export import export_model
 from starsift.ml.features import FeatureSpace, FeatureSpec, idf_table, modelling_rows
-from starsift.ml.model import LinearModel
+from starsift.ml.model import LinearModel, with_margins
 from starsift.ml.per_group import fit_per_group
-from starsift.ml.training import RIDGE, Penalty, TrainingConfig, TrainingSet, fit_classifier
+from starsift.ml.training import RIDGE, Penalty, TrainingConfig, fit_classifier, training_set
 from starsift.operators.cleaning import clean_reviews
 from starsift.operators.sampling import Split
+from starsift.sources import scratch
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import local_table
 from tests.brute_force import newton_fit, pairwise_auc, ridge_objective
@@ -122,10 +123,10 @@ def test_rows_that_lack_a_class_give_a_constant_model(spark, ratings, probabilit
 
 
 def test_skipped_l1_fits_equal_real_ones(rows):
-    training = TrainingSet(rows, CONFIG)
-    path = training.fit_path([Penalty(0.8, 1.0), Penalty(0.02, 1.0), Penalty(0.6, 0.9)])
+    with training_set(rows, CONFIG) as training:
+        path = training.fit_path([Penalty(0.8, 1.0), Penalty(0.02, 1.0), Penalty(0.6, 0.9)])
+        skipped, real = path[Penalty(0.8, 1.0)], training.fit(Penalty(0.8, 1.0))
     assert [model.weights.any() for model in path.values()] == [True, False, False]
-    skipped, real = path[Penalty(0.8, 1.0)], training.fit(Penalty(0.8, 1.0))
     assert not real.weights.any() and skipped.parameters == real.parameters
     assert skipped.intercept == pytest.approx(real.intercept)
 
@@ -144,6 +145,19 @@ def test_fold_areas_are_those_of_models_fitted_on_the_other_folds_alone(rows):
     assert validation.areas[Penalty(0.8, 1.0)] == [0.5] * 3
 
 
+def test_tuning_leaves_no_encoded_rows_behind(rows, tmp_path, monkeypatch):
+    experiment = Experiment(rows, replace(CONFIG, grid=(RIDGE,), max_iterations=2))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    assert experiment.tune().weights.any()
+    assert not list(tmp_path.iterdir())
+
+
+def test_models_of_different_feature_spaces_are_not_scored_together(rows, model):
+    other = replace(model, space=replace(model.space, idf=model.space.idf + 1))
+    with pytest.raises(ValueError, match="feature space"):
+        with_margins(rows, {"first": model, "second": other})
+
+
 def test_test_rows_never_affect_the_model(rows):
     is_test = F.col("split") == "test"
     changes = {"label": 1 - F.col("label"), "clean_review_body": F.lit("poor"), "vine": F.lit("?")}

@@ -68,6 +68,22 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_temporary_table_is_removed_even_after_a_failure(spark):
+    with pytest.raises(KeyError), scratch.temporary_table(spark.range(3).coalesce(1)) as stored:
+        (file,) = stored.inputFiles()
+        assert stored.count() == 3
+        raise KeyError
+    assert not FileSystem(spark, file).exists(file)
+
+
+def test_only_tables_within_the_limit_are_broadcast(spark):
+    lookup = scratch.materialize(spark.range(100))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for limit, is_broadcast in ((1 << 20, True), (100, False)):
+            joined = spark.range(1_000).join(tables.broadcast_if_small(lookup, limit), "id")
+            assert ("Broadcast" in physical_plan(joined), joined.count()) == (is_broadcast, 100)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
