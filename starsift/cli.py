@@ -24,12 +24,15 @@ from starsift.session import build_session
 from starsift.sources.inference import infer_schema
 from starsift.sources.landing import LandingFormat, header_names, read_lines
 from starsift.sources.tables import TooLargeError, read_published, write_table
+from starsift.sources.versions import ConcurrentWriteError
 from starsift.streaming import ingest, monitors
 from starsift.streaming.runner import StreamOptions
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _ROWS_SHOWN = 50
+# These tell the user what to change, so they are shown without a stack trace.
+_REFUSALS = (ConcurrentWriteError, FileExistsError, FileNotFoundError, SchemaError, TooLargeError)
 _STREAMS = {
     "clean": (ingest.clean_arriving_files, "source output checkpoint --schema --quoted"),
     "score": (ingest.score_arriving_reviews, "source model output checkpoint"),
@@ -82,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(name, dict(options.conf))
     try:
         options.run(spark, options)
-    except (FileExistsError, FileNotFoundError, SchemaError, TooLargeError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"{name}: {refusal}") from refusal
 
 
@@ -103,14 +106,16 @@ def _infer_schema(spark: SparkSession, options: argparse.Namespace) -> None:
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Profile landing files before cleaning them."""
     profiling.store_profiles(spark, options.files, options.reports, _schema(options))
-    profiling.read_profiles(spark, options.reports, "lines").show(_ROWS_SHOWN, truncate=False)
+    for table, order in {"lines": ["file_name"], "columns": ["file_name", "position"]}.items():
+        profiles = profiling.read_profiles(spark, options.reports, table)
+        profiles.orderBy(order).show(_ROWS_SHOWN, truncate=False)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean landing files into Parquet."""
     layout = _layout(options)
     cleaning.clean_files(spark, options.files, options.cleaned, options.resume, layout=layout)
-    cleaning.reconcile_files(spark, options.cleaned).show(_ROWS_SHOWN, truncate=False)
+    cleaning.read_audit(spark, options.cleaned).show(_ROWS_SHOWN)
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """The training job: baseline, tuning, evaluation, and saving the best model."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from starsift.session import run_concurrently
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import publish_tables
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingResult:
@@ -77,9 +80,12 @@ def train_and_save(experiment: Experiment, model: str, reports: str) -> Training
 
     fits = [partial(experiment.fit, UNPENALISED), tune]
     baseline, (validation, best) = run_concurrently(spark, fits)
+    search = validation.only(grid)
+    _log.info("chose %s with a mean ROC area of %s", search.best, search.mean_auc(search.best))
+    if not best.saw_both_classes:
+        _log.warning("the train rows lack a class, so the model gives every review the same score")
     best.save(spark, model)
 
-    search = validation.only(grid)
     scores = _score_side_by_side(experiment, {"baseline": baseline, "best": best})
     by_model = ["model", "split"]
     tables = {

@@ -80,8 +80,8 @@ class Workflow:
         files, ran = FileSystem(self._spark, self._zones.root), []
         for stage in (stage for stage in STAGES if stage in stages):
             history = VersionedFolder(self._spark, self._zones.progress(stage), label="run")
-            fingerprint, earlier = self._fingerprint(stage), history.committed()
-            if earlier and files.exists(join(earlier[-1], fingerprint)):
+            fingerprint, earlier = self._fingerprint(stage), history.find_latest()
+            if earlier and files.exists(join(earlier, fingerprint)):
                 _log.info("stage %s is up to date", stage)
                 continue
             _log.info("running stage %s", stage)
@@ -154,8 +154,9 @@ class Workflow:
         """A digest of everything that the stage's output depends on."""
         spark, zones = self._spark, self._zones
 
-        def versions(folder: str) -> int:
-            return len(VersionedFolder(spark, folder).committed())
+        def version(folder: str) -> str:
+            """Unlike the number of versions, its name stays the same when old ones are removed."""
+            return VersionedFolder(spark, folder).latest().removeprefix(folder)
 
         cleaned = finished_batches(spark, zones.cleaned)
         if stage in ("profile", "clean"):
@@ -163,7 +164,7 @@ class Workflow:
         elif stage == "features":
             inputs = [cleaned, self._fraction, self._config.features]
         elif stage == "train":
-            inputs = [versions(zones.features), replace(self._config, parallelism=1)]
+            inputs = [version(zones.features), replace(self._config, parallelism=1)]
         else:
-            inputs = [cleaned, versions(zones.features), versions(zones.model)]
+            inputs = [cleaned, version(zones.features), version(zones.model)]
         return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]

@@ -11,12 +11,19 @@ from starsift.sources.filesystem import FileSystem, escape_glob, join
 _MARKER = "_COMMITTED"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed first. Nothing was changed, and the job can be run again."""
+
+
 class VersionedFolder:
     """Numbered subfolders, of which only those holding a commit marker count.
 
     A writer fills a new subfolder and creates the marker last. A stop at any earlier point leaves
     an unmarked folder that readers and later writers pass over. Creating one empty file is atomic
-    on object stores too, where renaming a folder is not. There must be one writer at a time.
+    on object stores too, where renaming a folder is not.
+
+    The folder is meant for one writer at a time. If two runs overlap all the same, the one that
+    finishes later is refused its commit, short of both finishing in the same instant.
     """
 
     def __init__(self, spark: SparkSession, path: str, label: str = "version"):
@@ -29,12 +36,24 @@ class VersionedFolder:
         """The finished subfolders, oldest first."""
         return [self._subfolder(number) for number in self._numbers(f"/{_MARKER}")]
 
+    def find_latest(self) -> str | None:
+        """The newest finished subfolder, if there is one."""
+        for subfolder in map(self._subfolder, reversed(self._numbers())):
+            if self._files.exists(join(subfolder, _MARKER)):
+                return subfolder
+        return None
+
     def latest(self) -> str:
         """The newest finished subfolder."""
-        committed = self.committed()
-        if not committed:
+        latest = self.find_latest()
+        if latest is None:
             raise FileNotFoundError(f"{self.path} holds no finished {self._label}")
-        return committed[-1]
+        return latest
+
+    def require_unchanged(self, since: str | None) -> None:
+        """Raise ``ConcurrentWriteError`` unless ``find_latest`` still gives this answer."""
+        if self.find_latest() != since:
+            raise ConcurrentWriteError(f"another run has written to {self.path} in the meantime")
 
     def is_started(self) -> bool:
         """Whether a writer has begun a subfolder, finished or not."""
@@ -43,9 +62,11 @@ class VersionedFolder:
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Give a new, empty subfolder, and commit it if the ``with`` block succeeds."""
+        latest = self.find_latest()
         subfolder = self._subfolder(max(self._numbers(), default=0) + 1)
         self._files.make_own_folder(subfolder)
         yield subfolder
+        self.require_unchanged(since=latest)
         self._files.create_marker(join(subfolder, _MARKER))
         self._own.append(subfolder)
 

@@ -71,7 +71,7 @@ def keep_counts_current(
             batch.repartition(1).write.parquet(join(version, "counts"))
         versions.discard_own(keep=_SNAPSHOTS_KEPT)
 
-    if not versions.committed():
+    if not versions.find_latest():
         publish(local_table(spark, [], counts.schema.toDDL()), -1)
     partitions = options.state_partitions or spark.sparkContext.defaultParallelism
     settings = {"spark.sql.shuffle.partitions": str(partitions)}

@@ -17,6 +17,7 @@ from starsift.session import session_settings
 from starsift.sources.filesystem import FileSystem
 from starsift.sources.landing import LandingFormat
 from starsift.sources.tables import read_table
+from starsift.sources.versions import ConcurrentWriteError
 from starsift.sources.zones import Zones
 from tests.comparison import assert_same_rows, physical_plan
 from tests.made_up import delivery, frame, review, tsv_line, write_tsv
@@ -123,6 +124,15 @@ def test_a_restart_redoes_only_what_was_not_committed(spark, monkeypatch, landin
     assert counts == [("a.tsv", 4, 2, 2), ("b.tsv", 2, 2, 0), ("c.tsv", 0, 0, 0)]
 
 
+def test_overlapping_runs_double_no_rows(spark, landing, output):
+    slow_run = cleaning.clean_in_batches(spark, landing, output, files_per_batch=1)
+    next(slow_run)
+    cleaning.clean_files(spark, landing, output, resume=True)
+    with pytest.raises(ConcurrentWriteError):
+        next(slow_run)
+    assert cleaned_ids(spark, output) == [1, 2, 5, 5]
+
+
 def test_a_stop_in_the_first_batch_leaves_nothing_to_read(spark, monkeypatch, landing, output):
     stop_before_commit(monkeypatch, lambda: cleaning.clean_files(spark, landing, output))
     assert cleaned_ids(spark, output) == []

@@ -8,7 +8,7 @@ from starsift.schema import REVIEW_SCHEMA, SchemaError, require_schema
 from starsift.session import run_concurrently, session_settings
 from starsift.sources import scratch, tables
 from starsift.sources.filesystem import FileSystem
-from starsift.sources.versions import VersionedFolder
+from starsift.sources.versions import ConcurrentWriteError, VersionedFolder
 from tests.comparison import physical_plan
 from tests.made_up import frame
 
@@ -47,6 +47,13 @@ def test_nothing_can_be_read_before_the_first_commit(spark, tmp_path):
     assert versions.latest() == first
 
 
+def test_of_two_overlapping_writers_only_the_first_to_finish_commits(spark, tmp_path):
+    slow, quick = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
+    with pytest.raises(ConcurrentWriteError), slow.publish(), quick.publish() as winner:
+        pass
+    assert slow.committed() == [winner]
+
+
 def test_only_folders_made_by_this_run_can_be_removed(spark, tmp_path):
     with VersionedFolder(spark, str(tmp_path)).publish():
         pass
