@@ -5,9 +5,9 @@ jobs for each. Instead every group gets its own block of slots in one wide vecto
 share a slot, so the joint objective is a sum of the groups' own, and its minimum holds them all.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
@@ -36,70 +36,68 @@ from starsift.ml.training import (
     stored_for_fitting,
 )
 from starsift.operators.roc import area_under_roc
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_folder
 from starsift.sources.tables import collect_bounded, local_table
 
 # Groups beyond this width of the joint vector are fitted in further waves.
 SLOTS_PER_FIT = 2_000_000
-# Each model takes about 64 KB of memory.
-MAX_GROUPS = 20_000
 # A block's intercept is the weight of a slot with this value, so it is all but unpenalised.
 _INTERCEPT_VALUE = 1e6
 
 
-@dataclass(frozen=True)
-class GroupModels:
-    """The model of each group whose train rows hold both classes, and a row on every group.
-
-    ``quality`` has ``n_rows``, ``n_positive``, ``n_train``, ``n_test`` and ``test_auc``, which is
-    null if the group's train or test rows lack a class.
-    """
-
-    models: dict[str | None, LinearModel]
-    quality: DataFrame
-
-
 def fit_per_group(
     rows: DataFrame,
     group: str,
     penalty: Penalty = RIDGE,
     config: TrainingConfig = DEFAULT_CONFIG,
+    on_model: Callable[[str | None, LinearModel], None] | None = None,
     slots_per_fit: int = SLOTS_PER_FIT,
-) -> GroupModels:
+) -> DataFrame:
     """Fit a model on each group's own train rows and measure it on the group's test rows.
 
-    ``group`` is a text column; null is a group like any other.
+    ``group`` is a text column; null is a group like any other. Returns a row per group with
+    ``n_rows``, ``n_positive``, ``n_train``, ``n_test`` and ``test_auc``, which is null if the
+    group's train or test rows lack a class.
+
+    Only one wave of models is in memory at a time. To keep or save them, pass ``on_model``: it is
+    called with the name and model of every group whose train rows hold both classes.
     """
     others = tuple(name for name in config.features.categorical if name != group)
     spec = replace(config.features, categorical=others)
     examples = prepare_examples(rows, replace(config, features=spec), keep=[group])
+    sizes = materialize(_group_sizes(examples, group))
+
+    # Standardising a slot cancels its IDF weight, so plain counts give the same models.
+    train_rows = examples.where(F.col("split") == TRAIN)
+    categories = learn_categories(train_rows, others) if others else {}
+    space = FeatureSpace(spec, categories, np.ones(spec.num_buckets))
+
+    pending = sizes.where("can_fit").select(group, "n_train").toLocalIterator()
+    per_wave = max(1, slots_per_fit // (space.width + 1))
+    folder = scratch_folder(rows.sparkSession)
+    while train_sizes := list(islice(pending, per_wave)):
+        wave = _JointProblem(examples, space, group, train_sizes)
+        models = wave.solve(penalty, config)
+        areas = area_under_roc(wave.test_margins(models), [group], "margin")
+        areas.select(group, "auc").toDF("_group", "test_auc").write.parquet(folder, mode="append")
+        if on_model:
+            for name, model in models.items():
+                on_model(name, model)
+
+    areas = rows.sparkSession.read.schema("_group string, test_auc double").parquet(folder)
+    quality = sizes.join(areas, F.col(group).eqNullSafe(F.col("_group")), "left")
+    return quality.drop("_group", "can_fit")
+
+
+def _group_sizes(examples: DataFrame, group: str) -> DataFrame:
     is_train, is_positive = F.col("split") == TRAIN, F.col("label") == 1
-    sizes = examples.groupBy(group).agg(
+    return examples.groupBy(group).agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_positive).alias("n_positive"),
         F.count_if(is_train).alias("n_train"),
         F.count_if(~is_train).alias("n_test"),
         (F.bool_or(is_train & is_positive) & F.bool_or(is_train & ~is_positive)).alias("can_fit"),
     )
-    groups = collect_bounded(sizes.where("can_fit"), MAX_GROUPS, "groups to fit").to_pylist()
-    train_sizes = [(each[group], each["n_train"]) for each in groups]
-
-    # Standardising a slot cancels its IDF weight, so plain counts give the same models.
-    categories = learn_categories(examples.where(is_train), others) if others else {}
-    space = FeatureSpace(spec, categories, np.ones(spec.num_buckets))
-
-    models, scored = {}, [examples.select(group, "label", F.lit(0.0).alias("margin")).limit(0)]
-    per_wave = max(1, slots_per_fit // (space.width + 1))
-    for start in range(0, len(train_sizes), per_wave):
-        wave = _JointProblem(examples, space, group, train_sizes[start : start + per_wave])
-        fitted = wave.solve(penalty, config)
-        models |= fitted
-        scored.append(wave.test_margins(fitted))
-
-    areas = area_under_roc(reduce(DataFrame.unionByName, scored), [group], "margin")
-    areas = areas.select(F.col(group).alias("_group"), F.col("auc").alias("test_auc"))
-    quality = sizes.join(areas, F.col(group).eqNullSafe(F.col("_group")), "left")
-    return GroupModels(models, quality.drop("_group", "can_fit"))
 
 
 class _JointProblem:
@@ -172,7 +170,7 @@ class _JointProblem:
         n_blocks, width = self._shape
         spark = examples.sparkSession
         blocks = local_table(spark, enumerate(self._names), "block int, _name string")
-        # At most MAX_GROUPS rows are broadcast.
+        # Only one wave's groups are broadcast, which are a few hundred.
         placed = examples.join(F.broadcast(blocks), F.col(self._group).eqNullSafe(F.col("_name")))
         slots, values = self._entries()
 

@@ -64,7 +64,7 @@ def binned_area_under_roc(
     n_edges = max((bins - 1) // 2, 1)
     shares = array_literal([edge / (n_edges + 1) for edge in range(1, n_edges + 1)], "double")
     quantiles = F.percentile_approx(score, shares, accuracy=10 * bins)
-    edges = scored.groupBy(*group_by).agg(quantiles.alias("edges"))
+    edges = scored.groupBy(*group_by).agg(F.array_distinct(quantiles).alias("edges"))
     if group_by:
         keyed = scored.withColumn("group", F.struct(*group_by))
         edges = materialize(edges.select(F.struct(*group_by).alias("group"), "edges"))

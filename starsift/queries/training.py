@@ -78,7 +78,7 @@ def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ROC area of a separate L2-penalised classifier for every category."""
-    return fit_per_group(read_labelled(spark, data_dir), "product_category", RIDGE).quality
+    return fit_per_group(read_labelled(spark, data_dir), "product_category", RIDGE)
 
 
 def sampled_versus_full_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sources, sinks and run options that the streaming jobs share."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ _LARGE_STATE = {
 }
 # Superseded snapshots are kept for a while, for readers that are still at them.
 _SNAPSHOTS_KEPT = 100
+# A file for each partition of the state would be tiny.
+_PARTITIONS_PER_FILE = 64
 
 
 @dataclass(frozen=True)
@@ -65,15 +68,16 @@ def keep_counts_current(
     """
     spark = counts.sparkSession
     versions = VersionedFolder(spark, table)
+    partitions = options.state_partitions or spark.sparkContext.defaultParallelism
+    n_files = math.ceil(partitions / _PARTITIONS_PER_FILE)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with versions.publish() as version:
-            batch.repartition(1).write.parquet(join(version, "counts"))
+            batch.repartition(n_files).write.parquet(join(version, "counts"))
         versions.discard_own(keep=_SNAPSHOTS_KEPT)
 
     if not versions.find_latest():
         publish(local_table(spark, [], counts.schema.toDDL()), -1)
-    partitions = options.state_partitions or spark.sparkContext.defaultParallelism
     settings = {"spark.sql.shuffle.partitions": str(partitions)}
     if large_state:
         settings |= _LARGE_STATE

@@ -181,6 +181,12 @@ def test_any_labelled_text_can_be_modelled(spark):
     assert experiment.test_auc(experiment.fit(RIDGE)) == 1.0
 
 
+def test_groups_that_all_lack_a_class_are_still_reported(spark):
+    rows = labelled(spark, [review(review_id=number) for number in range(5)])
+    (row,) = fit_per_group(rows, "product_category", RIDGE, CONFIG).collect()
+    assert (row.product_category, row.n_rows, row.test_auc) == ("Kitchen", 5, None)
+
+
 @pytest.mark.parametrize("slots_per_fit", [10_000, 160], ids=["one fit", "two waves"])
 def test_the_joint_fit_gives_each_group_its_own_optimum(spark, slots_per_fit):
     reviews = learnable_reviews(600)
@@ -195,10 +201,12 @@ def test_the_joint_fit_gives_each_group_its_own_optimum(spark, slots_per_fit):
     vine = F.when(F.col("split") == "test", "N").otherwise(F.col("vine"))
     rows = rows.withColumn("vine", vine)
 
-    result = fit_per_group(rows, "product_category", RIDGE, CONFIG, slots_per_fit)
-    areas = {row.product_category: row.test_auc for row in result.quality.collect()}
-    assert set(result.models) == {"Kitchen", "Toys", None} and areas["Liked"] is None
-    for category, model in result.models.items():
+    models = {}
+    keep = models.setdefault
+    quality = fit_per_group(rows, "product_category", RIDGE, CONFIG, keep, slots_per_fit)
+    areas = {row.product_category: row.test_auc for row in quality.collect()}
+    assert set(models) == {"Kitchen", "Toys", None} and areas["Liked"] is None
+    for category, model in models.items():
         own = rows.where(F.col("product_category").eqNullSafe(category))
         train, test = own.where("split = 'train'"), own.where("split = 'test'")
         space = FeatureSpace.learn(train, NARROW)
