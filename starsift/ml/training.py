@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -23,7 +23,7 @@ from starsift.operators.sampling import Split
 from starsift.sources.scratch import temporary_table
 
 # Every iteration is a job. With fewer rows than this, a task takes longer to start than to run.
-_MIN_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_TASK = 50_000
 # About this many hashed reviews fill an input split of the default size.
 _ROWS_PER_FULL_TASK = 1_000_000
 # The margin given when only one class was seen: finite, yet within 1e-13 of certainty.
@@ -140,8 +140,9 @@ def training_set(
         yield TrainingSet(stored, counts.n_rows, space, config)
 
 
-def stored_for_fitting(encoded: DataFrame, n_rows: int) -> AbstractContextManager[DataFrame]:
-    """A temporary table of encoded rows, in no more files than their number warrants.
+@contextmanager
+def stored_for_fitting(encoded: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """A temporary table of encoded rows, in no more partitions than their number warrants.
 
     Every task of every iteration carries the rows' lineage, so cutting it makes a fit several
     times faster, and a lost executor costs only a re-read.
@@ -151,4 +152,5 @@ def stored_for_fitting(encoded: DataFrame, n_rows: int) -> AbstractContextManage
     if tasks == 1:
         # Few rows make an unpenalised fit sensitive to the order in which they are summed.
         encoded = encoded.sortWithinPartitions(F.xxhash64(*encoded.columns))
-    return temporary_table(encoded)
+    with temporary_table(encoded) as stored:
+        yield stored.coalesce(tasks)
