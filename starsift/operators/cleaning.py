@@ -56,7 +56,8 @@ def keep_long_text(cleaned: DataFrame, more_than: int = 10) -> DataFrame:
 
 def keep_wordy_text(reviews: DataFrame, more_than: int = 5) -> DataFrame:
     """The reviews with more words than this, with their word count."""
-    return with_word_count(reviews).where(F.col(WORD_COUNT) > more_than)
+    counted = with_word_count(reviews).withColumn(WORD_COUNT, evaluated_once(F.col(WORD_COUNT)))
+    return counted.where(F.col(WORD_COUNT) > more_than)
 
 
 def cleaning_losses(reviews: DataFrame, group_by: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import any_of, array_literal, is_missing
+from starsift.functions.columns import array_literal, evaluated_once
 from starsift.functions.slots import category_slot, category_slot_column
 from starsift.sources.scratch import checkpoint
 from starsift.sources.tables import collect_bounded
@@ -23,7 +23,8 @@ def correlation_matrix(
     rows: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, every ordered pair of the columns, over the rows in which none is missing."""
-    complete = rows.where(~any_of(is_missing(rows.schema[name]) for name in columns))
+    measures = rows.select(*group_by, evaluated_once(F.struct(*columns)).alias("measures"))
+    complete = measures.select(*group_by, "measures.*").dropna(subset=list(columns))
     # Extremes tell a constant exactly, whereas its merged variance can be off zero by rounding.
     deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns]
     covariances = {frozenset(pair): F.covar_pop(*pair) for pair in combinations(columns, 2)}

@@ -47,11 +47,8 @@ def logistic_trend(rows: DataFrame, x: str, y: str) -> DataFrame:
     The estimates are null if the likelihood has no single finite maximum, which is so unless the
     classes overlap in ``x``. The rows are scanned once; the fit runs on their counts per value.
     """
-    counts = checkpoint(
-        rows.dropna(subset=[x, y])
-        .groupBy(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-        .agg(F.count("*").alias("n"))
-    )
+    points = rows.groupBy(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    counts = checkpoint(points.agg(F.count("*").alias("n"))).dropna()
     shape = _shape(counts)
     estimates = _fit(counts, shape) if shape.overlaps else [None] * 4
     return local_table(rows.sparkSession, [(shape.n_rows, *estimates)], _COLUMNS)

@@ -20,8 +20,10 @@ _SKETCH_BITS = 14
 
 def bucket_vocabulary(tokenized: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Per used hash bucket: distinct tokens, occurrences and the most frequent token."""
+    # Ahead of a plain explode Catalyst tests the array for null and empty, tokenizing twice more.
     vocabulary = (
-        tokenized.select(F.explode("tokens").alias("token"))
+        tokenized.select(F.explode_outer("tokens").alias("token"))
+        .dropna()
         .groupBy("token")
         .agg(F.count("*").alias("n"))
     )

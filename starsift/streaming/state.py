@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# One state entry covers 2 ** 12 consecutive review ids. That saves most calls into Python, and
-# bounds an entry at 128 KB.
-_BLOCK_BITS = 12
+# One state entry covers 2 ** 14 consecutive review ids. That saves most calls into Python, which
+# take milliseconds each, and bounds an entry at 512 KB.
+_BLOCK_BITS = 14
 _EARLIEST = -(2**63)
 
 

@@ -1,5 +1,7 @@
 """The analyses that SQL can state, against DuckDB on sample, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from starsift.queries.catalog import analyses
@@ -7,6 +9,8 @@ from tests.comparison import assert_matches_sql, physical_plan, statement_of
 
 STATED = {name: analysis for name, analysis in analyses().items() if statement_of(analysis)}
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+# Work on text that shows up in a filter was copied there by the optimizer, and is done twice.
+COPIED_INTO_FILTER = re.compile(r"^Condition : .*(UDF|replace|split)\(", re.MULTILINE)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -15,4 +19,6 @@ def test_analysis_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = STATED[name](spark, data_dir)
     assert_matches_sql(result, data_dir, statement_of(STATED[name]))
-    assert not [step for step in FORBIDDEN_STEPS if step in physical_plan(result)]
+    plan = physical_plan(result)
+    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+    assert not COPIED_INTO_FILTER.search(plan)
