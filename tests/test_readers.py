@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 from datetime import date
 
 import pytest
@@ -145,3 +146,29 @@ def test_a_json_value_of_the_wrong_type_spoils_only_its_column(spark, tmp_path):
 def test_lines_that_are_not_one_json_object_are_quarantined(spark, tmp_path):
     bad = ['{"vine": "Y"', "[{}]", "{}{}", "{},", "{}]", "{},{}]", "{} x", "null", "{'a': 1}", "x"]
     assert read_json(spark, tmp_path, ["", " ", *bad]) == ([], bad)
+
+
+def test_randomly_damaged_json_is_read_as_pythons_parser_reads_it(spark, tmp_path):
+    rng = random.Random(5)
+    whole = '{"star_rating": -40, "tags": [{"a": null}, "\\u00e9}"], "total_votes": 1234567890}'
+    lines = []
+    for _ in range(4_000):
+        line = rng.choice([whole, '{"total_votes":7,"star_rating":5}'])
+        for _ in range(rng.randint(1, 3)):
+            at, inserted = rng.randrange(len(line) + 1), rng.choice(["", *'{}[]",:\\ .e0-9'])
+            line = line[:at] + inserted + line[at + rng.randint(0, 1) :]
+        lines.append(line)
+
+    def as_int(value):
+        return value if type(value) is int and -(2**31) <= value < 2**31 else None
+
+    expected, rejected = [], []
+    for line in lines:
+        try:
+            parsed = json.loads(line)
+            expected.append((as_int(parsed.get("star_rating")), as_int(parsed.get("total_votes"))))
+        except (json.JSONDecodeError, AttributeError):
+            rejected.append(line)
+    rows, quarantined = read_json(spark, tmp_path, lines)
+    assert quarantined == rejected
+    assert [(row.star_rating, row.total_votes) for row in rows] == expected

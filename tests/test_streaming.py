@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift.ml.export import to_pipeline_model
 from starsift.ml.model import LinearModel
 from starsift.schema import FEED_SCHEMA
 from starsift.sources.tables import read_table
 from starsift.sources.versions import VersionedFolder
 from starsift.streaming import ingest, monitors
-from starsift.streaming.runner import StreamOptions, read_counts
+from starsift.streaming.runner import StreamOptions, append_to_table, read_counts, stream_table
 from tests.made_up import SCHEMAS, START, delivery, frame, tsv_line, write_tsv
 
 
@@ -77,6 +78,17 @@ def test_streamed_scores_equal_batch_scores(spark, stream, awkward_dir):
     assert sorted(streamed.collect()) == expected.select(streamed.columns).collect()
 
 
+def test_an_exported_model_scores_a_stream(spark, stream, awkward_dir):
+    model = LinearModel.from_table(read_table(spark, awkward_dir, "saved_model"))
+    stream.deliver([delivery(1, 0)])
+    arriving = stream_table(spark, str(stream.inbox), FEED_SCHEMA, stream.options)
+    scored = to_pipeline_model(spark, model).transform(arriving).select("probability")
+    append_to_table(scored, stream.table, stream.options).awaitTermination()
+    (row,) = spark.read.parquet(stream.table).collect()
+    expected = model.score_reviews(spark.read.parquet(str(stream.inbox))).first()
+    assert row.probability[1] == pytest.approx(expected.probability)
+
+
 def test_a_repeat_is_recognised_after_a_restart_and_a_replay(stream, monkeypatch):
     stream.deliver([delivery(1, 23.9), delivery(2, 23.9), delivery(3, 9_000), delivery(4, None)])
     stream.run(monitors.monitor_daily_volume)
