@@ -13,16 +13,19 @@ from starsift.ml.features import FeatureSpec
 from starsift.ml.model import LinearModel
 from starsift.ml.training import DEFAULT_CONFIG, TrainingConfig
 from starsift.operators.sampling import Split
-from starsift.plans import cleaning, profiling, reporting
+from starsift.operators.validation import split_by_validity
+from starsift.plans import cleaning, exports, profiling, reporting
 from starsift.plans.features import build_features, read_modelling_rows
-from starsift.plans.training import train_from_cleaned
+from starsift.plans.training import train_from_cleaned, train_per_category
 from starsift.plans.upsert import ReviewTable
 from starsift.plans.workflow import STAGES, Workflow
 from starsift.queries.catalog import analyses
 from starsift.schema import REVIEW_SCHEMA, SchemaError
 from starsift.session import build_session
+from starsift.sources.filesystem import require_absent
 from starsift.sources.inference import infer_schema
-from starsift.sources.landing import LandingFormat, header_names, read_lines
+from starsift.sources.json_lines import read_json_lines
+from starsift.sources.landing import LandingFormat, header_names, read_lines, read_tsv_lenient
 from starsift.sources.tables import TooLargeError, read_published, write_table
 from starsift.sources.versions import ConcurrentWriteError
 from starsift.streaming import ingest, monitors
@@ -47,6 +50,8 @@ _ARGUMENTS = {
     "deliveries": {"help": "Parquet table of new and edited reviews"},
     "features": {"help": "folder of the feature table"},
     "model": {"help": "folder of the saved model"},
+    "models": {"help": "folder that gets a saved model per category"},
+    "quarantine": {"help": "folder for the input that is set aside"},
     "reports": {"help": "folder of the report tables"},
     "output": {"help": "folder to write to"},
     "root": {"help": "storage root that holds landing/"},
@@ -118,6 +123,39 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     cleaning.read_audit(spark, options.cleaned).show(_ROWS_SHOWN)
 
 
+def _import_tsv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn tab-separated files into a table of raw reviews, setting over-long lines aside."""
+    _import(read_tsv_lenient, spark, options)
+
+
+def _import_json(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn JSON Lines files into a table of raw reviews, setting malformed lines aside."""
+    _import(read_json_lines, spark, options)
+
+
+def _import(read: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
+    require_absent(spark, options.output)
+    write_table(read(spark, options.files, options.quarantine, _schema(options)), options.output)
+
+
+def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the reviews that pass all checks, and set the others aside with their faults."""
+    require_absent(spark, options.output)
+    passing, faulty = split_by_validity(spark.read.parquet(options.reviews))
+    write_table(faulty, options.quarantine)
+    write_table(passing, options.output)
+
+
+def _store_by_year(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean a table of raw reviews into a folder per year."""
+    exports.store_by_year(spark.read.parquet(options.reviews), options.cleaned)
+
+
+def _export_by_date(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write reviews to files that follow the order of their dates."""
+    exports.export_in_date_order(spark.read.parquet(options.reviews), options.output)
+
+
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the feature table from cleaned reviews."""
     spec = FeatureSpec(num_buckets=options.buckets)
@@ -132,6 +170,14 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         read_published(spark, options.reports, table).show(_ROWS_SHOWN)
 
 
+def _train_per_category(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train, evaluate and save a classifier for each product category."""
+    config = TrainingConfig(FeatureSpec(num_buckets=options.buckets))
+    outputs = options.models, options.reports
+    train_per_category(spark, options.cleaned, *outputs, options.fraction, config)
+    read_published(spark, options.reports, "category_quality").show(_ROWS_SHOWN)
+
+
 def _report_reviews(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish volume and correlation tables of the cleaned reviews."""
     reporting.report_reviews(spark, options.cleaned, options.reports)
@@ -227,8 +273,14 @@ def _parser() -> argparse.ArgumentParser:
     add("infer-schema", _infer_schema, "files")
     add("profile", _profile, "files reports --schema")
     add("clean", _clean, "files cleaned --resume --schema --quoted")
+    add("import-tsv", _import_tsv, "files output quarantine --schema")
+    add("import-json", _import_json, "files output quarantine --schema")
+    add("validate", _validate, "reviews output quarantine")
+    add("store-by-year", _store_by_year, "reviews cleaned")
+    add("export-by-date", _export_by_date, "reviews output")
     add("features", _features, "cleaned features --fraction --buckets")
     add("train", _train, "cleaned features model reports --fraction --buckets --parallelism")
+    add("train-per-category", _train_per_category, "cleaned models reports --fraction --buckets")
     add("report-reviews", _report_reviews, "cleaned reports")
     add("report-model", _report_model, "cleaned model reports --fraction")
     add("score", _score, "reviews model output")

@@ -4,14 +4,17 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import TEST, TRAIN
+from starsift.functions.slots import category_slot
 from starsift.ml.experiment import CrossValidation, Experiment
 from starsift.ml.model import LinearModel, with_margins, with_predictions
-from starsift.ml.training import DEFAULT_CONFIG, UNPENALISED, Penalty, TrainingConfig
+from starsift.ml.per_group import fit_per_group
+from starsift.ml.training import DEFAULT_CONFIG, RIDGE, UNPENALISED, Penalty, TrainingConfig
 from starsift.operators.evaluation import (
     CELLS,
     classification_metrics,
@@ -21,6 +24,7 @@ from starsift.operators.evaluation import (
 from starsift.operators.roc import area_under_roc
 from starsift.plans.features import read_modelling_rows
 from starsift.session import run_concurrently
+from starsift.sources.filesystem import join
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import publish_tables
 
@@ -101,6 +105,33 @@ def train_and_save(experiment: Experiment, model: str, reports: str) -> Training
     return TrainingResult(search.best, best, scores.where(F.col("model") == "best").drop("model"))
 
 
+def train_per_category(
+    spark: SparkSession,
+    cleaned: str,
+    models: str,
+    reports: str,
+    fraction: float = 1.0,
+    config: TrainingConfig = DEFAULT_CONFIG,
+) -> None:
+    """Save an L2-penalised model for each category, and publish ``category_quality``.
+
+    ``category_model_folder`` tells where a model is. A category whose train rows lack a class gets
+    none.
+    """
+
+    def save(category: str | None, model: LinearModel) -> None:
+        model.save(spark, category_model_folder(models, category))
+
+    rows = read_modelling_rows(spark, cleaned, fraction)
+    quality = fit_per_group(rows, "product_category", RIDGE, config, on_model=save)
+    publish_tables(spark, reports, {"category_quality": quality})
+
+
+def category_model_folder(models: str, category: str | None) -> str:
+    """The folder of one category's model, such as ``<models>/category=Toys``."""
+    return join(models, quote(category_slot("category", category), safe="="))
+
+
 def summarise_model(model: LinearModel, examples: DataFrame) -> DataFrame:
     """One row: the model's parameters, its held-out confusion counts and both ROC areas."""
     scores = materialize(model.score(examples).select("split", "label", "margin", "prediction"))

@@ -1,5 +1,6 @@
 """The whole workflow and the command line, on a small landing folder."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,16 @@ from pyspark.ml.linalg import VectorUDT
 
 from starsift.cli import main
 from starsift.ml.features import FeatureSpec
+from starsift.ml.model import LinearModel
 from starsift.ml.training import RIDGE, TrainingConfig
 from starsift.plans import workflow
 from starsift.plans.cleaning import read_cleaned
 from starsift.plans.profiling import read_profiles, store_profiles
+from starsift.plans.training import category_model_folder
 from starsift.plans.workflow import STAGES, Workflow
 from starsift.sources.tables import read_published
 from starsift.sources.zones import Zones
-from tests.made_up import learnable_reviews, tsv_line, write_tsv
+from tests.made_up import frame, learnable_reviews, review, tsv_line, write_tsv
 
 QUICK = TrainingConfig(FeatureSpec(num_buckets=64), grid=(RIDGE,), max_iterations=10)
 REVIEWS = learnable_reviews(300)
@@ -113,6 +116,35 @@ def test_commands_model_files_with_text_ids_and_columns_in_another_order(spark,
     assert read_cleaned(spark, zones.cleaned).first().colour == "red"
 
 
+def test_commands_import_validate_and_export(spark, finished, tmp_path):
+    def path(name):
+        return str(tmp_path / name)
+
+    main(["import-tsv", finished.landing, path("raw"), path("long_lines")])
+    main(["validate", path("raw"), path("passing"), path("faulty")])
+    main(["export-by-date", path("passing"), path("by_date")])
+    counts = {"raw": 301, "long_lines": 0, "faulty": 1, "by_date": 300}
+    assert {name: spark.read.parquet(path(name)).count() for name in counts} == counts
+
+
+def test_commands_lead_from_json_to_a_model_per_category(spark, tmp_path):
+    def path(name):
+        return str(tmp_path / name)
+
+    renamed = {"Kitchen": "Kitchen", "Toys": "Toys & Games/50% [é]", "Garden": None}
+    rows = [row | {"product_category": renamed[row["product_category"]]} for row in REVIEWS]
+    Path(path("export.jsonl")).write_text("\n".join(map(json.dumps, rows)))
+    main(["import-json", path("export.jsonl"), path("raw"), path("malformed")])
+    main(["store-by-year", path("raw"), path("cleaned")])
+    main(["train-per-category", path("cleaned"), path("models"), path("report"), "--buckets", "64"])
+
+    texts = frame(spark, [review(review_body="poor broke"), review(review_body="great love")])
+    for category in renamed.values():
+        model = LinearModel.load(spark, category_model_folder(path("models"), category))
+        poor, great = model.score_reviews(texts).collect()
+        assert poor.probability < great.probability
+
+
 def test_commands_use_a_saved_model(spark, finished, awkward_dir, tmp_path):
     reviews, scores, report = f"{awkward_dir}/reviews.parquet", tmp_path / "s", str(tmp_path / "r")
     expected = spark.read.parquet(reviews).dropna(subset="review_body").count()
