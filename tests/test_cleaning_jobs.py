@@ -1,6 +1,7 @@
 """The jobs that store reviews: cleaning, validating, exporting and merging."""
 
 import gzip
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starsift.operators.validation import FAULTS, split_by_validity
-from starsift.plans import cleaning
+from starsift.plans import cleaning, upsert
 from starsift.plans.exports import export_in_date_order, store_by_year
 from starsift.plans.upsert import ReviewTable
 from starsift.queries.cleaning import validate_reviews
@@ -16,7 +17,7 @@ from starsift.schema import FEED_SCHEMA, REVIEW_SCHEMA, SchemaError
 from starsift.session import session_settings
 from starsift.sources.filesystem import FileSystem
 from starsift.sources.landing import LandingFormat
-from starsift.sources.tables import read_table
+from starsift.sources.tables import broadcast_if_small, read_table
 from starsift.sources.versions import ConcurrentWriteError
 from starsift.sources.zones import Zones
 from tests.comparison import assert_same_rows, physical_plan
@@ -228,9 +229,10 @@ def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, monkeypatch
     assert snapshot.items() <= modification_times(output).items()
 
 
-def test_edits_are_broadcast_only_while_they_are_small(spark, table):
+def test_edits_are_broadcast_only_while_they_are_small(spark, table, monkeypatch):
     table.merge(frame(spark, [row for batch in BATCHES for row in batch], FEED_SCHEMA))
     assert "BroadcastHashJoin LeftAnti" in physical_plan(table.read())
+    monkeypatch.setattr(upsert, "broadcast_if_small", partial(broadcast_if_small, limit=1))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "Broadcast" not in physical_plan(table.read())
         assert current(table) == MERGED
