@@ -99,10 +99,14 @@ def test_a_header_that_disagrees_with_the_schema_stops_the_job(spark, tmp_path,
 
 @pytest.mark.parametrize(
     ("columns", "message"),
-    [("vine string", "needs.*review_headline"), ("review_headline string, file int", "adds.*file")],
+    [
+        ("star_rating int", "needs.*review_headline"),
+        ("star_rating string, review_headline string", "star_rating as a number"),
+        ("star_rating int, review_headline string, file int", "adds.*file"),
+    ],
 )
 def test_a_layout_that_cannot_be_cleaned_is_refused(spark, landing, output, columns, message):
-    schema = StructType.fromDDL(f"star_rating int, review_body string, {columns}")
+    schema = StructType.fromDDL(f"review_body string, {columns}")
     with pytest.raises(SchemaError, match=message):
         cleaning.clean_files(spark, landing, output, layout=LandingFormat(schema))
 
