@@ -43,6 +43,8 @@ from starsift.sources.tables import collect_bounded, local_table
 SLOTS_PER_FIT = 2_000_000
 # A block's intercept is the weight of a slot with this value, so it is all but unpenalised.
 _INTERCEPT_VALUE = 1e6
+# MLlib can't centre the slots block by block, so a joint fit needs more iterations than a lone one.
+_ITERATION_FACTOR = 5
 
 
 def fit_per_group(
@@ -141,6 +143,7 @@ class _JointProblem:
         shared = replace(penalty, reg_param=penalty.reg_param / len(self._names))
         estimator = config.estimator(shared, n_rows).setWeightCol("weight")
         estimator.setStandardization(False).setFitIntercept(is_lone)
+        estimator.setMaxIter(_ITERATION_FACTOR * config.max_iterations)
         with stored_for_fitting(weighted, n_rows) as stored:
             fitted = estimator.fit(stored)
         weights = fitted.coefficients.toArray().reshape(self._shape) * scales
