@@ -41,6 +41,11 @@ class FileSystem:
         if not self._hadoop.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that is not yet taken."""
+        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")
+
     def create_marker(self, path: str) -> None:
         """Create an empty file; fails if the file exists."""
         self._hadoop.create(self._path(path), False).close()
