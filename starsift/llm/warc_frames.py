@@ -1,6 +1,5 @@
 """The Zstandard framing of WARC files, as the IIPC's specification lays it out."""
 
-import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -12,7 +11,9 @@ DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 EMPTY_FRAME = (0x184D2A50).to_bytes(4, "little") + bytes(4)
 
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
+_BLANK_LINE = b"\r\n\r\n"
 _MIN_SAMPLES = 16
+_READ_BYTES = 16 << 10
 
 
 def train_dictionary(records: Sequence[bytes], size: int, level: int) -> bytes:
@@ -54,13 +55,31 @@ def split_dictionary(archive: bytes) -> tuple[zstandard.ZstdDecompressor, memory
 
 def read_archive(archive: bytes) -> Iterator[tuple[bytes, bytes]]:
     """Each record's header and block. A damaged or cut-off record raises an error."""
-    decompressor, frames = split_dictionary(archive)
-    stream = io.BufferedReader(decompressor.stream_reader(frames, read_across_frames=True))
-    while header := stream.readline():
-        while (line := stream.readline()).strip():
-            header += line
-        length = _CONTENT_LENGTH.search(header)
-        block = stream.read(int(length[1])) if length else b""
-        if not (header.startswith(b"WARC/") and length and stream.read(4) == b"\r\n\r\n"):
-            raise ValueError(f"a WARC record is damaged or cut off: {header[:200]!r}")
-        yield header, block
+    record = b""
+    for content in read_frames(archive):
+        # A record may take several frames, but no frame holds parts of two.
+        record += content
+        header, has_block, rest = record.partition(_BLANK_LINE)
+        length = _CONTENT_LENGTH.search(header) if has_block else None
+        if length and len(rest) >= int(length[1]) + len(_BLANK_LINE):
+            if rest[int(length[1]) :] != _BLANK_LINE:
+                break
+            yield header, rest[: int(length[1])]
+            record = b""
+    if record:
+        raise ValueError(f"a WARC record is damaged or cut off: {record[:200]!r}")
+
+
+def read_frames(archive: bytes) -> Iterator[bytes]:
+    """The content of each frame after the dictionary. That of a skippable frame is empty."""
+    (decompressor, frames), at = split_dictionary(archive), 0
+    while at < len(frames):
+        frame, parts = decompressor.decompressobj(), []
+        while not frame.eof:
+            chunk = frames[at : at + _READ_BYTES]
+            if not chunk:
+                raise ValueError("a WARC file is cut off inside a frame")
+            parts.append(frame.decompress(chunk))
+            at += len(chunk)
+        at -= len(frame.unused_data)
+        yield b"".join(parts)
