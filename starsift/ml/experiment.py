@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from starsift.functions.draws import TEST, TRAIN
 from starsift.ml.features import FeatureCounts, FeatureSpace, count_features_by
 from starsift.ml.model import LinearModel, with_margins
-from starsift.ml.training import DEFAULT_CONFIG, Penalty, TrainingConfig, TrainingSet, training_set
+from starsift.ml.training import DEFAULT_CONFIG, Penalty, TrainingConfig, training_set
 from starsift.operators.roc import area_under_roc
 from starsift.operators.sampling import sample_rows
 from starsift.session import run_concurrently
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import temporary_table
 from starsift.sources.tables import local_table
 
 
@@ -70,18 +70,26 @@ class Experiment:
 
     No model sees anything of the rows it is measured on, not even through IDF weights or category
     counts. ``examples`` holds the key, ``label``, ``split``, ``fold`` and the model's inputs.
+    Use the experiment in a ``with`` block, at whose end that table is removed.
     """
 
     def __init__(self, rows: DataFrame, config: TrainingConfig = DEFAULT_CONFIG):
         self.config = config
-        self.examples = prepare_examples(rows, config)
+        self._tables = ExitStack()
+        self.examples = self._tables.enter_context(prepared_examples(rows, config))
         self.train_rows = self.examples.where(F.col("split") == TRAIN)
         self.test_rows = self.examples.where(F.col("split") == TEST)
         self._spark = rows.sparkSession
         self._folds = range(config.split.folds)
-        counts = count_features_by(self.train_rows, config.features, "fold")
+        counts = count_features_by(self.train_rows, config.features, "fold", len(self._folds))
         self._fold_counts = [counts[fold] for fold in self._folds]
 
+    def __enter__(self) -> "Experiment":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._tables.close()
+
     @property
     def space(self) -> FeatureSpace:
         """The feature state of all train rows, which is that of the models from ``fit``."""
@@ -95,11 +103,9 @@ class Experiment:
     def cross_validate(self, penalties: Sequence[Penalty]) -> CrossValidation:
         """Measure every penalty on each fold of the train rows after fitting it on the others."""
         penalties = list(dict.fromkeys(penalties))
-        models = self._fit_folds(penalties)
-        margins = self._concurrently(
-            partial(self._held_out_margins, fold, [models[fold][each] for each in penalties])
-            for fold in self._folds
-        )
+        margins = [
+            self._held_out_margins(fold, self._fit_without(fold, penalties)) for fold in self._folds
+        ]
         areas = area_under_roc(reduce(DataFrame.union, margins), ["setting", "fold"], "margin")
         auc = {(row.setting, row.fold): row.auc for row in areas.collect()}
         return CrossValidation(
@@ -136,28 +142,19 @@ class Experiment:
         columns = "percent int, n_rows bigint, n_train bigint, n_test bigint, test_auc double"
         return local_table(self._spark, trials, columns)
 
-    def _set_without(self, fold: int) -> AbstractContextManager[TrainingSet]:
-        rows = self.train_rows.where(F.col("fold") != fold)
-        return training_set(rows, self.config, self._counts_without(fold))
-
     def _counts_without(self, fold: int | None) -> FeatureCounts:
         others = [self._fold_counts[other] for other in self._folds if other != fold]
         return sum(others, FeatureCounts())
 
-    def _fit_folds(self, penalties: Sequence[Penalty]) -> list[dict[Penalty, LinearModel]]:
-        """The models of each fold. L1 penalties share a path, as one can settle the next."""
+    def _fit_without(self, fold: int, penalties: Sequence[Penalty]) -> list[LinearModel]:
+        """The models of one fold. L1 penalties share a path, as one can settle the next."""
         paths = [[each] for each in penalties if not each.l1_strength]
         paths.append([each for each in penalties if each.l1_strength])
-        work = [(fold, path) for path in paths for fold in self._folds]
-        with ExitStack() as stack:
-            sets = self._concurrently(
-                partial(stack.enter_context, self._set_without(fold)) for fold in self._folds
-            )
-            fitted = self._concurrently(partial(sets[fold].fit_path, path) for fold, path in work)
-        models = [{} for _ in self._folds]
-        for (fold, _), on_path in zip(work, fitted, strict=True):
-            models[fold].update(on_path)
-        return models
+        rows = self.train_rows.where(F.col("fold") != fold)
+        with training_set(rows, self.config, self._counts_without(fold)) as training:
+            fitted = self._concurrently(partial(training.fit_path, path) for path in paths)
+        models = {penalty: model for on_path in fitted for penalty, model in on_path.items()}
+        return [models[penalty] for penalty in penalties]
 
     def _held_out_margins(self, fold: int, models: Sequence[LinearModel]) -> DataFrame:
         named = {f"margin_{setting}": model for setting, model in enumerate(models)}
@@ -169,10 +166,10 @@ class Experiment:
         return run_concurrently(self._spark, actions, self.config.parallelism)
 
 
-def prepare_examples(
+def prepared_examples(
     rows: DataFrame, config: TrainingConfig, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Split the rows, hash their text and store what training needs, plus the columns ``keep``."""
+) -> AbstractContextManager[DataFrame]:
+    """A temporary table of the split and hashed rows, with what training needs and ``keep``."""
     spec, split = config.features, config.split
     columns = dict.fromkeys([split.key, "label", "split", "fold", *spec.inputs, *keep])
-    return materialize(split.assign(spec.hash_text(rows)).select(*columns))
+    return temporary_table(split.assign(spec.hash_text(rows)).select(*columns))

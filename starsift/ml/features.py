@@ -26,11 +26,7 @@ from starsift.operators.cleaning import (
     with_word_count,
 )
 from starsift.operators.tokens import NUM_BUCKETS, TEXT, with_term_counts, with_word_tokens
-from starsift.sources.tables import collect_bounded
-
-# A fit sends a dense gradient as wide as the feature vector from every task in every iteration.
-# Beyond this many slots that is unworkable, and most likely an id was declared as a category.
-MAX_SLOTS = 5_000_000
+from starsift.sources.tables import TooLargeError, collect_bounded
 
 # A bucket that every row is taken to hold, so that one aggregation also counts the rows.
 _EVERY_ROW = -1
@@ -38,13 +34,18 @@ _EVERY_ROW = -1
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Which columns become features. Rating, helpful votes and headline are left out."""
+    """Which columns become features. Rating, helpful votes and headline are left out.
+
+    A fit sends a dense gradient as wide as the model from every task in every iteration. A model
+    of more than ``max_slots`` is refused, as most likely an id was declared as a category.
+    """
 
     text: str = TEXT
     categorical: tuple[str, ...] = CATEGORICAL_COLUMNS
     numeric: tuple[str, ...] = ("total_votes", WORD_COUNT)
     num_buckets: int = NUM_BUCKETS
     min_doc_freq: int = 5
+    max_slots: int = 5_000_000
 
     @property
     def inputs(self) -> list[str]:
@@ -119,7 +120,10 @@ class FeatureSpace:
     def from_counts(cls, counts: "FeatureCounts", spec: FeatureSpec) -> "FeatureSpace":
         holding = np.array([counts.buckets[bucket] for bucket in range(spec.num_buckets)])
         idf = np.log((counts.n_rows + 1) / (holding + 1)) * (holding >= spec.min_doc_freq)
-        return cls(spec, counts.categories(spec.categorical), idf)
+        space = cls(spec, counts.categories(spec.categorical), idf)
+        if space.width > spec.max_slots:
+            raise TooLargeError(f"there are more than {spec.max_slots:,} feature slots")
+        return space
 
     def __eq__(self, other: object) -> bool:
         return (
@@ -191,19 +195,20 @@ class FeatureCounts:
 
 def count_features(rows: DataFrame, spec: FeatureSpec) -> FeatureCounts:
     """The counts behind a ``FeatureSpace``."""
-    return count_features_by(rows.withColumn("_part", F.lit(0)), spec, "_part")[0]
+    return count_features_by(rows.withColumn("_part", F.lit(0)), spec, "_part", 1)[0]
 
 
 def count_features_by(
-    rows: DataFrame, spec: FeatureSpec, part: str
+    rows: DataFrame, spec: FeatureSpec, part: str, n_parts: int
 ) -> dict[Hashable, FeatureCounts]:
-    """The counts for each value of the column ``part``, such as a fold, from one job."""
+    """The counts for each of the ``n_parts`` values of a column, such as a fold, from one job."""
     counts = _bucket_counts(rows, spec, [part])
     if spec.categorical:
         values = value_counts(rows, spec.categorical, [part])
         counts = counts.unionByName(values, allowMissingColumns=True)
     parts = defaultdict(FeatureCounts)
-    for row in collect_bounded(counts, MAX_SLOTS, "feature slots").to_pylist():
+    limit = n_parts * (spec.max_slots + 1)
+    for row in collect_bounded(counts, limit, "counts of feature slots").to_pylist():
         if row["bucket"] is None:
             parts[row[part]].values[row["column_name"], row["value"]] = row["n_rows"]
         else:
@@ -211,11 +216,12 @@ def count_features_by(
     return parts
 
 
-def learn_categories(rows: DataFrame, columns: tuple[str, ...] = CATEGORICAL_COLUMNS) -> Categories:
+def learn_categories(rows: DataFrame, spec: FeatureSpec = REVIEW_FEATURES) -> Categories:
     """The category numbering alone, without reading any text."""
-    counts = collect_bounded(value_counts(rows, columns), MAX_SLOTS, "category values").to_pylist()
+    counts = value_counts(rows, spec.categorical)
+    counts = collect_bounded(counts, spec.max_slots, "category values").to_pylist()
     values = Counter({(row["column_name"], row["value"]): row["n_rows"] for row in counts})
-    return FeatureCounts(values=values).categories(columns)
+    return FeatureCounts(values=values).categories(spec.categorical)
 
 
 def idf_table(rows: DataFrame, spec: FeatureSpec = REVIEW_FEATURES) -> DataFrame:

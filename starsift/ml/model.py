@@ -18,7 +18,6 @@ from starsift.functions.slots import BUCKET_PREFIX, INTERCEPT, category_slot
 from starsift.functions.vectors import vector_sum
 from starsift.ml.categories import with_indexes
 from starsift.ml.features import (
-    MAX_SLOTS,
     REVIEW_FEATURES,
     FeatureSpace,
     FeatureSpec,
@@ -26,7 +25,7 @@ from starsift.ml.features import (
     scale_vector,
     scoring_rows,
 )
-from starsift.sources.filesystem import FileSystem, join
+from starsift.sources.filesystem import FileSystem, escape_glob, join
 from starsift.sources.tables import collect_bounded, local_table
 from starsift.sources.versions import VersionedFolder
 
@@ -39,7 +38,8 @@ class LinearModel:
     """A weight per slot of ``space`` and an intercept.
 
     ``parameters`` are the settings it was fitted with. ``saw_both_classes`` is false if its
-    training rows lacked a class; it then gives every row the same score.
+    training rows lacked a class; it then gives every row the same score. ``iterations`` is the
+    number that the fit took, if that is known.
     """
 
     space: FeatureSpace
@@ -47,11 +47,12 @@ class LinearModel:
     intercept: float
     parameters: Mapping[str, object] = field(default_factory=dict)
     saw_both_classes: bool = True
+    iterations: int | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame, spec: FeatureSpec = REVIEW_FEATURES) -> "LinearModel":
         """Read a ``(feature, idf, weight)`` table. Whatever it lacks counts as 0."""
-        stored = collect_bounded(table, MAX_SLOTS, "features in the model").to_pydict()
+        stored = collect_bounded(table, spec.max_slots + 1, "features in the model").to_pydict()
         idf = dict(zip(stored["feature"], stored["idf"], strict=True))
         weight = dict(zip(stored["feature"], stored["weight"], strict=True))
 
@@ -73,6 +74,9 @@ class LinearModel:
         versions = VersionedFolder(spark, folder)
         if not versions.is_started():
             return cls.from_table(spark.read.parquet(folder))
+        plain = FileSystem(spark, folder).glob(join(escape_glob(folder), "*.parquet"))
+        if plain and not versions.find_latest():
+            return cls.from_table(spark.read.parquet(*map(escape_glob, plain)))
         version = versions.latest()
         settings = json.loads(FileSystem(spark, version).read_text(join(version, _SETTINGS_FILE)))
         features = settings.pop("features").items()
@@ -87,6 +91,7 @@ class LinearModel:
             "features": asdict(self.space.spec),
             "parameters": dict(self.parameters),
             "saw_both_classes": self.saw_both_classes,
+            "iterations": self.iterations,
         }
         with VersionedFolder(spark, folder).publish() as version:
             self.to_table(spark).write.parquet(join(version, "weights"))

@@ -19,20 +19,16 @@ from starsift.functions.columns import array_literal
 from starsift.functions.draws import TEST, TRAIN
 from starsift.functions.vectors import stored_entries, stored_slots, stored_values, vector_sum
 from starsift.ml.categories import with_indexes
-from starsift.ml.experiment import prepare_examples
-from starsift.ml.features import (
-    MAX_SLOTS,
-    FeatureSpace,
-    learn_categories,
-    numeric_input,
-    scale_vector,
-)
+from starsift.ml.experiment import prepared_examples
+from starsift.ml.features import FeatureSpace, learn_categories, numeric_input, scale_vector
 from starsift.ml.model import LinearModel
 from starsift.ml.training import (
     DEFAULT_CONFIG,
     RIDGE,
     Penalty,
     TrainingConfig,
+    effective_parameters,
+    iterations_of,
     stored_for_fitting,
 )
 from starsift.operators.roc import area_under_roc
@@ -66,25 +62,26 @@ def fit_per_group(
     """
     others = tuple(name for name in config.features.categorical if name != group)
     spec = replace(config.features, categorical=others)
-    examples = prepare_examples(rows, replace(config, features=spec), keep=[group])
-    sizes = materialize(_group_sizes(examples, group))
-
-    # Standardising a slot cancels its IDF weight, so plain counts give the same models.
-    train_rows = examples.where(F.col("split") == TRAIN)
-    categories = learn_categories(train_rows, others) if others else {}
-    space = FeatureSpace(spec, categories, np.ones(spec.num_buckets))
-
-    pending = sizes.where("can_fit").select(group, "n_train").toLocalIterator()
-    per_wave = max(1, slots_per_fit // (space.width + 1))
-    folder = scratch_folder(rows.sparkSession)
-    while train_sizes := list(islice(pending, per_wave)):
-        wave = _JointProblem(examples, space, group, train_sizes)
-        models = wave.solve(penalty, config)
-        areas = area_under_roc(wave.test_margins(models), [group], "margin")
-        areas.select(group, "auc").toDF("_group", "test_auc").write.parquet(folder, mode="append")
-        if on_model:
-            for name, model in models.items():
-                on_model(name, model)
+    with prepared_examples(rows, replace(config, features=spec), keep=[group]) as examples:
+        sizes = materialize(_group_sizes(examples, group))
+
+        # Standardising a slot cancels its IDF weight, so plain counts give the same models.
+        train_rows = examples.where(F.col("split") == TRAIN)
+        categories = learn_categories(train_rows, spec) if others else {}
+        space = FeatureSpace(spec, categories, np.ones(spec.num_buckets))
+
+        pending = sizes.where("can_fit").select(group, "n_train").toLocalIterator()
+        per_wave = max(1, slots_per_fit // (space.width + 1))
+        folder = scratch_folder(rows.sparkSession)
+        while train_sizes := list(islice(pending, per_wave)):
+            wave = _JointProblem(examples, space, group, train_sizes)
+            models = wave.solve(penalty, config)
+            areas = area_under_roc(wave.test_margins(models), [group], "margin")
+            areas = areas.select(group, "auc").toDF("_group", "test_auc")
+            areas.write.parquet(folder, mode="append")
+            if on_model:
+                for name, model in models.items():
+                    on_model(name, model)
 
     areas = rows.sparkSession.read.schema("_group string, test_auc double").parquet(folder)
     quality = sizes.join(areas, F.col(group).eqNullSafe(F.col("_group")), "left")
@@ -155,8 +152,11 @@ class _JointProblem:
             block = self._space.blocks[column]
             unknown = weights[:, block][:, -1:]
             weights[:, block] = np.where(holding[:, block] > 0, weights[:, block], unknown)
+        # Each model is the one that a fit of its own would give with these settings.
+        alone = config.estimator(penalty, n_rows).setMaxIter(estimator.getMaxIter())
+        parameters, iterations = effective_parameters(alone), iterations_of(fitted)
         return {
-            name: LinearModel(self._space, own[:-1], float(own[-1]))
+            name: LinearModel(self._space, own[:-1], float(own[-1]), parameters, True, iterations)
             for name, own in zip(self._names, weights, strict=True)
         }
 
@@ -220,7 +220,7 @@ class _JointProblem:
                 F.when(varies, F.var_pop(value)).otherwise(0.0).alias("variance"),
             )
         )
-        table = collect_bounded(sums, MAX_SLOTS, "slots in a joint fit")
+        table = collect_bounded(sums, int(np.prod(self._shape)), "slots in a joint fit")
         holding, mean, variance = (np.zeros(self._shape) for _ in range(3))
         for array, name in ((holding, "holding"), (mean, "mean"), (variance, "variance")):
             array.flat[table["slot"].to_numpy()] = table[name].to_numpy()

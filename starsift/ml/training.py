@@ -1,5 +1,6 @@
 """Fitting logistic regression, with feature state learned from the fitted rows alone."""
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -7,7 +8,7 @@ from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +23,16 @@ from starsift.ml.model import LinearModel
 from starsift.operators.sampling import Split
 from starsift.sources.scratch import temporary_table
 
-# Every iteration is a job. With fewer rows than this, a task takes longer to start than to run.
-_MIN_ROWS_PER_TASK = 50_000
+# Every iteration is a job, so a fit gets a few tasks and then one more for so many rows.
+_BASE_TASKS = 4
+_ROWS_PER_FURTHER_TASK = 50_000
 # About this many hashed reviews fill an input split of the default size.
 _ROWS_PER_FULL_TASK = 1_000_000
 # The margin given when only one class was seen: finite, yet within 1e-13 of certainty.
 _CERTAIN_MARGIN = 30.0
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -88,7 +92,7 @@ class TrainingSet:
     def fit(self, penalty: Penalty) -> LinearModel:
         """Fit one model. Rows that lack a class give a constant model instead of an error."""
         estimator = self.config.estimator(penalty, self.n_rows)
-        parameters = {param.name: value for param, value in estimator.extractParamMap().items()}
+        parameters = effective_parameters(estimator)
         if self.n_rows == 0:
             return LinearModel(self.space, np.zeros(self.space.width), 0.0, parameters, False)
         fitted = estimator.fit(self.rows)
@@ -96,7 +100,7 @@ class TrainingSet:
         if math.isinf(intercept):
             certain = math.copysign(_CERTAIN_MARGIN, intercept)
             return LinearModel(self.space, weights, certain, parameters, False)
-        return LinearModel(self.space, weights, intercept, parameters)
+        return LinearModel(self.space, weights, intercept, parameters, True, iterations_of(fitted))
 
     def fit_path(self, penalties: Sequence[Penalty]) -> dict[Penalty, LinearModel]:
         """Fit one model after another, by rising L1 strength.
@@ -115,6 +119,19 @@ class TrainingSet:
         return models
 
 
+def effective_parameters(estimator: LogisticRegression) -> dict[str, object]:
+    """Every setting of a fit by name, defaults included."""
+    return {param.name: value for param, value in estimator.extractParamMap().items()}
+
+
+def iterations_of(fitted: LogisticRegressionModel) -> int:
+    """How many iterations a fit took. One that was cut off by its limit is warned of."""
+    iterations, penalty = fitted.summary.totalIterations, fitted.getRegParam()
+    if iterations >= fitted.getMaxIter():
+        _log.warning("a fit (penalty %s) had not converged in %d iterations", penalty, iterations)
+    return iterations
+
+
 def fit_classifier(
     rows: DataFrame, penalty: Penalty = RIDGE, config: TrainingConfig = DEFAULT_CONFIG
 ) -> LinearModel:
@@ -147,10 +164,5 @@ def stored_for_fitting(encoded: DataFrame, n_rows: int) -> Iterator[DataFrame]:
     Every task of every iteration carries the rows' lineage, so cutting it makes a fit several
     times faster, and a lost executor costs only a re-read.
     """
-    tasks = max(1, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    encoded = encoded.coalesce(tasks)
-    if tasks == 1:
-        # Few rows make an unpenalised fit sensitive to the order in which they are summed.
-        encoded = encoded.sortWithinPartitions(F.xxhash64(*encoded.columns))
     with temporary_table(encoded) as stored:
-        yield stored.coalesce(tasks)
+        yield stored.coalesce(_BASE_TASKS + n_rows // _ROWS_PER_FURTHER_TASK)

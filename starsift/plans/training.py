@@ -25,7 +25,7 @@ from starsift.operators.roc import area_under_roc
 from starsift.plans.features import read_modelling_rows
 from starsift.session import run_concurrently
 from starsift.sources.filesystem import join
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, temporary_table
 from starsift.sources.tables import publish_tables
 
 _log = logging.getLogger(__name__)
@@ -54,16 +54,16 @@ def train_from_cleaned(
     That table is encoded with the saved model's feature state, and names each row's split and
     fold. Running the job again supersedes all three outputs.
     """
-    rows = read_modelling_rows(spark, cleaned, fraction)
-    experiment = Experiment(rows, config)
-    encoded = config.split.assign(experiment.space.encode(rows))
-    result, _ = run_concurrently(
-        spark,
-        [
-            partial(train_and_save, experiment, model, reports),
-            partial(publish_tables, spark, features, {"features": encoded}),
-        ],
-    )
+    rows = config.features.hash_text(read_modelling_rows(spark, cleaned, fraction))
+    with temporary_table(rows) as hashed, Experiment(hashed, config) as experiment:
+        encoded = config.split.assign(experiment.space.encode(hashed))
+        result, _ = run_concurrently(
+            spark,
+            [
+                partial(train_and_save, experiment, model, reports),
+                partial(publish_tables, spark, features, {"features": encoded}),
+            ],
+        )
     return result
 
 

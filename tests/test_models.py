@@ -18,7 +18,7 @@ from starsift.operators.cleaning import clean_reviews
 from starsift.operators.sampling import Split
 from starsift.sources import scratch
 from starsift.sources.scratch import materialize
-from starsift.sources.tables import local_table
+from starsift.sources.tables import TooLargeError, local_table
 from tests.brute_force import newton_fit, pairwise_auc, ridge_objective
 from tests.made_up import frame, learnable_reviews, review
 
@@ -145,13 +145,37 @@ def test_fold_areas_are_those_of_models_fitted_on_the_other_folds_alone(rows):
     assert validation.areas[Penalty(0.8, 1.0)] == [0.5] * 3
 
 
-def test_tuning_leaves_no_encoded_rows_behind(rows, tmp_path, monkeypatch):
-    experiment = Experiment(rows, replace(CONFIG, grid=(RIDGE,), max_iterations=2))
+def test_an_experiment_leaves_no_tables_behind(rows, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
-    assert experiment.tune().weights.any()
+    with Experiment(rows, replace(CONFIG, grid=(RIDGE,), max_iterations=2)) as experiment:
+        assert experiment.tune().weights.any()
+        assert len(list(tmp_path.iterdir())) == 1
     assert not list(tmp_path.iterdir())
 
 
+def test_a_fit_on_several_partitions_reaches_the_minimum(rows):
+    with training_set(rows.repartition(7), CONFIG) as training:
+        assert training.rows.rdd.getNumPartitions() > 1
+        model = training.fit(RIDGE)
+    x, y = dense(model.space, rows)
+    best = ridge_objective(x, y, *newton_fit(x, y, 0.4), 0.4)
+    assert ridge_objective(x, y, model.weights, model.intercept, 0.4) == pytest.approx(best)
+    assert 2 < model.iterations < CONFIG.max_iterations
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(rows, caplog):
+    assert fit_classifier(rows, RIDGE, replace(CONFIG, max_iterations=2)).iterations == 2
+    assert "had not converged in 2 iterations" in caplog.text
+
+
+def test_the_limit_on_slots_is_that_of_one_model(rows, model):
+    just_enough = replace(NARROW, max_slots=model.space.width)
+    with Experiment(rows, TrainingConfig(just_enough)) as experiment:
+        assert experiment.space.width <= model.space.width
+    with pytest.raises(TooLargeError):
+        FeatureSpace.learn(rows, replace(NARROW, max_slots=model.space.width - 1))
+
+
 def test_models_of_different_feature_spaces_are_not_scored_together(rows, model):
     other = replace(model, space=replace(model.space, idf=model.space.idf + 1))
     with pytest.raises(ValueError, match="feature space"):
@@ -165,7 +189,8 @@ def test_test_rows_never_affect_the_model(rows):
         {name: F.when(is_test, value).otherwise(F.col(name)) for name, value in changes.items()}
     )
     first, second = (Experiment(each, CONFIG).fit(RIDGE) for each in (rows, altered.repartition(3)))
-    assert first.weights.tolist() == second.weights.tolist()
+    # Another partitioning sums the gradients in another order.
+    assert first.weights == pytest.approx(second.weights, abs=1e-9)
 
 
 def test_the_first_of_equally_good_penalties_wins():
@@ -215,3 +240,4 @@ def test_the_joint_fit_gives_each_group_its_own_optimum(spark, slots_per_fit):
         margins = column(model.score(test), "margin")
         assert margins == pytest.approx(x @ weights + intercept, abs=1e-3)
         assert areas[category] == pytest.approx(pairwise_auc(y, margins))
+        assert (model.parameters["regParam"], model.parameters["standardization"]) == (0.4, True)
