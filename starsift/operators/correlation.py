@@ -3,20 +3,19 @@
 A correlation with a constant side is undefined and comes back as null, also on the diagonal.
 """
 
-import math
 from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import array_literal, evaluated_once
+from starsift.functions.columns import evaluated_once
 from starsift.functions.slots import category_slot, category_slot_column
 from starsift.sources.scratch import checkpoint
-from starsift.sources.tables import collect_bounded
+from starsift.sources.tables import local_table
 
-# The matrix has this number squared of cells; far fewer are of any use as a heat map.
-MAX_ENCODED_SLOTS = 20_000
+# Each side of an encoded matrix is cut into so many blocks, whose pairs go to different tasks.
+_BLOCKS_PER_SIDE = 16
 
 
 def correlation_matrix(
@@ -52,63 +51,77 @@ def encoded_correlation(
 ) -> DataFrame:
     """The matrix over an indicator per category value and the numeric columns (null as 0).
 
-    The indicators are never built. The rows are summed per combination of category values, and
-    every product that the matrix needs is a sum of those sums.
+    The indicators are never built. One scan finds the count, means and centred co-moments of each
+    combination of category values, and every moment that the matrix needs is merged from those.
     """
-    products = checkpoint(_slot_products(rows, categorical, numeric))
-    diagonal = products.where(F.col("col_a") == F.col("col_b"))
-    seen = collect_bounded(diagonal, MAX_ENCODED_SLOTS, "slots to correlate").to_pylist()
-    n_rows = sum(slot["n_rows"] for slot in seen) // (len(categorical) + len(numeric))
-
-    names = [category_slot(name, None) for name in categorical] + list(numeric)
-    slots = {name: {"name": name, "total": 0.0, "spread": None} for name in names}
-    for slot in seen:
-        is_constant = slot["n_rows"] == n_rows and slot["least"] == slot["greatest"]
-        variation = max(n_rows * slot["product"] - slot["total"] ** 2, 0.0)
-        spread = None if is_constant else math.sqrt(variation)
-        slots[slot["col_a"]] = {"name": slot["col_a"], "total": slot["total"], "spread": spread}
-
-    axis = array_literal(slots.values(), "struct<name: string, total: double, spread: double>")
-    cells = rows.sparkSession.range(len(slots)).select(
-        axis[F.col("id").cast("int")].alias("a"), F.explode(axis).alias("b")
+    numbers = [F.zeroifnull(F.col(name).cast("double")) for name in numeric]
+    combined = checkpoint(
+        rows.groupBy(*categorical).agg(
+            F.count("*").alias("n_rows"),
+            F.array(*map(F.avg, numbers)).alias("means"),
+            F.array(*map(F.min, numbers)).alias("least"),
+            F.array(*map(F.max, numbers)).alias("greatest"),
+            F.array(*[F.covar_pop(a, b) for a, b in product(numbers, repeat=2)]).alias("within"),
+        )
+    )
+    n, places = F.col("n_rows"), range(len(numeric))
+    n_rows, centres, varies = combined.agg(
+        F.sum(n),
+        F.array(*[F.sum(n * F.get("means", at)) / F.sum(n) for at in places]),
+        F.array(*[F.min(F.get("least", at)) < F.max(F.get("greatest", at)) for at in places]),
+    ).first()
+    products = _slot_products(combined, categorical, numeric, centres)
+
+    always = [(name,) for name in [*(category_slot(each, None) for each in categorical), *numeric]]
+    constant = [name for name, does_vary in zip(numeric, varies, strict=True) if not does_vary]
+    total = F.zeroifnull(F.sum("total"))
+    spread = F.sqrt(F.greatest(F.sum("product") - total * (total / n_rows), F.lit(0.0)))
+    slots = (
+        products.where("col_a = col_b")
+        .unionByName(local_table(rows.sparkSession, always, "col_a string"), True)
+        .groupBy("col_a")
+        .agg(total, F.when(~F.col("col_a").isin(constant), spread))
     )
-    a, b = F.col("a"), F.col("b")
-    cells = cells.withColumns({"col_a": a["name"], "col_b": b["name"]})
-    covariance = n_rows * F.zeroifnull("product") - a["total"] * b["total"]
-    corr = _correlation(covariance, a["spread"] * b["spread"], on_diagonal=a["name"] == b["name"])
+    cells = _side(slots, "a", "b").join(_side(slots, "b", "a"), ["block_a", "block_b"])
+    covariance = F.zeroifnull("product") - F.col("total_a") * F.col("total_b") / n_rows
+    scale, on_diagonal = F.col("spread_a") * F.col("spread_b"), F.col("col_a") == F.col("col_b")
     return cells.join(products, ["col_a", "col_b"], "left").select(
-        "col_a", "col_b", corr.alias("corr")
+        "col_a", "col_b", _correlation(covariance, scale, on_diagonal).alias("corr")
     )
 
 
 def _slot_products(
-    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
+    combined: DataFrame, categorical: Sequence[str], numeric: Sequence[str], centres: list[float]
 ) -> DataFrame:
-    """The sum of products of every two slots that occur together, with sums of the first slot."""
-    names = [*map(category_slot_column, categorical), *map(F.lit, numeric)]
-    values = [F.lit(1.0)] * len(categorical)
-    values += [F.zeroifnull(F.col(name).cast("double")) for name in numeric]
-    combined = rows.groupBy(*categorical).agg(
-        F.count("*").alias("n_rows"),
-        F.array(*map(F.sum, values)).alias("total"),
-        F.array(*map(F.min, values)).alias("least"),
-        F.array(*map(F.max, values)).alias("greatest"),
-        F.array(*[F.sum(a * b) for a, b in product(values, repeat=2)]).alias("cells"),
-    )
-    a, b = _row_and_column(F.col("cell"), len(values))
+    """The sum of products of every two slots that occur together, and the sum of the first.
+
+    Numbers are taken as deviations from their centres, so that large ones don't cancel.
+    """
+    names = F.array(*map(category_slot_column, categorical), *map(F.lit, numeric))
+    deviations = [F.get("means", at) - centre for at, centre in enumerate(centres)]
+    means, first = F.array(*[F.lit(1.0)] * len(categorical), *deviations), len(categorical)
+    size, n = first + len(numeric), F.col("n_rows")
+    a, b = _row_and_column(F.col("cell"), size)
+    within = F.when(F.least(a, b) >= first, F.get("within", (a - first) * len(numeric) + b - first))
     return (
-        combined.select("*", F.posexplode("cells").alias("cell", "product"))
-        .groupBy(F.array(*names)[a].alias("col_a"), F.array(*names)[b].alias("col_b"))
+        combined.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))))
+        .groupBy(names[a].alias("col_a"), names[b].alias("col_b"))
         .agg(
-            F.sum("product").alias("product"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.get("total", a)).alias("total"),
-            F.min(F.get("least", a)).alias("least"),
-            F.max(F.get("greatest", a)).alias("greatest"),
+            F.sum(n * (means[a] * means[b] + F.zeroifnull(within))).alias("product"),
+            F.sum(n * means[a]).alias("total"),
         )
     )
 
 
+def _side(slots: DataFrame, own: str, other: str) -> DataFrame:
+    """The slots as one side of the matrix, once for each block of the other side."""
+    return slots.toDF(f"col_{own}", f"total_{own}", f"spread_{own}").select(
+        "*",
+        F.pmod(F.hash(f"col_{own}"), F.lit(_BLOCKS_PER_SIDE)).alias(f"block_{own}"),
+        F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS_PER_SIDE - 1))).alias(f"block_{other}"),
+    )
+
+
 def _row_and_column(cell: Column, size: int) -> tuple[Column, Column]:
     """Where a cell lies in a square matrix that is listed row by row."""
     return F.floor(cell / size).cast("int"), cell % size

@@ -108,6 +108,19 @@ def test_encoded_correlations_are_those_of_the_indicators(spark):
     assert matrix == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("offset", [10**8, 2 * 10**9])
+def test_encoded_correlations_stay_precise_for_large_values(spark, offset):
+    rng = np.random.default_rng(0)
+    flags = rng.integers(0, 2, 5_000)
+    first = flags + rng.integers(0, 2, 5_000)
+    second = first + rng.integers(0, 3, 5_000)
+    rows = zip(map(str, flags), (offset + first).tolist(), (offset + second).tolist(), strict=True)
+    table = local_table(spark, rows, "c string, a int, b int").repartition(5)
+    matrix = {row[:2]: row.corr for row in encoded_correlation(table, ["c"], ["a", "b"]).collect()}
+    found = [[matrix[a, b] for b in ("c=1", "a", "b")] for a in ("c=1", "a", "b")]
+    assert found == pytest.approx(np.corrcoef([flags, first, second]), abs=1e-6)
+
+
 def test_yearly_volume_is_sorted_and_its_filters_reach_the_scan(spark, sample_dir):
     volume = reporting.reviews_per_year(spark, sample_dir)
     years = [row.review_year for row in volume.collect()]
