@@ -2,21 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from starsift.functions.columns import evaluated_once
+from starsift.functions.fields import parse_field
 from starsift.schema import REVIEW_SCHEMA
 from starsift.sources.landing import Paths, is_blank, read_lines
 from starsift.sources.tables import write_table
 
 _MALFORMED = "_malformed"
+# Spark's parser rewrites such a value if it is read as text: 1.50 becomes 1.5, and 1e999 Infinity.
+_MAY_BE_REWRITTEN = r'"\s*:\s*(?:[\[{]|-0|-?[0-9]++[.eE])'
+# Everything up to the next number that stands outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# Starts a string that stands for a number. Unicode keeps these code points out of interchange.
+_NUMBER_MARK = "\ufdd0\ufdef\ufdd1"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,29 +30,28 @@ def read_json_lines(
     """A row for every line that is exactly one JSON object.
 
     A value of the wrong type gives null in its own column and leaves the rest of the row intact,
-    except in a text column, which takes any value's JSON text. Other lines, unless blank, are
-    written to ``quarantine`` with their file names.
+    except in a text column. That takes any value's JSON text, with numbers exactly as they were
+    written and no space between the parts. Other lines, unless blank, are written to
+    ``quarantine`` with their file names.
     """
     lines = read_lines(spark, paths)
     line = F.col("line")
     is_one_object = _starts_with_object(line) & _holds_one_value(line)
     write_table(lines.where(~is_blank(line) & ~is_one_object), quarantine)
 
-    # Nearly every line fits the schema and is parsed once. The others get a second, lenient parse.
+    # Nearly every line fits the schema and is parsed once. The others are parsed again with their
+    # numbers turned into marked strings, which no parser changes and no column rejects.
     declared = StructType([*schema.fields, StructField(_MALFORMED, StringType())])
-    untyped = StructType([StructField(field.name, _holder_type(field)) for field in schema])
-    typed, lenient = F.col("typed"), F.col("lenient")
-    fits = typed[_MALFORMED].isNull()
+    untyped = StructType([StructField(name, StringType()) for name in schema.names])
+    marked = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    fits = F.col("typed")[_MALFORMED].isNull()
+    verbatim = F.when(~fits | line.rlike(_MAY_BE_REWRITTEN), F.from_json(marked, untyped))
     objects = (
         lines.withColumn("typed", evaluated_once(F.from_json(line, declared, _STRICT_JSON)))
         .where((fits | _starts_with_object(line)) & _holds_one_value(line))
-        .withColumn("lenient", F.when(~fits, F.from_json(line, untyped, _STRICT_JSON)))
+        .withColumn("verbatim", evaluated_once(verbatim))
     )
-    values = [
-        F.when(fits, typed[field.name]).otherwise(_typed(lenient[field.name], field))
-        for field in schema
-    ]
-    return objects.select(*values).toDF(*schema.names)
+    return objects.select(*map(_value, schema)).toDF(*schema.names)
 
 
 def _starts_with_object(line: Column) -> Column:
@@ -74,12 +73,13 @@ def _holds_one_value(line: Column) -> Column:
     return ends_at_first_brace | (values_before("]").eqNullSafe(1) & stays_open)
 
 
-def _holder_type(field: StructField) -> DataType:
-    """Integers are first read as variants, which tell 5 from "5" and 5.0 and never fail."""
-    return VariantType() if isinstance(field.dataType, IntegralType) else field.dataType
-
-
-def _typed(value: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(field.dataType))
-    return value
+def _value(field: StructField) -> Column:
+    typed, text = F.col("typed")[field.name], F.col("verbatim")[field.name]
+    if isinstance(field.dataType, StringType):
+        numbers = f'^{_NUMBER_MARK}(.*)|"{_NUMBER_MARK}([^"]*)"'
+        verbatim = F.regexp_replace(text, numbers, "$1$2")
+    elif isinstance(field.dataType, IntegralType):
+        verbatim = parse_field(F.regexp_extract(text, f"^{_NUMBER_MARK}(.*)", 1), field.dataType)
+    else:
+        return typed
+    return F.when(F.col("verbatim").isNull(), typed).otherwise(verbatim)
