@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import array_literal
 from starsift.functions.labels import THRESHOLD
+from starsift.operators.distribution import aggregate_in_lanes, sketched_quantiles
 from starsift.operators.ordering import (
     SLICE,
     one_task_per_slice,
@@ -23,6 +23,7 @@ from starsift.sources.tables import broadcast_if_small
 
 # A curve has a point per thousandth of probability.
 STEPS = 1_000
+_LARGEST_SKETCH = 65_535
 
 
 def area_under_roc(
@@ -62,9 +63,10 @@ def binned_area_under_roc(
     neighbours.
     """
     n_edges = max((bins - 1) // 2, 1)
-    shares = array_literal([edge / (n_edges + 1) for edge in range(1, n_edges + 1)], "double")
-    quantiles = F.percentile_approx(score, shares, accuracy=10 * bins)
-    edges = scored.groupBy(*group_by).agg(F.array_distinct(quantiles).alias("edges"))
+    shares = [edge / (n_edges + 1) for edge in range(1, n_edges + 1)]
+    quantiles = sketched_quantiles(F.col(score), shares, min(8 * bins, _LARGEST_SKETCH))
+    edges = aggregate_in_lanes(scored, group_by, {"edges": quantiles})
+    edges = edges.withColumn("edges", F.array_distinct("edges"))
     if group_by:
         keyed = scored.withColumn("group", F.struct(*group_by))
         edges = materialize(edges.select(F.struct(*group_by).alias("group"), "edges"))

@@ -121,7 +121,7 @@ class Workflow:
 
     def _profile(self) -> None:
         zones = self._zones
-        store_profiles(self._spark, zones.landing, zones.report("landing"), self._layout.schema)
+        store_profiles(self._spark, zones.landing, zones.report("landing"), self._layout)
 
     def _clean(self) -> None:
         zones = self._zones
@@ -134,8 +134,8 @@ class Workflow:
 
     def _train(self) -> None:
         # The stored term counts are reused; IDF weights are learned anew from the fitted rows.
-        experiment = Experiment(self._examples(), self._config)
-        train_and_save(experiment, self._zones.model, self._zones.report("training"))
+        with Experiment(self._examples(), self._config) as experiment:
+            train_and_save(experiment, self._zones.model, self._zones.report("training"))
 
     def _report(self) -> None:
         spark, zones = self._spark, self._zones

@@ -5,6 +5,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_LONGEST_FIRST_LINE = 1 << 16
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder."""
@@ -20,6 +22,7 @@ class FileSystem:
     """The file system that holds a path, configured like the session's own readers."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
@@ -27,6 +30,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """A file's length in bytes."""
         return self._hadoop.getFileStatus(self._path(path)).getLen()
@@ -60,6 +67,15 @@ class FileSystem:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 
+    def first_line(self, path: str) -> str | None:
+        """The first line of a text file, which may be compressed; None if the file is empty."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._hadoop.getConf()).getCodec(self._path(path))
+        stored = self._hadoop.open(self._path(path))
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
+            lines = stream.readNBytes(_LONGEST_FIRST_LINE).splitlines()
+        return lines[0].decode("utf-8-sig", "replace") if lines else None
+
     def make_own_folder(self, path: str, temporary: bool = False) -> None:
         """Create a folder that must not exist yet. A temporary one ends with the application."""
         if self.exists(path):

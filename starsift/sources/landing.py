@@ -5,12 +5,16 @@ tell these cases apart, so the files are read as lines and parsed with column ex
 record is one line, which lets Spark split a file of any size across tasks.
 
 A file is known by its name without folder. A folder whose name ends in ``.tsv`` is taken as one
-file that was delivered in parts, the way distributed writers export large tables.
+file that was delivered in parts, the way distributed writers export large tables, unless the
+parts have ``.tsv`` in their own names.
 """
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
@@ -22,13 +26,15 @@ from starsift.functions.columns import array_literal, evaluated_once
 from starsift.functions.fields import MISSING_MARKERS, parse_field, split_plain, split_quoted
 from starsift.functions.text import piece_count
 from starsift.schema import REVIEW_SCHEMA, SchemaError
-from starsift.sources.filesystem import escape_glob
-from starsift.sources.tables import write_table
+from starsift.session import run_concurrently
+from starsift.sources.filesystem import FileSystem, join
+from starsift.sources.tables import local_table, write_table
 
 # A folder, a wildcard pattern, a file, or a list of these.
 Paths = str | Sequence[str]
 
 _SUFFIX = ".tsv"
+_WRONG_HEADER = "wrong header: "
 
 
 @dataclass(frozen=True)
@@ -69,9 +75,16 @@ def read_tsv_lenient(
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``(file_name, line)`` for every line of the files."""
     paths = [paths] if isinstance(paths, str) else list(paths)
+    require_visible(spark, paths)
     return name_lines(spark.read.text(paths, recursiveFileLookup=True))
 
 
+def require_visible(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Refuse landing files whose names start with ``_`` or ``.``, which Spark would pass over."""
+    if hidden := [file for path in paths for file in _hidden_files(spark, path)]:
+        raise SchemaError(f"Spark can't read {', '.join(hidden)}; start the name with a letter")
+
+
 def name_lines(text: DataFrame) -> DataFrame:
     """Turn a batch or streaming text scan into ``(file_name, line)``.
 
@@ -79,7 +92,8 @@ def name_lines(text: DataFrame) -> DataFrame:
     """
     path = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    name = F.when(folder.endswith(_SUFFIX), folder).otherwise(F.substring_index(path, "/", -1))
+    own = F.substring_index(path, "/", -1)
+    name = F.when(folder.endswith(_SUFFIX) & ~own.contains(_SUFFIX), folder).otherwise(own)
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     file_name = F.when(path.contains("%"), decoded).otherwise(name)
     return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
@@ -87,34 +101,46 @@ def name_lines(text: DataFrame) -> DataFrame:
 
 def file_names(lines: DataFrame) -> list[str]:
     """The sorted names of the files behind ``read_lines``. No two may be alike."""
-    parts = (PurePosixPath(unquote(uri)) for uri in lines.inputFiles())
-    files = {part.parent if part.parent.name.endswith(_SUFFIX) else part for part in parts}
-    names = Counter(file.name for file in files)
+    names = Counter(file.name for file in set(map(_whole_file, lines.inputFiles())))
     repeated = sorted(name for name, count in names.items() if count > 1)
     if repeated:
         raise ValueError(f"several landing files are named {', '.join(repeated)}")
     return sorted(names)
 
 
-def header_names(lines: DataFrame) -> list[str]:
-    """The column names on the first line of the first non-empty file behind ``read_lines``."""
+def file_headers(lines: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """The column names on the first line of each of these files. Empty files are left out."""
+    spark, parts = lines.sparkSession, {name: [] for name in names}
     for uri in sorted(lines.inputFiles()):
-        first = lines.sparkSession.read.text(escape_glob(unquote(uri))).first()
-        if first:
-            return first.value.split("\t")
-    return []
+        parts.get(_whole_file(uri).name, []).append(unquote(uri))
 
+    def header(paths: list[str]) -> str | None:
+        firsts = (FileSystem(spark, path).first_line(path) for path in paths)
+        return next((line for line in firsts if line is not None), None)
 
-def check_header(lines: DataFrame, schema: StructType) -> None:
-    """Raise ``SchemaError`` if the first line is a header that disagrees with the schema.
+    found = run_concurrently(spark, [partial(header, paths) for paths in parts.values()], 32)
+    return {name: line.split("\t") for name, line in zip(parts, found) if line is not None}
 
-    Fields are assigned by position, so under the wrong schema every value would be misread.
-    """
-    first = lines.select("file_name", "line").first()
-    found = first.line.split("\t") if first else []
-    is_a_header = 2 * len(set(found) & set(schema.names)) > len(schema)
-    if is_a_header and found[: len(schema)] != schema.names[: len(found)]:
-        raise SchemaError(f"{first.file_name} has the columns {found}, expected {schema.names}")
+
+def header_names(lines: DataFrame) -> list[str]:
+    """The header that all the files behind ``read_lines`` share, or else a ``SchemaError``."""
+    headers = file_headers(lines, file_names(lines))
+    expected = next(iter(headers.values()), [])
+    for name, found in headers.items():
+        if found != expected:
+            raise SchemaError(f"{name} has the columns {found}, expected {expected}")
+    return expected
+
+
+@contextmanager
+def header_errors() -> Iterator[None]:
+    """Turn the failure of a job that met a wrong header into a ``SchemaError``."""
+    try:
+        yield
+    except Exception as failure:
+        if found := re.search(f"{_WRONG_HEADER}(.*, expected .*\\])", str(failure)):
+            raise SchemaError(found[1]) from failure
+        raise
 
 
 def is_header(line: Column, schema: StructType) -> Column:
@@ -138,6 +164,30 @@ def is_too_long(line: Column, schema: StructType) -> Column:
     return piece_count(line, "\t") > len(schema)
 
 
+def split_records(lines: DataFrame, schema: StructType, quoted: bool = False) -> DataFrame:
+    """``(file_name, fields)`` of every record among the lines.
+
+    Fields are assigned by position, so under another header every value would be misread. The
+    scan therefore fails, naming the file, at any line that holds most of the schema's column names
+    in other places.
+    """
+    fields, names = F.col("fields"), F.lit(schema.names)
+    records = lines.where(is_record(F.col("line"), schema))
+    records = records.select("file_name", evaluated_once(_split(quoted)).alias("fields"))
+    is_wrong_header = (
+        F.arrays_overlap(fields, names)
+        & (2 * F.size(F.array_intersect(fields, names)) > len(schema))
+        & (F.slice(fields, 1, len(schema)) != F.slice(names, 1, F.size(fields)))
+    )
+    message = F.format_string(
+        f"{_WRONG_HEADER}%s has the columns %s, expected %s",
+        "file_name",
+        fields.cast("string"),
+        names.cast("string"),
+    )
+    return records.where(F.assert_true(~is_wrong_header, message).isNull())
+
+
 def parse_records(
     lines: DataFrame,
     schema: StructType = REVIEW_SCHEMA,
@@ -145,10 +195,6 @@ def parse_records(
     markers: Sequence[str] = (),
 ) -> DataFrame:
     """``file_name`` and the typed columns of every record among the lines."""
-    line = F.col("line")
-    fields = split_quoted(line) if quoted else split_plain(line)
-    records = lines.where(is_record(line, schema))
-    records = records.select("file_name", evaluated_once(fields).alias("fields"))
     values = []
     for position, field in enumerate(schema):
         text = F.get("fields", position)
@@ -156,16 +202,60 @@ def parse_records(
         if markers:
             value = F.when(~text.isin(*markers), value)
         values.append(value.alias(field.name))
+    return split_records(lines, schema, quoted).select("file_name", *values)
+
+
+def parse_by_header(
+    lines: DataFrame, headers: Mapping[str, list[str]], schema: StructType, quoted: bool = False
+) -> DataFrame:
+    """Like ``parse_records`` for one batch of files, each with its columns as its header has them.
+
+    A column that a file lacks is null. However many layouts there are, this is one scan.
+    """
+
+    def places(header: list[str]) -> list[int | None]:
+        return [header.index(name) if name in header else None for name in schema.names]
+
+    rows = [(file, "\t".join(header), places(header)) for file, header in headers.items()]
+    columns = "file_name string, header string, at array<int>"
+    layouts = local_table(lines.sparkSession, rows, columns)
+    records = (
+        lines.join(F.broadcast(layouts), "file_name")
+        .where((F.col("line") != F.col("header")) & ~is_blank(F.col("line")))
+        .withColumn("fields", evaluated_once(_split(quoted)))
+    )
+    values = [
+        parse_field(F.get("fields", F.get("at", index)), field.dataType).alias(field.name)
+        for index, field in enumerate(schema)
+    ]
     return records.select("file_name", *values)
 
 
-def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+def with_fields(lines: DataFrame, schema: StructType, quoted: bool = False) -> DataFrame:
     """Add ``fields``, which is null on header and blank lines."""
-    line = F.col("line")
-    return lines.withColumn("fields", F.when(is_record(line, schema), split_plain(line)))
+    return lines.withColumn("fields", F.when(is_record(F.col("line"), schema), _split(quoted)))
 
 
 def row_per_field(records: DataFrame, width: int) -> DataFrame:
     """A row with ``index`` and ``field`` for each column, also where a short record has none."""
     indexed = records.withColumn("index", F.explode(array_literal(range(width), "int")))
     return indexed.withColumn("field", F.get("fields", "index"))
+
+
+def _split(quoted: bool) -> Column:
+    return split_quoted(F.col("line")) if quoted else split_plain(F.col("line"))
+
+
+def _whole_file(uri: str) -> PurePosixPath:
+    part = PurePosixPath(unquote(uri))
+    return part.parent if part.parent.name.endswith(_SUFFIX) and _SUFFIX not in part.name else part
+
+
+def _hidden_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The landing files at or below a pattern whose names Spark's listing hides."""
+    files = FileSystem(spark, pattern)
+    while found := files.glob(pattern):
+        yield from (path for path in found if re.search(r"/[_.][^/]*\.tsv(\.gz|\.bz2)?$", path))
+        if all(_SUFFIX in path.rpartition("/")[2] for path in found) and pattern.endswith("*"):
+            return
+        pattern = join(pattern, "*")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from starsift.schema import FEED_SCHEMA, REVIEW_SCHEMA, SCORE_LOG_SCHEMA
 
 HEADER = "\t".join(REVIEW_SCHEMA.names)
+SWAPPED_HEADER = HEADER.replace("star_rating\thelpful_votes", "helpful_votes\tstar_rating")
 START = datetime(2024, 2, 28, tzinfo=timezone.utc)
 
 SCHEMAS = {

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.ml.categories import category_numbering
-from starsift.ml.features import learn_categories
-from starsift.operators import roc
+from starsift.ml.features import FeatureSpec, learn_categories
+from starsift.operators import distribution, roc
 from starsift.operators.distribution import describe_approximate, describe_exact
 from starsift.operators.ordering import SLICE, running_totals, slice_in_order, top_per_group
 from starsift.sources.tables import local_table
@@ -89,6 +89,18 @@ def test_exact_statistics_agree_with_pandas(spark, size):
         assert described[name] == pytest.approx(tuple(expected), rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("error", [0.01, 0.1])
+def test_quartiles_stay_exact_when_the_sketch_is_off(spark, monkeypatch, error):
+    sketched = distribution.sketched_quantiles
+
+    def shifted(value, shares, size):
+        return sketched(value, [share + error for share in shares], size)
+
+    monkeypatch.setattr(distribution, "sketched_quantiles", shifted)
+    (row,) = describe_exact(spark.range(20_000)).collect()
+    assert (row.q25, row.q50, row.q75) == (4_999.75, 9_999.5, 14_999.25)
+
+
 def test_approximate_quartiles_hold_beyond_the_size_of_the_sketch(spark):
     (row,) = describe_approximate(spark.range(1, 400_001), ["id"]).collect()
     assert (row.q25, row.q50, row.q75) == pytest.approx((100_000, 200_000, 300_000), abs=400)
@@ -97,7 +109,8 @@ def test_approximate_quartiles_hold_beyond_the_size_of_the_sketch(spark):
 def test_the_numbering_of_many_categories_agrees_with_the_models_own(spark):
     rows = spark.range(3_000).select(F.pmod(F.xxhash64("id"), F.lit(700)).cast("string").alias("c"))
     numbered = sorted((row[1], row[2]) for row in category_numbering(rows, ["c"]).collect())
-    assert numbered == list(enumerate([*learn_categories(rows, ("c",))["c"], None]))
+    learned = learn_categories(rows, FeatureSpec(categorical=("c",)))
+    assert numbered == list(enumerate([*learned["c"], None]))
 
 
 def test_the_exact_area_counts_all_pairs(spark, groups):

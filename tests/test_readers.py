@@ -8,11 +8,18 @@ from datetime import date
 import pytest
 
 from starsift.plans.profiling import profile_files
+from starsift.schema import SchemaError
 from starsift.session import session_settings
 from starsift.sources.inference import compare_types, read_tsv_inferred
 from starsift.sources.json_lines import read_json_lines
-from starsift.sources.landing import file_names, read_lines, read_tsv, read_tsv_lenient
-from tests.made_up import HEADER, review, tsv_line, write_tsv
+from starsift.sources.landing import (
+    LandingFormat,
+    file_names,
+    read_lines,
+    read_tsv,
+    read_tsv_lenient,
+)
+from tests.made_up import HEADER, SWAPPED_HEADER, review, tsv_line, write_tsv
 
 
 def test_records_are_padded_and_cut_and_other_lines_skipped(spark, tmp_path):
@@ -57,6 +64,37 @@ def test_two_files_of_one_name_are_refused(spark, tmp_path):
         file_names(read_lines(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("name", ["_b.tsv", "monday/.c.tsv"])
+def test_a_file_that_spark_would_pass_over_is_named(spark, tmp_path, name):
+    for each in ("a.tsv", name):
+        write_tsv(tmp_path / each, [tsv_line()])
+    with pytest.raises(SchemaError, match=name):
+        read_tsv(spark, str(tmp_path))
+
+
+def test_a_landing_folder_named_like_a_file_keeps_its_files_apart(spark, tmp_path):
+    for name in ("a.tsv", "b.tsv"):
+        write_tsv(tmp_path / "x.tsv" / name, [tsv_line()])
+    lines = read_lines(spark, str(tmp_path / "x.tsv"))
+    assert file_names(lines) == sorted({row.file_name for row in lines.collect()})
+    assert file_names(lines) == ["a.tsv", "b.tsv"]
+
+
+@pytest.mark.parametrize("job", [profile_files, read_tsv_inferred])
+def test_a_later_file_with_other_columns_is_refused(spark, tmp_path, job):
+    write_tsv(tmp_path / "a.tsv", [tsv_line()] * 9)
+    (tmp_path / "b.tsv").write_text(f"{SWAPPED_HEADER}\n{tsv_line()}\n")
+    with pytest.raises(SchemaError, match="b.tsv has the columns"):
+        job(spark, str(tmp_path))
+
+
+def test_the_profile_honours_quotes_if_the_layout_has_them(spark, tmp_path):
+    path = write_tsv(tmp_path / "a.tsv", [tsv_line(), tsv_line(review_headline='"so\tso"')])
+    layouts = LandingFormat(), LandingFormat(quoted=True)
+    sizes = [profile_files(spark, path, layout).first().n_rows for layout in layouts]
+    assert sizes == [1, 2]
+
+
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     path = write_tsv(tmp_path / "a.tsv", [tsv_line(review_id=n, vine='"Y') for n in range(300)])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
@@ -143,6 +181,16 @@ def test_a_json_value_of_the_wrong_type_spoils_only_its_column(spark, tmp_path):
     assert [(row.star_rating, row.vine) for row in rows] == expected
 
 
+def test_json_numbers_in_a_text_column_stay_as_they_were_written(spark, tmp_path):
+    values = ["1.50", "1e999", "12345678901234567890.5", "-0", "7", '[1.50,{"a":"2.0"}]', "true"]
+    others = '"review_body": "x\\": 1.0", "total_votes": 3'
+    lines = [f'{{{others}, "vine": {value}}}' for value in values]
+    repeated = '{"star_rating":4,"star_rating":{"a":1,"a":2}}'
+    *rows, last = read_json(spark, tmp_path, [*lines, repeated])[0]
+    found = [(row.review_body, row.vine, row.total_votes) for row in rows]
+    assert found == [('x": 1.0', value, 3) for value in values] and last.star_rating is None
+
+
 def test_lines_that_are_not_one_json_object_are_quarantined(spark, tmp_path):
     bad = ['{"vine": "Y"', "[{}]", "{}{}", "{},", "{}]", "{},{}]", "{} x", "null", "{'a': 1}", "x"]
     assert read_json(spark, tmp_path, ["", " ", *bad]) == ([], bad)
