@@ -1,7 +1,6 @@
 """The jobs that store reviews: cleaning, validating, exporting and merging."""
 
 import gzip
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starsift.operators.validation import FAULTS, split_by_validity
-from starsift.plans import cleaning, upsert
+from starsift.plans import cleaning
 from starsift.plans.exports import export_in_date_order, store_by_year
 from starsift.plans.upsert import ReviewTable
 from starsift.queries.cleaning import validate_reviews
@@ -17,11 +16,11 @@ from starsift.schema import FEED_SCHEMA, REVIEW_SCHEMA, SchemaError
 from starsift.session import session_settings
 from starsift.sources.filesystem import FileSystem
 from starsift.sources.landing import LandingFormat
-from starsift.sources.tables import broadcast_if_small, read_table
+from starsift.sources.tables import read_table
 from starsift.sources.versions import ConcurrentWriteError
 from starsift.sources.zones import Zones
 from tests.comparison import assert_same_rows, physical_plan
-from tests.made_up import delivery, frame, review, tsv_line, write_tsv
+from tests.made_up import SWAPPED_HEADER, delivery, frame, review, tsv_line, write_tsv
 
 
 @pytest.fixture
@@ -97,6 +96,31 @@ def test_a_header_that_disagrees_with_the_schema_stops_the_job(spark, tmp_path,
     assert cleaning.finished_batches(spark, output) == 0
 
 
+def test_the_header_of_every_file_is_checked(spark, landing, output):
+    Path(landing, "z.tsv").write_text(f"{SWAPPED_HEADER}\n{tsv_line()}\n")
+    with pytest.raises(SchemaError, match="z.tsv has the columns"):
+        cleaning.clean_files(spark, landing, output)
+    assert cleaning.finished_batches(spark, output) == 0
+
+
+def test_each_file_can_be_read_by_its_own_header(spark, tmp_path, output):
+    folder = tmp_path / "mixed"
+    write_tsv(folder / "a.tsv", [tsv_line(star_rating=5)])
+    (folder / "b.tsv").write_text(f"{SWAPPED_HEADER}\r\n{tsv_line(helpful_votes=2)}\r\n")
+    (folder / "empty.tsv").write_text("")
+    cleaning.clean_files(spark, str(folder), output, by_header=True)
+    own = ["size", "review_body", "star_rating", "review_headline"]
+    (folder / "c.tsv.gz").write_bytes(gzip.compress("\t".join(own).encode() + b"\nXL\tok\t3"))
+    cleaning.clean_files(spark, str(folder), output, resume=True, by_header=True)
+    rows = cleaning.read_cleaned(spark, output).select("file_name", "star_rating", "size").collect()
+    assert sorted(rows) == [("a.tsv", 5, None), ("b.tsv", 2, None), ("c.tsv.gz", 3, "XL")]
+    assert dict(cleaning.read_headers(spark, output).collect())["c.tsv.gz"] == own
+
+    (folder / "d.tsv").write_text("star_rating\treview_body\n")
+    with pytest.raises(SchemaError, match="d.tsv lacks.*review_headline"):
+        cleaning.clean_files(spark, str(folder), output, resume=True, by_header=True)
+
+
 @pytest.mark.parametrize(
     ("columns", "message"),
     [
@@ -233,13 +257,23 @@ def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, monkeypatch
     assert snapshot.items() <= modification_times(output).items()
 
 
-def test_edits_are_broadcast_only_while_they_are_small(spark, table, monkeypatch):
+def test_the_snapshot_is_read_by_its_buckets_and_not_shuffled(spark, table):
     table.merge(frame(spark, [row for batch in BATCHES for row in batch], FEED_SCHEMA))
-    assert "BroadcastHashJoin LeftAnti" in physical_plan(table.read())
-    monkeypatch.setattr(upsert, "broadcast_if_small", partial(broadcast_if_small, limit=1))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        assert "Broadcast" not in physical_plan(table.read())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scans = [step for step in physical_plan(table.read()).split("\n\n") if "/snapshot]" in step]
+        # Spark gives up the buckets of a scan that it shuffles.
+        assert len(scans) == 2 and all("Bucketed: true" in scan for scan in scans)
         assert current(table) == MERGED
+    assert not spark.catalog.listTables()
+
+
+def test_an_id_with_a_third_of_the_rows_is_stored_apart_and_can_be_edited(spark, output):
+    table = ReviewTable(spark, output, buckets=3, crowd=10)
+    table.create(frame(spark, [review(review_id=n) for n in [*range(30), *[-1, -2] * 30]]))
+    assert spark.read.parquet(f"{output}/version-000001/snapshot").count() == 30
+    table.merge(frame(spark, [edit(1, 0, -1, "one"), edit(2, 0, 0, "two")], FEED_SCHEMA))
+    untouched = [(n, "great fit") for n in [*range(1, 30), *[-2] * 30]]
+    assert current(table) == sorted([(-1, "one"), (0, "two"), *untouched])
 
 
 def test_a_table_is_created_once_and_before_any_merge(spark, table, tmp_path):
