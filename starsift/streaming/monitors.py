@@ -2,7 +2,7 @@
 
 Rows count however late they arrive, so there is no watermark. The counts themselves take a row
 of state per day and group. Recognising a repeat or an edit takes a few dozen bytes per submission
-or review, which are kept on disk; a batch touches only the state of its own rows.
+or review, which are kept on disk; a batch writes only the state of its own rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,13 @@ from starsift.operators.cleaning import is_usable, usable_reviews
 from starsift.operators.evaluation import accuracy, confusion_counts, labelled_scores
 from starsift.operators.volume import FIRST_YEAR
 from starsift.schema import FEED_SCHEMA, SCORE_LOG_SCHEMA
-from starsift.streaming.runner import StreamOptions, keep_counts_current, stream_table
-from starsift.streaming.state import first_occurrences, latest_version_changes
+from starsift.streaming.runner import (
+    StreamOptions,
+    keep_counts_current,
+    keep_latest_counted,
+    stream_table,
+)
+from starsift.streaming.state import first_occurrences
 
 
 def monitor_daily_volume(
@@ -61,10 +66,20 @@ def monitor_yearly_volume(
     """Count reviews and positive reviews per year since 2000, each in its latest usable version.
 
     An edit takes its review out of the counts that the earlier version was in. An older version
-    that arrives late changes nothing.
+    that arrives late changes nothing. A null time is earliest, and the later delivery wins ties.
     """
     deliveries = usable_reviews(stream_table(spark, feed, FEED_SCHEMA, options))
-    return keep_counts_current(_yearly_counts(deliveries), table, options, large_state=True)
+    year = F.year(parse_date(F.col("review_date")))
+    row = F.struct(
+        year.alias("review_year"),
+        F.lit(1).cast("long").alias("n_reviews"),
+        is_positive(F.col("star_rating")).cast("long").alias("n_positive"),
+    )
+    # A version that isn't counted, for lack of a valid date, still supersedes older ones.
+    counted = F.when(year >= FIRST_YEAR, row).alias("counted")
+    version = F.struct("submitted_at", "delivery_id", counted).alias("version")
+    versions = deliveries.select(F.col("review_id").alias("key"), version)
+    return keep_latest_counted(versions, ["review_year"], table, options)
 
 
 def monitor_model_quality(
@@ -75,21 +90,3 @@ def monitor_model_quality(
     scores = labelled_scores(logged).withColumn("scored_day", utc_day(F.col("scored_at")))
     counts = confusion_counts(scores, ["model_name", "scored_day"])
     return keep_counts_current(counts.withColumn("accuracy", accuracy()), table, options)
-
-
-def _yearly_counts(deliveries: DataFrame) -> DataFrame:
-    # A version without a valid date still supersedes older ones, so it is tracked under year 0.
-    year = F.zeroifnull(F.year(parse_date(F.col("review_date"))))
-    cell = 2 * year + is_positive(F.col("star_rating")).cast("int")
-    change = F.col("change")
-    return (
-        latest_version_changes(deliveries, cell)
-        .withColumn("review_year", F.shiftright("cell", 1).cast("int"))
-        .where(F.col("review_year") >= FIRST_YEAR)
-        .groupBy("review_year")
-        .agg(
-            F.sum(change).alias("n_reviews"),
-            F.sum(change * F.col("cell").bitwiseAND(1)).alias("n_positive"),
-        )
-        .where(F.col("n_reviews") > 0)
-    )

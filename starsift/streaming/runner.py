@@ -1,6 +1,7 @@
 """Sources, sinks and run options that the streaming jobs share."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from starsift.session import session_settings
 from starsift.sources.filesystem import join
-from starsift.sources.landing import name_lines
-from starsift.sources.tables import local_table, read_published
+from starsift.sources.landing import name_lines, require_visible
+from starsift.sources.tables import local_table, publish_tables, read_published
 from starsift.sources.versions import VersionedFolder
+from starsift.streaming.state import apply_versions
 
 # State that grows with the data lives on disk, and only its changes are uploaded per batch.
 _LARGE_STATE = {
@@ -20,7 +22,8 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Superseded snapshots are kept for a while, for readers that are still at them.
+# Superseded snapshots are kept for a while, for readers that are still at them. This many also
+# reach back to the last whole table of versions.
 _SNAPSHOTS_KEPT = 100
 # A file for each partition of the state would be tiny.
 _PARTITIONS_PER_FILE = 64
@@ -50,6 +53,7 @@ def stream_table(
 
 def stream_lines(spark: SparkSession, folder: str, options: StreamOptions) -> DataFrame:
     """``(file_name, line)`` of text files as they appear in a folder."""
+    require_visible(spark, [folder])
     return name_lines(_reader(spark, options).text(folder))
 
 
@@ -86,6 +90,27 @@ def keep_counts_current(
         return _writer(counts, options).outputMode("complete").foreachBatch(publish).start()
 
 
+def keep_latest_counted(
+    versions: DataFrame, group_by: Sequence[str], table: str, options: StreamOptions
+) -> StreamingQuery:
+    """Keep counts in which each key counts once, as ``state.apply_versions`` describes.
+
+    The versions are committed together with the counts. Read the table with ``read_counts``.
+    """
+    spark = versions.sparkSession
+    folder = VersionedFolder(spark, table)
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        with folder.publish() as version:
+            apply_versions(batch, folder, version, group_by)
+        folder.discard_own(keep=_SNAPSHOTS_KEPT)
+
+    if not folder.find_latest():
+        columns = versions.select("version.counted.*").schema.toDDL()
+        publish_tables(spark, table, {"counts": local_table(spark, [], columns)})
+    return _writer(versions, options).foreachBatch(publish).start()
+
+
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest state of a table that ``keep_counts_current`` maintains."""
     return read_published(spark, table, "counts")

@@ -1,30 +1,28 @@
-"""Stateful stream operators for repeated and edited deliveries.
+"""Stream state for repeated and edited deliveries.
 
-Spark does no partial aggregation ahead of these, so each first thins out its input inside the
-reading task. A review that is delivered millions of times then reaches its state as a few rows.
-
-The functions that run on the workers are nested, which makes Python ship them by value: the
-workers need NumPy, pandas and Arrow, but not this package.
+Both operators thin out their input inside the reading task, so a review that is delivered millions
+of times reaches its state as a few rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# One state entry covers 2 ** 14 consecutive review ids. That saves most calls into Python, which
-# take milliseconds each, and bounds an entry at 512 KB.
-_BLOCK_BITS = 14
-_EARLIEST = -(2**63)
+from starsift.sources.filesystem import FileSystem, join
+from starsift.sources.scratch import temporary_table
+from starsift.sources.tables import broadcast_if_small, write_table
+from starsift.sources.versions import VersionedFolder
+
+# After so many batches of changes, the latest versions are stored whole again.
+_CHANGES_PER_SNAPSHOT = 32
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, the first time that it is seen."""
 
+    # A nested function is shipped by value, so the workers needn't have this package.
     def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
@@ -33,54 +31,49 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates()
 
 
-def latest_version_changes(deliveries: DataFrame, cell: Column) -> DataFrame:
-    """``(cell, change)`` rows whose sums count every review once, in its latest version's cell.
+def apply_versions(
+    batch: DataFrame, table: VersionedFolder, folder: str, group_by: Sequence[str]
+) -> None:
+    """Write the table's next ``counts`` to the folder, with each key in its greatest version only.
 
-    ``cell`` is a non-null whole number that says where a delivery is counted. The latest version
-    is the one submitted last; a null time is earliest, and the later delivery wins ties.
+    The batch has a ``key`` and a struct ``version``, whose field ``counted`` is a row of the
+    counts, or null. Beside the counts go the versions that beat the stored ones. A batch that is
+    replayed beats nothing, and so changes nothing.
     """
-    versions = deliveries.select(
-        "review_id",
-        F.coalesce(F.unix_micros("submitted_at"), F.lit(_EARLIEST)).alias("submitted"),
-        "delivery_id",
-        cell.cast("long").alias("cell"),
-    )
-    width = len(versions.columns)
-
-    def latest(rows: np.ndarray) -> np.ndarray:
-        """The last row of each review, when sorted by all the columns."""
-        rows = rows[np.lexsort(rows.T[::-1])]
-        return rows[np.append(rows[1:, 0] != rows[:-1, 0], True)]
-
-    def unpack(packed: bytes) -> np.ndarray:
-        return np.frombuffer(packed, np.int64).reshape(-1, width)
-
-    def pack_by_block(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in filter(len, batches):
-            rows = latest(batch.to_numpy(np.int64))
-            blocks, starts = np.unique(rows[:, 0] >> _BLOCK_BITS, return_index=True)
-            packed = [part.tobytes() for part in np.split(rows, starts[1:])]
-            yield pd.DataFrame({"block": blocks, "versions": packed})
-
-    def update_block(
-        _block: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        before = after = unpack(state.get[0] if state.exists else b"")
-        for batch in batches:
-            after = latest(np.concatenate([after, unpack(b"".join(batch["versions"]))]))
-        state.update((after.tobytes(),))
-        cells, place = np.unique(np.append(after[:, -1], before[:, -1]), return_inverse=True)
-        changes = np.bincount(place, np.repeat([1, -1], [len(after), len(before)])).astype(np.int64)
-        yield pd.DataFrame({"cell": cells[changes != 0], "change": changes[changes != 0]})
-
-    return (
-        versions.mapInPandas(pack_by_block, "block long, versions binary")
-        .groupBy("block")
-        .applyInPandasWithState(
-            update_block,
-            outputStructType="cell long, change long",
-            stateStructType="versions binary",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+    with temporary_table(_greatest(batch)) as arrived:
+        stored, n_batches = _stored_versions(arrived, table)
+        keys = broadcast_if_small(arrived).select(F.col("key").alias("wanted"))
+        known = _greatest(stored.join(keys, F.col("key").eqNullSafe(F.col("wanted")), "semi"))
+        matched = arrived.join(
+            known.toDF("known", "before"), F.col("key").eqNullSafe(F.col("known")), "left"
         )
+        newer = matched.where("before IS NULL OR version > before").drop("known")
+        changes = write_table(newer, join(folder, "changes"))
+    if n_batches >= _CHANGES_PER_SNAPSHOT:
+        _greatest(stored.union(changes.drop("before"))).write.parquet(join(folder, "latest"))
+
+    earlier = batch.sparkSession.read.parquet(join(table.latest(), "counts"))
+    amounts = [name for name in earlier.columns if name not in group_by]
+    entering, leaving = (
+        changes.where(f"{side}.counted IS NOT NULL").select(f"{side}.counted.*")
+        for side in ("version", "before")
     )
+    terms = earlier.union(entering).union(leaving.withColumns({a: -F.col(a) for a in amounts}))
+    counts = terms.groupBy(*group_by).agg(*[F.sum(name).alias(name) for name in amounts])
+    counts.where(F.col(amounts[0]) != 0).write.parquet(join(folder, "counts"))
+
+
+def _greatest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("key").agg(F.max("version").alias("version"))
+
+
+def _stored_versions(like: DataFrame, table: VersionedFolder) -> tuple[DataFrame, int]:
+    """The newest whole table of versions with the changes since, and how many tables that is."""
+    spark, paths = like.sparkSession, []
+    files = FileSystem(spark, table.path)
+    for folder in reversed(table.committed()):
+        if files.exists(join(folder, "latest")):
+            paths.append(join(folder, "latest"))
+            break
+        paths += filter(files.exists, [join(folder, "changes")])
+    return spark.read.schema(like.schema).parquet(*paths), len(paths)

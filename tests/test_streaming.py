@@ -14,9 +14,9 @@ from starsift.ml.model import LinearModel
 from starsift.schema import FEED_SCHEMA
 from starsift.sources.tables import read_table
 from starsift.sources.versions import VersionedFolder
-from starsift.streaming import ingest, monitors
+from starsift.streaming import ingest, monitors, state
 from starsift.streaming.runner import StreamOptions, append_to_table, read_counts, stream_table
-from tests.made_up import SCHEMAS, START, delivery, frame, tsv_line, write_tsv
+from tests.made_up import SCHEMAS, START, SWAPPED_HEADER, delivery, frame, tsv_line, write_tsv
 
 
 class Stream:
@@ -67,6 +67,12 @@ def test_each_landing_file_is_cleaned_once_however_old_it_is(spark, stream):
     assert rows == [("a.tsv", "caf"), ("a.tsv", "caf"), ("c.tsv", "great fit")]
 
 
+def test_a_file_with_other_columns_stops_the_stream(stream):
+    (stream.inbox / "b.tsv").write_text(f"{SWAPPED_HEADER}\n{tsv_line()}\n")
+    with pytest.raises(StreamingQueryException, match="b.tsv has the columns"):
+        stream.run(ingest.clean_arriving_files)
+
+
 def test_streamed_scores_equal_batch_scores(spark, stream, awkward_dir):
     model = LinearModel.from_table(read_table(spark, awkward_dir, "saved_model"))
     batches = [[delivery(1, 900), delivery(2, 1, review_body=None)], [delivery(3, None, vine="Y")]]
@@ -119,6 +125,15 @@ def test_an_edit_moves_its_review_and_a_stale_version_does_not(stream, monkeypat
     assert stream.counts() == {(2011, 2, 2), (2012, 1, 0), (2006, 1, 1)}
 
 
+def test_edits_find_their_reviews_after_the_versions_were_stored_whole(stream, monkeypatch):
+    monkeypatch.setattr(state, "_CHANGES_PER_SNAPSHOT", 1)
+    for number, ids in enumerate([(None, 2**62), (7,), (None, 7)]):
+        day = f"{2010 + number}-01-01"
+        stream.deliver([delivery(number, number, review_id=n, review_date=day) for n in ids])
+    stream.run(monitors.monitor_yearly_volume)
+    assert stream.counts() == {(2010, 1, 1), (2012, 2, 2)}
+
+
 def test_a_running_monitor_is_readable_from_the_start_and_counts_late_scores(spark, stream):
     def score(days, stars, chance):
         at = None if days is None else START + timedelta(days=days)
