@@ -14,8 +14,9 @@ from starsift.ml.model import LinearModel
 from starsift.ml.training import DEFAULT_CONFIG, TrainingConfig
 from starsift.operators.sampling import Split
 from starsift.operators.validation import split_by_validity
-from starsift.plans import cleaning, exports, profiling, reporting
+from starsift.plans import cleaning, exports, profiling, reporting, scoring
 from starsift.plans.features import build_features, read_modelling_rows
+from starsift.plans.promotion import retrain
 from starsift.plans.training import train_from_cleaned, train_per_category
 from starsift.plans.upsert import ReviewTable
 from starsift.plans.workflow import STAGES, Workflow
@@ -25,8 +26,14 @@ from starsift.session import build_session
 from starsift.sources.filesystem import require_absent
 from starsift.sources.inference import infer_schema
 from starsift.sources.json_lines import read_json_lines
-from starsift.sources.landing import LandingFormat, header_names, read_lines, read_tsv_lenient
-from starsift.sources.tables import TooLargeError, read_published, write_table
+from starsift.sources.landing import (
+    LandingFormat,
+    header_errors,
+    header_names,
+    read_lines,
+    read_tsv_lenient,
+)
+from starsift.sources.tables import TooLargeError, publish_tables, read_published, write_table
 from starsift.sources.versions import ConcurrentWriteError
 from starsift.streaming import ingest, monitors
 from starsift.streaming.runner import StreamOptions
@@ -64,6 +71,8 @@ _ARGUMENTS = {
     "--resume": {"help": "add to existing output", "action": "store_true"},
     "--schema": {"help": "the files' columns in their order, as infer-schema prints them"},
     "--quoted": {"help": "double quotes may enclose a field", "action": "store_true"},
+    "--by-header": {"help": "read each file by its own header", "action": "store_true"},
+    "--keep": {"help": "columns to store beside the scores", "nargs": "+"},
     "--fraction": {"help": "share of the reviews to model", "type": float, "default": 1.0},
     "--buckets": {
         "help": "hash buckets for the text (default %(default)s)",
@@ -110,7 +119,7 @@ def _infer_schema(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Profile landing files before cleaning them."""
-    profiling.store_profiles(spark, options.files, options.reports, _schema(options))
+    profiling.store_profiles(spark, options.files, options.reports, _layout(options))
     for table, order in {"lines": ["file_name"], "columns": ["file_name", "position"]}.items():
         profiles = profiling.read_profiles(spark, options.reports, table)
         profiles.orderBy(order).show(_ROWS_SHOWN, truncate=False)
@@ -118,11 +127,20 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean landing files into Parquet."""
-    layout = _layout(options)
-    cleaning.clean_files(spark, options.files, options.cleaned, options.resume, layout=layout)
+    settings = {"layout": _layout(options), "by_header": options.by_header}
+    cleaning.clean_files(spark, options.files, options.cleaned, options.resume, **settings)
+    if options.by_header:
+        cleaning.read_headers(spark, options.cleaned).show(_ROWS_SHOWN, truncate=False)
     cleaning.read_audit(spark, options.cleaned).show(_ROWS_SHOWN)
 
 
+def _clean_and_profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean landing files, and profile each one before and after."""
+    profile = profiling.clean_and_profile(spark, options.files, options.cleaned, _layout(options))
+    publish_tables(spark, options.reports, {"stages": profile})
+    read_published(spark, options.reports, "stages").show(_ROWS_SHOWN)
+
+
 def _import_tsv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn tab-separated files into a table of raw reviews, setting over-long lines aside."""
     _import(read_tsv_lenient, spark, options)
@@ -135,7 +153,9 @@ def _import_json(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import(read: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
     require_absent(spark, options.output)
-    write_table(read(spark, options.files, options.quarantine, _schema(options)), options.output)
+    records = read(spark, options.files, options.quarantine, _schema(options))
+    with header_errors():
+        write_table(records, options.output)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -192,9 +212,21 @@ def _report_model(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score raw reviews with a saved model."""
-    model = LinearModel.load(spark, options.model)
-    scored = model.score_reviews(spark.read.parquet(options.reviews))
-    write_table(scored.select("review_id", "margin", "probability", "prediction"), options.output)
+    reviews = spark.read.parquet(options.reviews)
+    scoring.store_scores(reviews, options.model, options.output, options.keep or ["review_id"])
+
+
+def _score_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean and score landing files with a saved model."""
+    keep, layout = options.keep or scoring.KEPT_FROM_FILES, _layout(options)
+    scoring.score_files(spark, options.files, options.model, options.output, keep, layout)
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge deliveries, retrain, and replace the saved model if the new one does better."""
+    reviews, feed = spark.read.parquet(options.reviews), spark.read.parquet(options.deliveries)
+    contest = retrain(reviews, feed, options.cleaned, options.model)
+    print("promoted the new model" if contest.promoted else "kept the model in use")
 
 
 def _export_model(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -271,8 +303,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, "root --stages --schema --quoted --fraction --buckets --parallelism")
     add("infer-schema", _infer_schema, "files")
-    add("profile", _profile, "files reports --schema")
-    add("clean", _clean, "files cleaned --resume --schema --quoted")
+    add("profile", _profile, "files reports --schema --quoted")
+    add("clean", _clean, "files cleaned --resume --schema --quoted --by-header")
+    add("clean-and-profile", _clean_and_profile, "files cleaned reports --schema --quoted")
     add("import-tsv", _import_tsv, "files output quarantine --schema")
     add("import-json", _import_json, "files output quarantine --schema")
     add("validate", _validate, "reviews output quarantine")
@@ -283,7 +316,9 @@ def _parser() -> argparse.ArgumentParser:
     add("train-per-category", _train_per_category, "cleaned models reports --fraction --buckets")
     add("report-reviews", _report_reviews, "cleaned reports")
     add("report-model", _report_model, "cleaned model reports --fraction")
-    add("score", _score, "reviews model output")
+    add("retrain", _retrain, "reviews deliveries cleaned model")
+    add("score", _score, "reviews model output --keep")
+    add("score-files", _score_files, "files model output --keep --schema --quoted")
     add("export-model", _export_model, "model output")
     add("create-table", _create_table, "reviews cleaned")
     add("merge", _merge, "deliveries cleaned")

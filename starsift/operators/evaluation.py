@@ -6,7 +6,7 @@ The operators take scored rows: a ``label`` and a ``prediction`` of 0.0 or 1.0,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import binary_label, predicted_label
@@ -67,6 +67,31 @@ def classification_metrics(scored: DataFrame, group_by: Sequence[str] = ()) -> D
     )
 
 
+def calibration(scored: DataFrame, group_by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """Per group and bin of probability, the mean probability beside the share of positive rows.
+
+    Every row also has its group's Brier score and its ``calibration_error``: the mean gap between
+    the two, weighted by the bins' sizes.
+    """
+    probability, n_rows = F.col("probability"), F.col("n_rows")
+    bin_number = F.least(F.floor(probability * bins), F.lit(bins - 1)).cast("int").alias("bin")
+    binned = scored.groupBy(*group_by, bin_number).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg("label").alias("positive_share"),
+        F.avg((probability - F.col("label")) ** 2).alias("brier_score"),
+    )
+    group = Window.partitionBy(*group_by)
+
+    def over_bins(value: Column) -> Column:
+        return F.sum(n_rows * value).over(group) / F.sum(n_rows).over(group)
+
+    gap = F.abs(F.col("mean_probability") - F.col("positive_share"))
+    return binned.withColumns(
+        {"brier_score": over_bins(F.col("brier_score")), "calibration_error": over_bins(gap)}
+    )
+
+
 def worst_predictions(
     scored: DataFrame, reviews: DataFrame, group_by: Sequence[str], count: int = 20
 ) -> DataFrame:

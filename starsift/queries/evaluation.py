@@ -4,8 +4,9 @@ A logged score counts if its review is rated and its probability lies from 0 to
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsift.operators import evaluation, roc, trend
+from starsift.operators import comparison, evaluation, roc, trend
 from starsift.queries import sql
 from starsift.sources.tables import read_table
 
@@ -155,3 +156,53 @@ WORST_PREDICTIONS_SQL = f"""
         SELECT review_id, min({sql.ASCII_BODY}) AS clean_review_body
         FROM reviews WHERE review_body <> '' GROUP BY review_id) USING (review_id)
     QUALIFY position <= 20"""
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each classifier's probabilities match the observed share of good ratings."""
+    return evaluation.calibration(_scores(spark, data_dir), _BY_MODEL)
+
+
+PROBABILITY_CALIBRATION_SQL = f"""
+    SELECT * EXCLUDE (squares), sum(squares) OVER model / sum(n_rows) OVER model AS brier_score,
+        sum(n_rows * abs(mean_probability - positive_share)) OVER model / sum(n_rows) OVER model
+            AS calibration_error
+    FROM (
+        SELECT model_name, least(floor(probability * 10), 9)::INT AS bin, count(*) AS n_rows,
+            avg(probability) AS mean_probability, avg(positive::INT) AS positive_share,
+            sum((probability - positive::INT) ** 2) AS squares
+        FROM {_SCORES} GROUP BY ALL)
+    WINDOW model AS (PARTITION BY model_name)"""
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two classifiers' ROC areas on the reviews that both scored, with a standard error."""
+    latest = F.max(F.struct("scored_at", "probability", "star_rating", "label")).alias("latest")
+    scores = _scores(spark, data_dir).groupBy("model_name", "review_id").agg(latest)
+    return comparison.compare_models(scores.select("*", "latest.*"), "model_name", "review_id")
+
+
+COMPARE_CLASSIFIERS_SQL = f"""
+    WITH latest AS (
+        SELECT * FROM {_SCORES} QUALIFY row_number() OVER (
+            PARTITION BY model_name, review_id
+            ORDER BY scored_at DESC NULLS LAST, probability DESC, star_rating DESC) = 1),
+    shared AS MATERIALIZED (
+        SELECT x.model_name AS model_a, y.model_name AS model_b, review_id, positive,
+            x.probability AS a, y.probability AS b,
+            x.predicted = positive AS a_right, y.predicted = positive AS b_right
+        FROM latest x JOIN latest y USING (review_id, positive) WHERE x.model_name < y.model_name),
+    placed AS (
+        SELECT x.model_a, x.model_b, x.review_id, x.positive, x.a_right, x.b_right,
+            avg(1 + sign(x.a - y.a) * if(x.positive, 1, -1)) / 2 AS a,
+            avg(1 + sign(x.b - y.b) * if(x.positive, 1, -1)) / 2 AS b
+        FROM shared x LEFT JOIN shared y
+            ON x.model_a = y.model_a AND x.model_b = y.model_b AND x.positive = NOT y.positive
+        GROUP BY ALL)
+    SELECT model_a, model_b, count(*) AS n_shared,
+        count(*) FILTER (a_right AND NOT b_right) AS only_a_right,
+        count(*) FILTER (b_right AND NOT a_right) AS only_b_right,
+        avg(a) FILTER (positive) AS auc_a, avg(b) FILTER (positive) AS auc_b,
+        sqrt(var_samp(a - b) FILTER (positive) / count_if(positive)
+            + var_samp(a - b) FILTER (NOT positive) / count_if(NOT positive)) AS difference_se
+    FROM placed GROUP BY ALL"""

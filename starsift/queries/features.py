@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.ml.categories import category_numbering, with_indicators
+from starsift.ml.drift import slot_drift
 from starsift.ml.features import FeatureSpace, learn_categories, nonzero_slots, scoring_rows
 from starsift.plans.features import build_features
 from starsift.queries import sql
@@ -106,3 +107,33 @@ def build_feature_table(
 
 
 BUILD_FEATURE_TABLE_SQL = _slots_sql(sql.USABLE, f"review_id, {sql.LABEL} AS label")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed has moved from the stored reviews in each slot, to tell when to retrain."""
+    deliveries = scoring_rows(spread(read_table(spark, data_dir, "review_feed")))
+    return slot_drift(read_labelled(spark, data_dir), deliveries)
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH names AS (
+        SELECT (row_number() OVER (ORDER BY block, place) - 1)::INT AS slot, name FROM (
+            SELECT list_position(['product_category', 'vine', 'verified_purchase'], column_name)
+                    AS block, category_index AS place,
+                column_name || coalesce('=' || value, ':unknown') AS name
+            FROM ({CATEGORY_INDEXES_SQL})
+            UNION ALL VALUES (4, 0, 'total_votes'), (4, 1, 'review_body_wordcount')
+            UNION ALL SELECT 5, range, 'bucket_' || range FROM range(8192))),
+    sizes AS (
+        SELECT nullif((SELECT count(*) FROM {sql.USABLE}), 0) AS n,
+            nullif((SELECT count(review_body) FROM review_feed), 0) AS n_new),
+    stored AS (
+        SELECT slot, sum(value) AS total, sum(value * value) AS squares
+        FROM ({BUILD_FEATURE_TABLE_SQL}) GROUP BY slot),
+    arrived AS (
+        SELECT slot, sum(value) AS new_total FROM ({FEATURIZE_NEW_REVIEWS_SQL}) GROUP BY slot)
+    SELECT slot, name, coalesce(total, 0) / n AS stored_mean,
+        sqrt(coalesce(squares - total * total / n, 0) / nullif(n - 1, 0)) AS stored_std,
+        coalesce(new_total, 0) / n_new AS new_mean,
+        (new_mean - stored_mean) / nullif(stored_std, 0) AS shift
+    FROM names LEFT JOIN stored USING (slot) LEFT JOIN arrived USING (slot), sizes"""

@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 
 from starsift.functions.draws import TRAIN
 from starsift.ml.experiment import Experiment
+from starsift.ml.model import LinearModel
 from starsift.ml.per_group import fit_per_group
 from starsift.ml.training import GRID, RIDGE, UNPENALISED, fit_classifier
 from starsift.operators.evaluation import classification_metrics
 from starsift.operators.sampling import Split
+from starsift.plans.promotion import retrain
 from starsift.plans.reporting import report_model
 from starsift.plans.training import summarise_model, train_from_cleaned
 from starsift.queries.inputs import read_labelled, store_cleaned
 from starsift.session import run_concurrently
-from starsift.sources.tables import read_published
+from starsift.sources.scratch import materialize
+from starsift.sources.tables import read_published, read_table
 from starsift.sources.zones import Zones
 
 
 def fit_baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpenalised classifier's scores of the train and the held-out reviews."""
-    experiment = Experiment(read_labelled(spark, data_dir))
-    scored = experiment.fit(UNPENALISED).score(experiment.examples)
-    return scored.select("review_id", "label", "split", "margin", "probability", "prediction")
+    columns = "review_id", "label", "split", "margin", "probability", "prediction"
+    with Experiment(read_labelled(spark, data_dir)) as experiment:
+        return materialize(experiment.fit(UNPENALISED).score(experiment.examples).select(*columns))
 
 
 def baseline_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,33 +50,35 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpenalised classifier's ROC area per fold, and on held-out reviews after a refit."""
-    experiment = Experiment(read_labelled(spark, data_dir))
-    validation, test_auc = run_concurrently(
-        spark,
-        [
-            partial(experiment.cross_validate, [UNPENALISED]),
-            lambda: experiment.test_auc(experiment.fit(UNPENALISED)),
-        ],
-    )
+    with Experiment(read_labelled(spark, data_dir)) as experiment:
+        validation, test_auc, n_test = run_concurrently(
+            spark,
+            [
+                partial(experiment.cross_validate, [UNPENALISED]),
+                lambda: experiment.test_auc(experiment.fit(UNPENALISED)),
+                experiment.test_rows.count,
+            ],
+        )
     return validation.fold_table(spark).select(
         "fold",
         "n_rows",
         "auc",
         "mean_auc",
-        F.lit(experiment.test_rows.count()).cast("long").alias("n_test"),
+        F.lit(n_test).cast("long").alias("n_test"),
         F.lit(test_auc).cast("double").alias("test_auc"),
     )
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight penalty settings by cross-validated ROC area, with the best one marked."""
-    return Experiment(_train_rows(spark, data_dir)).cross_validate(GRID).grid_table(spark)
+    with Experiment(_train_rows(spark, data_dir)) as experiment:
+        return experiment.cross_validate(GRID).grid_table(spark)
 
 
 def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned classifier in one row: parameters, held-out confusion counts and ROC areas."""
-    experiment = Experiment(read_labelled(spark, data_dir))
-    return summarise_model(experiment.tune(), experiment.examples)
+    with Experiment(read_labelled(spark, data_dir)) as experiment:
+        return summarise_model(experiment.tune(), experiment.examples)
 
 
 def classifier_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +88,8 @@ def classifier_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_versus_full_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """What training on a tenth of the train rows costs in held-out ROC area."""
-    experiment = Experiment(read_labelled(spark, data_dir))
-    return experiment.learning_curve([10, 100], RIDGE)
+    with Experiment(read_labelled(spark, data_dir)) as experiment:
+        return experiment.learning_curve([10, 100], RIDGE)
 
 
 def train_tune_and_save(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -106,11 +111,33 @@ def train_tune_and_save(spark: SparkSession, data_dir: str, root: str | None = N
 def report_model_quality(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the L2-penalised classifier's report, and return its ROC curves."""
     report = Zones.under(spark, root).report("model")
-    experiment = Experiment(read_labelled(spark, data_dir))
-    report_model(experiment.fit(RIDGE), experiment.examples, report)
+    with Experiment(read_labelled(spark, data_dir)) as experiment:
+        report_model(experiment.fit(RIDGE), experiment.examples, report)
     return read_published(spark, report, "roc_curves")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Retrain on the reviews with the feed merged in, and replace the stored classifier if beaten.
+
+    A row per held-out review. Its ``probability`` is that of the model that is in use afterwards.
+    """
+    zones = Zones.under(spark, root)
+    LinearModel.from_table(read_table(spark, data_dir, "saved_model")).save(spark, zones.model)
+    reviews, feed = (read_table(spark, data_dir, name) for name in ("reviews", "review_feed"))
+    contest = retrain(reviews, feed, zones.cleaned, zones.model)
+    in_use = LinearModel.load(spark, zones.model)
+    return in_use.score(contest.held_out).select(
+        "review_id",
+        "label",
+        "stored_margin",
+        "new_margin",
+        F.lit(contest.stored_auc).cast("double").alias("stored_auc"),
+        F.lit(contest.new_auc).cast("double").alias("new_auc"),
+        F.lit(contest.promoted).alias("promoted"),
+        "probability",
+    )
+
+
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the analyses that don't use the test rows, and so needn't hash their text."""
     return Split().assign(read_labelled(spark, data_dir)).where(F.col("split") == TRAIN)
