@@ -10,7 +10,6 @@ from itertools import product
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starsift.ml.features import (
     REVIEW_FEATURES,
