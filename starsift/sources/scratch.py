@@ -22,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
+    folder = join(tempfile.gettempdir(), f"starsift-{uuid.uuid4().hex}")
+    FileSystem(spark, folder).make_own_folder(folder, temporary=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
