@@ -1,11 +1,13 @@
 """A Kneser-Ney word model for each of two classes, with a shared last level of backoff.
 
 At each order a class keeps ``count - discount`` of an n-gram and hands the rest down, so the next
-order counts the contexts that a word continues. Only *telling* n-grams keep anything: those whose
-frequency differs between the classes by more than chance. A rare one hands down its whole count,
+order counts the contexts that a word continues. Only *telling* n-grams keep anything: those that
+are several times as frequent in one class, and not by chance. Any other hands down its whole count,
 as in revised Kneser pruning (Siivola et al., 2007). What the two classes hand down from single
 words is pooled into one distribution. A rare expression is thus about as likely in either class,
 rather than evidence for whichever class happened to see it.
+
+A long word counts as two, its stem and its ending, so that a rare inflection backs off to its stem.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import owners, ranges, text_slices
 from starsift.llm.frames import workspace
-from starsift.llm.words import ALPHANUMERIC, Hashes, chain, hash_words
+from starsift.llm.words import ALPHANUMERIC, Hashes, chain, hash_stems_and_endings
 
 _COUNTS = ("n0", "n1")
 # An n-gram counts once per class and run of so many words before it, so copies count once.
@@ -30,7 +32,9 @@ _CONTEXT_WORDS = 2
 
 @dataclass(frozen=True)
 class Smoothing:
-    """``min_evidence`` is the G statistic from which an n-gram is telling; 10.83 is p = 0.001.
+    """An n-gram is telling from a frequency ratio of ``min_ratio`` between the classes.
+
+    It also needs a G statistic of ``min_evidence``; the default is that of p = 0.0001.
 
     The model holds the ``max_ngrams`` most telling n-grams of each order, and the ``max_words``
     commonest words of the shared distribution. The counts of the others back off.
@@ -38,7 +42,9 @@ class Smoothing:
 
     order: int = 2
     discount: float = 0.75
-    min_evidence: float = 10.83
+    stem_chars: int = 5
+    min_ratio: float = 5.0
+    min_evidence: float = 15.14
     max_ngrams: int = 200_000
     max_words: int = 500_000
 
@@ -64,6 +70,7 @@ class ClassModels:
 
     shared: Table
     levels: tuple[tuple[Table, Table], ...]
+    stem_chars: int
 
     def probabilities(self, history: list[np.ndarray]) -> np.ndarray:
         """Each class's probability of ``history[0]``, which ``history[1]`` precedes, and so on."""
@@ -75,7 +82,7 @@ class ClassModels:
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words, and its log-likelihood in each class."""
-        words = _words(texts)
+        words = _words(texts, self.stem_chars)
         logs = np.log(self.probabilities(_history(words, len(self.levels))))
         text = owners(words.sizes)
         return words.sizes, np.stack([np.bincount(text, each, len(texts)) for each in logs.T], 1)
@@ -85,7 +92,8 @@ def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) ->
     """Count all of ``(text, label)`` in Spark, where a label is 0 or 1, and estimate the models."""
     names = [f"w{back}" for back in range(smoothing.order)]
     schema = ", ".join([*(f"{name} long" for name in names), "label byte", "context int"])
-    seen = examples.mapInArrow(partial(_occurrences, names=names), schema).distinct()
+    occurrences = partial(_occurrences, names=names, stem_chars=smoothing.stem_chars)
+    seen = examples.mapInArrow(occurrences, schema).distinct()
     per_class = [F.count_if(F.col("label") == label).alias(n) for label, n in enumerate(_COUNTS)]
     handed_down, levels = seen.groupBy(*names).agg(*per_class), []
     with workspace(examples.sparkSession) as store:
@@ -97,7 +105,8 @@ def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) ->
             discounted = counts.join(F.broadcast(telling), names[:order], "left")
             handed_down = discounted.groupBy(*names[: max(order - 1, 1)]).agg(*rests)
         pooled = store(handed_down.select("w0", (F.col("n0") + F.col("n1")).alias("n")))
-        return ClassModels(_shared_distribution(pooled, smoothing), tuple(levels))
+        shared = _shared_distribution(pooled, smoothing)
+    return ClassModels(shared, tuple(levels), smoothing.stem_chars)
 
 
 def _telling(counts: DataFrame, words: list[str], smoothing: Smoothing) -> DataFrame:
@@ -110,7 +119,9 @@ def _telling(counts: DataFrame, words: list[str], smoothing: Smoothing) -> DataF
 
     evidence = sum(deviance(F.col(n), total / sum(totals)) for n, total in zip(_COUNTS, totals))
     kept = [F.greatest(F.col(n) - smoothing.discount, F.lit(0)).alias(f"kept_{n}") for n in _COUNTS]
-    ranked = counts.where(evidence >= smoothing.min_evidence).orderBy(evidence.desc(), *words)
+    rates = [F.col(n) / total for n, total in zip(_COUNTS, totals)]
+    lopsided = counts.where(F.greatest(*rates) >= smoothing.min_ratio * F.least(*rates))
+    ranked = lopsided.where(evidence >= smoothing.min_evidence).orderBy(evidence.desc(), *words)
     return ranked.limit(smoothing.max_ngrams).select(*words, *kept)
 
 
@@ -140,8 +151,8 @@ def _shared_distribution(pooled: DataFrame, smoothing: Smoothing) -> Table:
     return Table.of(rows["w0"].to_numpy().view(np.uint64), chance[:, None], 1 - chance.sum())
 
 
-def _words(texts: pa.Array) -> Hashes:
-    return hash_words(pc.utf8_lower(texts), ALPHANUMERIC)
+def _words(texts: pa.Array, stem_chars: int) -> Hashes:
+    return hash_stems_and_endings(pc.utf8_lower(texts), ALPHANUMERIC, stem_chars)
 
 
 def _history(words: Hashes, length: int) -> list[np.ndarray]:
@@ -150,10 +161,12 @@ def _history(words: Hashes, length: int) -> list[np.ndarray]:
     return [np.where(place >= back, np.roll(words.values, back), 0) for back in range(length)]
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _occurrences(
+    batches: Iterator[pa.RecordBatch], names: list[str], stem_chars: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
-            words = _words(batch["text"][part])
+            words = _words(batch["text"][part], stem_chars)
             history = _history(words, len(names) + _CONTEXT_WORDS)
             columns = {name: values.view(np.int64) for name, values in zip(names, history)}
             label = np.repeat(batch["label"][part].to_numpy().astype(np.int8), words.sizes)

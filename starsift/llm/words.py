@@ -62,15 +62,24 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 def hash_words(texts: pa.Array, alphabet: np.ndarray) -> Hashes:
     """The maximal runs of the alphabet's bytes in each text."""
     data, bounds = as_bytes(texts)
-    inside = alphabet[data]
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[bounds] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
+    starts, ends = _word_spans(alphabet[data], bounds)
     return Hashes(hash_spans(data, starts, ends), np.searchsorted(starts, bounds))
 
 
+def hash_stems_and_endings(texts: pa.Array, alphabet: np.ndarray, stem_chars: int) -> Hashes:
+    """Like ``hash_words``, but a word of more than ``stem_chars`` characters is cut in two."""
+    data, bounds = as_bytes(texts)
+    starts, ends = _word_spans(alphabet[data], bounds)
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    after_stems = characters.take(np.searchsorted(characters, starts) + stem_chars, mode="clip")
+    cuts = np.minimum(after_stems, ends)
+    starts, ends = np.column_stack([starts, cuts]).ravel(), np.column_stack([cuts, ends]).ravel()
+    parts = np.flatnonzero(starts < ends)
+    # An ending differs from the word that is spelled like it.
+    values = hash_spans(data, starts[parts], ends[parts]) + (parts % 2).astype(np.uint64)
+    return Hashes(values, np.searchsorted(starts[parts], bounds))
+
+
 def shingles(words: Hashes, width: int) -> Hashes:
     """Every run of ``width`` words; a shorter text is one shingle, and one without words none."""
     counts = np.maximum(words.sizes - width + 1, np.minimum(words.sizes, 1))
@@ -80,3 +89,10 @@ def shingles(words: Hashes, width: int) -> Hashes:
         longer = chain(values, words.values.take(firsts + step, mode="clip"))
         values = np.where(firsts + step < ends, longer, values)
     return Hashes(values, bounds_of(counts))
+
+
+def _word_spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[bounds] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1

@@ -46,7 +46,7 @@ def hashes(text):
 
 def test_probabilities_are_those_of_interpolated_kneser_ney(spark):
     examples = local_table(spark, [("a b a c a b", 0), ("a c c", 1)], "text string, label int")
-    models = fit_class_models(examples, Smoothing(discount=0.5, min_evidence=-1))
+    models = fit_class_models(examples, Smoothing(discount=0.5, min_ratio=1, min_evidence=-1))
     # Class 0 has three bigrams that end in "a" and one each in "b" and "c"; each hands down a half.
     # The five words of both classes hand a half each to the shared level.
     shared = (0.5 - 0.25) / (2.5 + 1)
@@ -68,6 +68,12 @@ def test_unlabelled_documents_are_told_apart(spark, model, corpus):
     assert np.mean([row.predicted == (row.doc_id % 4 == 0) for row in scored]) >= 0.98
 
 
+def test_an_unseen_inflection_backs_off_to_its_stem(spark, model, corpus):
+    texts = [f"blyxxé {corpus[1]} blyxxing blyxxers", f"oblyxx {corpus[1]} reblyxx unblyxx"]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    assert [row.predicted for row in scored.collect()] == [1, 0]
+
+
 def test_odd_texts_get_scores_and_the_end_of_a_long_one_counts(spark, model, corpus):
     clean = " ".join(corpus[1::4] * 10)
     texts = [None, "", " ... ", clean, clean + " ZORX quux" * 5_000, corpus[0], corpus[0]]
