@@ -66,20 +66,23 @@ class ChosenPath:
     def descend(
         self, nodes: np.ndarray, texts: np.ndarray, tokens: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """From pairs of a node and a row of ``tokens``, the pairs that are one pass further down."""
+        """From pairs of a node and a row of ``tokens``, the pairs one pass further down."""
         whole, extra = divmod(100 / self.percent, 1)
         for _ in range(self.levels_per_pass):
             n_branches = int(whole) + (mix(nodes) < extra * 2.0**64)
             branch = ranges(np.ones_like(n_branches), n_branches).astype(np.uint64)
-            choice, texts = chain(np.repeat(nodes, n_branches), branch), np.repeat(texts, n_branches)
-            nodes = chain(choice, tokens[texts, (choice % np.uint64(self.n_tokens)).astype(np.intp)])
+            choice = chain(np.repeat(nodes, n_branches), branch)
+            position = (choice % np.uint64(self.n_tokens)).astype(np.intp)
+            texts = np.repeat(texts, n_branches)
+            nodes = chain(choice, tokens[texts, position])
         return nodes, texts
 
     def link(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """Compare all the sets in full, and give each the first that it reaches through links."""
         sizes, shared = np.array([len(each) for each in sets]), overlaps(sets)
         # This is 100 * shared >= percent * union, without a second matrix of counts.
-        linked = (100 + self.percent) * shared - self.percent * sizes >= self.percent * sizes[:, None]
+        scaled = self.percent * sizes
+        linked = (100 + self.percent) * shared - scaled >= scaled[:, None]
         np.fill_diagonal(linked, False)
         firsts, waiting = np.arange(len(sets)), linked.any(axis=1)
         while waiting.any():

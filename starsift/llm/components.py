@@ -36,7 +36,8 @@ def _step(edges: DataFrame, parents: DataFrame) -> DataFrame:
     parents = broadcast_if_small(parents)
     joined = edges.join(parents, "vertex").join(parents.toDF("root", "above"), "root", "left")
     to_parent = F.col("root") == F.col("parent")
-    ends = F.when(to_parent, F.col("vertex")).otherwise(F.col("parent")), F.coalesce("above", "root")
+    start = F.when(to_parent, F.col("vertex")).otherwise(F.col("parent"))
+    ends = start, F.coalesce("above", "root")
     moved = ~to_parent | F.col("above").isNotNull()
     return (
         joined.groupBy(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("root"))

@@ -98,16 +98,17 @@ def drop_contaminated(
     return matched.where(F.size(name) == 0).drop(name)
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> tuple[DataFrame, str]:
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, rule: Containment
+) -> tuple[DataFrame, str]:
     joined, match = look_up(docs, content_key(text_or_empty()), _candidates(docs, benchmark, rule))
     items, name = F.col(match)["items"], unused_name(joined, "verified")
     measure = text_udf(partial(_containments, rule=rule), "array<double>")
     measured = joined.withColumn(
         name, measure(F.when(items.isNotNull(), F.col("text")), items["text"])
     )
-    pairs = F.transform(
-        name,
-        lambda share, at: F.struct(items[at]["item_id"].alias("item_id"), share.alias("containment")),
+    pairs = F.arrays_zip(
+        F.coalesce(items["item_id"], F.array()).alias("item_id"), F.col(name).alias("containment")
     )
     matches = F.filter(pairs, lambda pair: pair["containment"].isNotNull())
     return measured.withColumn(name, F.sort_array(matches)).drop(match), name

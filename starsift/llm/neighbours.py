@@ -49,7 +49,9 @@ class Search:
     seed: int = 0
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's nearest rows other than its own id.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. The score is the exact
@@ -140,7 +142,8 @@ def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:
     n_own = F.when(is_query, F.col("query_blocks")).otherwise(F.col("row_blocks"))
     n_other = F.col("query_blocks") + F.col("row_blocks") - n_own
     own, other = F.pmod(F.xxhash64("vec_id"), n_own), F.col("other")
-    tile = F.when(is_query, F.xxhash64("leaf", own, other)).otherwise(F.xxhash64("leaf", other, own))
+    blocks = F.when(is_query, F.array(own, other)).otherwise(F.array(other, own))
+    tile = F.xxhash64("leaf", blocks)
     return (
         # The sample's size bounds the number of leaves.
         entries.join(F.broadcast(sizes.where("query_blocks > 0 AND row_blocks > 0")), "leaf")
@@ -179,11 +182,8 @@ def _rank_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Record
 def _rank_all(
     batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
-    shortlists = (
-        _shortlist(query_ids, queries, rows["vec_id"].to_numpy(), _unit_vectors(rows["embedding"]), k)
-        for rows in batches
-    )
-    return _merged(shortlists, k)
+    blocks = ((rows["vec_id"].to_numpy(), _unit_vectors(rows["embedding"])) for rows in batches)
+    return _merged((_shortlist(query_ids, queries, *block, k) for block in blocks), k)
 
 
 def _shortlist(

@@ -46,9 +46,10 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return fit_toxicity(docs, labels.where(~is_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents, without the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_documents(spark, data_dir), labels)
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -77,8 +78,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the held-out labels."""
-    docs = read_documents(spark, data_dir)
-    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -146,3 +146,12 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     write_warc(read_table(spark, data_dir, "pages"), folder)
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     return read_warc(spark, folder).select(*columns)
+
+
+ARCHIVED_PAGES_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+        if(strlen(payload) >= 1000 AND page_id < last, 'revisit', 'response') AS record_type,
+        if(record_type = 'revisit', last, NULL) AS refers_to
+    FROM (
+        SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS last
+        FROM pages)"""

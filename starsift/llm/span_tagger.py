@@ -77,7 +77,7 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """State 0 is outside a span; ``2k + 1`` begins one of kind ``k``, and ``2k + 2`` continues it."""
+    """State 0 is outside a span, ``2k + 1`` begins one of kind ``k``, and ``2k + 2`` goes on."""
 
     kinds: tuple[str, ...]
     lexicon: pd.Index
@@ -90,9 +90,9 @@ class SpanTagger:
         firsts = np.searchsorted(tokens.text, np.arange(len(texts) + 1))
         states = np.zeros(len(tokens.text), np.int64)
         for first, end, own in zip(firsts, firsts[1:], spans):
+            starts, ends = tokens.starts[first:end], tokens.ends[first:end]
             for span in own:
-                inside = (tokens.ends[first:end] > span.start) & (tokens.starts[first:end] < span.end)
-                covered = first + np.flatnonzero(inside)
+                covered = first + np.flatnonzero((ends > span.start) & (starts < span.end))
                 states[covered] = 2 * kinds.index(span.kind) + 2
                 states[covered[:1]] -= 1
         words, counts = np.unique(tokens.words, return_counts=True)

@@ -61,7 +61,8 @@ def write_warc(
     require_absent(spark, folder)
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
-    captures = pages.select("page_id", _target_uri().alias("url"), text_or_empty("html").alias("html"))
+    captures = pages.select("page_id", _target_uri(), text_or_empty("html"))
+    captures = captures.toDF("page_id", "url", "html")
     with workspace(spark) as store:
         originals = store(_originals(captures, archiving.min_revisit_bytes))
         matched, match = look_up(captures, content_key(F.col("html")), originals)
@@ -82,7 +83,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``record_type``, ``record_id``, ``refers_to`` (a page id),
     ``payload``, ``payload_bytes`` and ``payload_digest`` (hexadecimal SHA-1). For a response the
-    last two are computed from what was read; a revisit has no payload and states them in its headers.
+    last two are computed from what was read; a revisit has no payload and only states them.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
     records = files.select("content").mapInArrow(
@@ -133,7 +134,8 @@ def _record(original: Column, date: str) -> Column:
 
     def record_id(page_id: Column, url: Column) -> Column:
         name = F.md5(F.concat_ws(" ", page_id, url, digest))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        uuid = "<urn:uuid:$1-$2-3$3-8$4-$5>"
+        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", uuid)
 
     http = header(
         "HTTP/1.1 200 OK",
@@ -155,7 +157,8 @@ def _record(original: Column, date: str) -> Column:
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.octet_length(block),
     }
-    return F.concat(header("WARC/1.1", fields), block, F.lit("\r\n\r\n")).cast("binary").alias("record")
+    record = F.concat(header("WARC/1.1", fields), block, F.lit("\r\n\r\n"))
+    return record.cast("binary").alias("record")
 
 
 def _dictionary(captures: DataFrame, date: str, archiving: Archiving) -> bytes:
@@ -167,7 +170,8 @@ def _dictionary(captures: DataFrame, date: str, archiving: Archiving) -> bytes:
         chosen = rows.orderBy(draw).limit(archiving.sample_records)
         samples = chosen.select(F.substring(record, 1, archiving.sample_bytes)).toArrow()[0]
         if len(samples):
-            return train_dictionary(samples.to_pylist(), archiving.dictionary_bytes, archiving.level)
+            size, level = archiving.dictionary_bytes, archiving.level
+            return train_dictionary(samples.to_pylist(), size, level)
     return b""
 
 

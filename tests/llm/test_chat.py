@@ -53,7 +53,8 @@ def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     parts = [*template.controls, *(control[1:] for control in template.controls), *"<[\\\\$1\n"]
     texts = [("".join(random.choices(parts, k=8)),) for _ in range(2_000)]
     escaped = template.escape(F.col("text"))
-    rows = local_table(spark, texts, "text string").select("text", escaped, template.unescape(escaped))
+    rows = local_table(spark, texts, "text string")
+    rows = rows.select("text", escaped, template.unescape(escaped))
     for text, hidden, restored in rows.collect():
         assert restored == text and not any(control in hidden for control in template.controls)
 

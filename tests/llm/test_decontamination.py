@@ -43,7 +43,8 @@ def test_exactly_the_contained_items_are_found(spark):
     for item in items * 12:
         words, filler = item.split(" "), prose(random, random.choice([0, 30, 900]))
         cut = random.randrange(len(words) // 3 + 1)
-        copies = [edited(random, item, 1), " ".join(words[cut:]), " ".join(words[cut:] + words[:cut])]
+        rotated = " ".join(words[cut:] + words[:cut])
+        copies = [edited(random, item, 1), " ".join(words[cut:]), rotated]
         texts.append(f"{filler} {random.choice(copies)} {prose(random, 5)}")
     benchmark = [*enumerate(items), (20, items[4]), (21, None), (22, "?")]
     docs = documents(spark, [(at % 7 or None, text) for at, text in enumerate(texts + texts[:9])])

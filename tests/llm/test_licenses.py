@@ -49,7 +49,7 @@ def test_phrases_and_notices_are_found_in_odd_texts(spark):
         ("Released under the Apache License.", 5, [(3, "apache")], []),
         ("All rights.\nReserved.", 3, [], []),
         (wrapped, 21, [], ["bsd"]),
-        ("word " * 200_000 + "CC BY-NC licensed under", 200_005, [(200_000, "cc-by")], ["cc-by-nc"]),
+        ("a " * 200_000 + "CC BY-NC licensed under", 200_005, [(200_000, "cc-by")], ["cc-by-nc"]),
     ] * 2
     docs = documents(spark, [(None, text) for text, *_ in cases])
     found = [

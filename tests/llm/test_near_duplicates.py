@@ -40,7 +40,8 @@ def test_pairs_at_the_threshold_share_a_node_of_the_deepest_level():
     join, random, met = ChosenPath(width=1), Random(1), []
     for _ in range(300):
         words = [f"w{number}" for number in random.sample(range(10**9), 100)]
-        tokens = join.minwise_tokens(join.shingles(pa.array([" ".join(words[:90]), " ".join(words[10:])])))
+        pair = pa.array([" ".join(words[:90]), " ".join(words[10:])])
+        tokens = join.minwise_tokens(join.shingles(pair))
         nodes = np.tile(np.arange(1, join.n_trees + 1, dtype=np.uint64), 2)
         texts = np.repeat([0, 1], join.n_trees)
         for _ in range(join.passes):

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -30,8 +32,8 @@ def test_recall_against_brute_force_with_a_third_of_the_rows_alike(spark):
     cosines = unit(vectors) @ unit(vectors).T
     np.fill_diagonal(cosines, -np.inf)
     truth = np.argsort(-cosines.round(12), axis=1, kind="stable")[:, :5]
-    assert sorted(row[:2] for row in found) == [(q, r + 1) for q in range(0, 3_000, 10) for r in range(5)]
-    assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-12) for row in found)
+    assert sorted(row[:2] for row in found) == list(product(range(0, 3_000, 10), range(1, 6)))
+    assert max(abs(row.score - cosines[row.query_id, row.vec_id]) for row in found) < 1e-12
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     assert np.mean([row.vec_id in truth[row.query_id] for row in found if row.query_id % 3]) >= 0.9
     alike = [row for row in found if row.query_id % 3 == 0]

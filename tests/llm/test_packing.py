@@ -95,4 +95,5 @@ def test_repeated_rows_get_a_place_each_and_unfit_ones_none(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(), 8, 2), 8).collect() == []
+    pieces = token_pieces(documents(spark, []), tokenizer_file(), 8, 2)
+    assert pack_pieces(pieces, 8).collect() == []

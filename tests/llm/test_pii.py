@@ -97,7 +97,9 @@ def test_personal_data_goes_and_clean_text_stays(spark, tagger):
     assert_extras_survive(find_pii(docs, tagger))
 
 
-@pytest.mark.parametrize("examples", [[], [(None, None), ("a b", None), ("c", [(None, 0, 1), None])]])
+@pytest.mark.parametrize(
+    "examples", [[], [(None, None), ("a b", None), ("c", [(None, 0, 1), None])]]
+)
 def test_a_tagger_without_labelled_spans_leaves_it_to_the_patterns(spark, examples):
     untrained = fit_pii_tagger(table(spark, examples, EXAMPLE_SCHEMA))
     found = find_pii(documents(spark, [(1, "Dr. Anna Berg a@b.cd")]), untrained).first()

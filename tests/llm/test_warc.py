@@ -33,7 +33,8 @@ def test_each_file_has_the_dictionary_and_then_a_frame_per_record(archives):
         decompressor, frames = split_dictionary(archive)
         with_dictionary += len(frames)
         while frames != EMPTY_FRAME:
-            parameters, one_frame = zstandard.get_frame_parameters(frames), decompressor.decompressobj()
+            parameters = zstandard.get_frame_parameters(frames)
+            one_frame = decompressor.decompressobj()
             record, frames = one_frame.decompress(frames), one_frame.unused_data
             assert parameters.dict_id and parameters.has_checksum
             assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"</p>\r\n\r\n")
