@@ -24,8 +24,8 @@ from starsift.sources.versions import VersionedFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the labelled ones finds toxic."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
