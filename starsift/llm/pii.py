@@ -1,5 +1,6 @@
 """Finding and redacting personal data, by fixed patterns and a conditional random field."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -40,7 +41,8 @@ def find_pii(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     A null or empty text has no spans. Each row is judged alone, and no rows give no rows.
     """
-    return with_fields(docs, F.struct(_spans(tagger).alias("spans")))
+    spans = text_udf(partial(_find_spans, tagger=tagger), _SPANS)("text")
+    return with_fields(docs, F.struct(spans.alias("spans")))
 
 
 def redact_pii(docs: DataFrame, tagger: SpanTagger, length_column: str | None = None) -> DataFrame:
@@ -50,29 +52,11 @@ def redact_pii(docs: DataFrame, tagger: SpanTagger, length_column: str | None =
     it gets the new length of each text that changed. A null text stays null, and all other columns
     and all rows stay as they are.
     """
-    spans = unused_name(docs, "spans")
-    found = docs.withColumn(spans, _spans(tagger))
-    result = found.withColumn("text", redacted(F.col("text"), F.col(spans)))
+    name = unused_name(docs, "redacted")
+    result = docs.withColumn(name, text_udf(partial(_redact, tagger=tagger), "string")("text"))
     if length_column in docs.columns:
-        length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col(length_column))
-        result = result.withColumn(length_column, length)
-    return result.drop(spans)
-
-
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with markers in place of the spans, which must be ordered by start."""
-
-    def advance(state: Column, span: Column) -> Column:
-        gap = F.substr(text, state["end"] + 1, span["start"] - state["end"])
-        piece = F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        pieces = F.array_append(state["pieces"], F.when(span["start"] >= state["end"], piece))
-        return F.struct(pieces.alias("pieces"), F.greatest(state["end"], span["end"]).alias("end"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["pieces"], ""), F.substr(text, state["end"] + 1))
-
-    start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("end"))
-    return F.aggregate(spans, start, advance, finish)
+        result = result.withColumn(length_column, F.coalesce(F.length(name), length_column))
+    return result.withColumn("text", F.coalesce(name, "text")).drop(name)
 
 
 def pattern_counts(spans: Column) -> list[Column]:
@@ -85,17 +69,28 @@ def pattern_counts(spans: Column) -> list[Column]:
     return [count(kind) for kind in PATTERN_KINDS]
 
 
-def _spans(tagger: SpanTagger) -> Column:
-    return text_udf(partial(_find_spans, tagger=tagger), _SPANS)("text")
-
-
-def _find_spans(texts: pa.Array, tagger: SpanTagger) -> pa.Array:
-    found = []
+def _all_spans(texts: pa.Array, tagger: SpanTagger) -> Iterator[tuple[str, list[tuple]]]:
     for text, tagged in zip(texts.fill_null("").to_pylist(), tagger.tag(texts)):
         matched, taken = pattern_spans(text), bytearray(len(text))
         for _, start, end in matched:
             taken[start:end] = b"\1" * (end - start)
         added = [span for span in tagged if not any(taken[span.start : span.end])]
         spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
-        found.append(sorted(spans, key=lambda span: span[1]))
-    return pa.array(found, _ARROW_SPANS)
+        yield text, sorted(spans, key=lambda span: span[1])
+
+
+def _find_spans(texts: pa.Array, tagger: SpanTagger) -> pa.Array:
+    return pa.array([spans for _, spans in _all_spans(texts, tagger)], _ARROW_SPANS)
+
+
+def _redact(texts: pa.Array, tagger: SpanTagger) -> pa.Array:
+    """The texts with markers in place of their spans. One that has none isn't sent back."""
+    results = []
+    for text, spans in _all_spans(texts, tagger):
+        pieces, done = [], 0
+        for kind, start, end, _ in spans:
+            if start >= done:
+                pieces += text[done:start], f"[{kind.upper()}]"
+            done = max(done, end)
+        results.append("".join([*pieces, text[done:]]) if spans else None)
+    return pa.array(results, pa.string())

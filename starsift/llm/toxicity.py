@@ -50,7 +50,7 @@ def fit_toxicity(
 
     At most ``max_labels_per_class`` ids of each class are used, chosen by hash; that bounds their
     broadcast, so the corpus is not shuffled. The language models are counted on four fifths of
-    the texts, and the curve is fitted on the other fifth.
+    the texts, and the curve is fitted on the other fifth, up to twice that bound.
 
     Rows with a null id, label or text teach nothing. Repeated labels count once, and an id with
     both labels counts for both. Without an example of each class, every text is ordinary.
@@ -68,7 +68,8 @@ def fit_toxicity(
         calibrates = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
         model = ToxicityModel(fit_class_models(examples.where(~calibrates), smoothing))
         judged = score_toxicity(examples.where(calibrates), model)
-        points = judged.select("log_ratio", "label", F.xxhash64("text")).distinct().toArrow()
+        points = judged.select("log_ratio", "label", F.xxhash64("text").alias("draw")).distinct()
+        points = points.orderBy("draw", "label").limit(2 * max_labels_per_class).toArrow()
     ratios, outcomes = points["log_ratio"].to_numpy(), points["label"].to_numpy()
     if len(set(outcomes)) < 2:
         return model
