@@ -1,3 +1,3 @@
 """Profile, clean, model and report on large collections of product reviews with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

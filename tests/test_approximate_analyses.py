@@ -57,12 +57,12 @@ def test_vocabulary_size_is_within_five_percent(spark, data_dir):
         assert abs(row.n_distinct - n_distinct) <= 0.05 * n_distinct
 
 
-def test_the_sample_is_a_repeatable_tenth_of_every_rating(spark, data_dir):
+@pytest.mark.parametrize("group", ["star_rating", "product_category"])
+def test_the_sample_is_a_repeatable_tenth_of_every_group(spark, data_dir, group):
     usable = run_sql(data_dir, f"SELECT * FROM {sql.USABLE}")
     first, second = (preparation.sample_reviews(spark, data_dir).collect() for _ in range(2))
     assert first == second
     assert Counter(map(tuple, first)) <= Counter(usable)
-    drawn = Counter(row.star_rating for row in first)
-    ratings = run_sql(data_dir, f"SELECT star_rating, count(*) FROM {sql.USABLE} GROUP BY 1")
-    for rating, size in ratings:
-        assert abs(drawn[rating] - 0.1 * size) <= 1.6 * math.sqrt(size) + 3
+    drawn = Counter(row[group] for row in first)
+    for value, size in run_sql(data_dir, f"SELECT {group}, count(*) FROM {sql.USABLE} GROUP BY 1"):
+        assert abs(drawn[value] - 0.1 * size) <= 1.6 * math.sqrt(size) + 3
