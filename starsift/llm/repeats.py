@@ -2,8 +2,8 @@
 
 Suffixes that are equal through ``window`` bytes must meet in one task, and shuffling each on its
 own would move the corpus ``window`` times. So the first pass buckets a suffix by the minimizer of
-its window. Neighbouring suffixes mostly share that, and travel as one *run*. Only the runs of
-buckets with two suffixes or more fetch their bytes, and tasks radix-sort those. Hashes thus decide
+its window. Neighbouring suffixes mostly share that, and travel as one *run*. Only the runs whose
+minimizer occurs twice or more fetch their bytes, and tasks radix-sort those. Hashes thus decide
 only where a suffix is sorted; equality is always decided on bytes.
 
 A hot bucket is sorted in slices. Each slice settles the repeats that it sees and passes one suffix
@@ -23,7 +23,6 @@ from starsift.llm.batches import (
     cut_bytes,
     owners,
     ranges,
-    run_bounds,
     slices,
     text_slices,
     whole_groups,
@@ -37,7 +36,7 @@ from starsift.llm.frames import (
     with_fields,
     workspace,
 )
-from starsift.llm.suffix_sort import DIGIT_BYTES, minimizers, sort_suffixes
+from starsift.llm.suffix_sort import DIGIT_BYTES, minimizer_runs, sort_suffixes
 from starsift.sources.scratch import materialize, temporary_table
 
 # A longer text is searched in overlapping pieces, which different tasks can take.
@@ -45,7 +44,7 @@ _PIECE_SUFFIXES = 1 << 18
 # So many suffixes are hashed or sorted at a time.
 _BATCH_SUFFIXES = 1 << 17
 
-_RUNS = "key binary, start int, bucket long, first int, n_suffixes int"
+_RUNS = "key binary, start int, bucket long, first int, n_suffixes int, n_seeds int"
 _SEGMENTS = "bucket long, n_slices long, key binary, start int, data binary"
 _OUTCOMES = "key binary, start int, end int, data binary"
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start int, end int>>, kept binary"
@@ -99,8 +98,8 @@ def _sort_level(
     # Once the seed is the window, a bucket is one window, sent once by each earlier slice.
     n_slices = F.ceil(F.col("size") / slice_suffixes) if seed < window else F.lit(1).cast("long")
     with temporary_table(runs) as runs:
-        sizes = runs.groupBy("bucket").agg(F.sum("n_suffixes").alias("size"))
-        shared = store(sizes.where("size > 1").select("bucket", n_slices.alias("n_slices")))
+        sizes = runs.groupBy("bucket").sum("n_suffixes", "n_seeds").toDF("bucket", "size", "seeds")
+        shared = store(sizes.where("seeds > 1").select("bucket", n_slices.alias("n_slices")))
         run = F.struct("bucket", "n_slices", "first", "n_suffixes")
         wanted = runs.join(shared, "bucket").groupBy("key", "start")
         wanted = store(wanted.agg(F.collect_set(run).alias("runs")))
@@ -125,19 +124,15 @@ def _list_runs(
     for batch in batches:
         for part in text_slices(batch["data"], _BATCH_SUFFIXES):
             pieces = batch[part]
-            data, bounds = as_bytes(pieces["data"])
-            counts = np.diff(bounds) - window + 1
-            starts, piece = ranges(bounds[:-1], counts), owners(counts)
-            buckets = minimizers(data, window, seed)[starts].view(np.int64)
-            edges = run_bounds(piece, buckets)
-            heads = edges[:-1]
+            runs = minimizer_runs(*as_bytes(pieces["data"]), window, seed)
             yield pa.record_batch(
                 {
-                    "key": pieces["key"].take(piece[heads]),
-                    "start": pieces["start"].take(piece[heads]),
-                    "bucket": buckets[heads],
-                    "first": (starts[heads] - bounds[piece[heads]]).astype(np.int32),
-                    "n_suffixes": np.diff(edges).astype(np.int32),
+                    "key": pieces["key"].take(runs.text),
+                    "start": pieces["start"].take(runs.text),
+                    "bucket": runs.minimizer.view(np.int64),
+                    "first": runs.first.astype(np.int32),
+                    "n_suffixes": runs.n_suffixes.astype(np.int32),
+                    "n_seeds": runs.n_seeds.astype(np.int32),
                 }
             )
 

@@ -1,8 +1,10 @@
 """What one task does in the search for repeated windows: bucket suffixes, and radix-sort them."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-from starsift.llm.batches import eight_bytes_at, owners, run_bounds
+from starsift.llm.batches import bounds_of, eight_bytes_at, owners, ranges, run_bounds
 from starsift.llm.words import GOLDEN, mix
 
 DIGIT_BYTES = 8
@@ -34,18 +36,38 @@ def sort_suffixes(
     return starts, run_bounds(groups)
 
 
-def minimizers(data: np.ndarray, window: int, seed: int) -> np.ndarray:
-    """For the window at every position, the smallest hash of its substrings of ``seed`` bytes.
+class Runs(NamedTuple):
+    """Runs of neighbouring suffixes whose windows have the same minimizer.
 
-    Equal windows get equal values, and so do long runs of neighbouring ones.
+    ``n_seeds`` says how often the minimizer occurs in a run's bytes. Where that is once, it stands
+    at another place in each window, and so no two of them are equal.
     """
-    hashes = mix(eight_bytes_at(data)[: len(data) - DIGIT_BYTES + 1])
+
+    text: np.ndarray
+    first: np.ndarray
+    n_suffixes: np.ndarray
+    minimizer: np.ndarray
+    n_seeds: np.ndarray
+
+
+def minimizer_runs(data: np.ndarray, bounds: np.ndarray, window: int, seed: int) -> Runs:
+    """A window's minimizer is the smallest hash of its substrings of ``seed`` bytes."""
+    seeds = mix(eight_bytes_at(data)[: len(data) - DIGIT_BYTES + 1])
     for step in _doublings(DIGIT_BYTES, seed):
-        hashes = hashes[:-step] * GOLDEN + hashes[step:]
-        hashes ^= hashes >> np.uint64(29)
+        seeds = seeds[:-step] * GOLDEN + seeds[step:]
+        seeds ^= seeds >> np.uint64(29)
+    smallest = seeds
     for step in _doublings(1, window - seed + 1):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-    return hashes
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+
+    counts = np.diff(bounds) - window + 1
+    starts, texts = ranges(bounds[:-1], counts), owners(counts)
+    edges = run_bounds(texts, smallest[starts])
+    heads, text, sizes = starts[edges[:-1]], texts[edges[:-1]], np.diff(edges)
+    reach = sizes + window - seed
+    is_minimizer = seeds[ranges(heads, reach)] == np.repeat(smallest[heads], reach)
+    n_seeds = np.add.reduceat(is_minimizer, bounds_of(reach)[:-1], dtype=np.int64)
+    return Runs(text, heads - bounds[text], sizes, smallest[heads], n_seeds)
 
 
 def _doublings(length: int, target: int) -> list[int]:
