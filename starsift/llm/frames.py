@@ -61,7 +61,8 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame,
     key_name, name = unused_name(rows, "table_key"), unused_name(rows, "match")
     values = F.struct(*(column for column in table.columns if column != "key"))
     packed = table.select(F.col("key").alias(key_name), values.alias(name))
-    return rows.join(packed, key == F.col(key_name), "left").drop(key_name), name
+    # With the key as a column of its own, the text that it digests is shuffled only if it is used.
+    return rows.withColumn(key_name, key).join(packed, key_name, "left").drop(key_name), name
 
 
 def text_udf(

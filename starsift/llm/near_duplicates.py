@@ -78,16 +78,19 @@ def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Da
 
 
 def _verdicts(docs: DataFrame, join: ChosenPath) -> DataFrame:
-    """A stored row per text with words: ``key``, ``n_shingles``, ``component_id``, ``is_keeper``."""
+    """A stored ``(key, n_shingles, component_id, is_keeper)`` for each text with words."""
     keyed = docs.select("doc_id", "text", content_key(text_or_empty()).alias("key"))
     with workspace(docs.sparkSession) as store:
-        vertices = store(_vertices(keyed, join))
-        members = store(_groups(vertices, join, store))
+        with workspace(docs.sparkSession) as store_briefly:
+            embedded = store_briefly(_vertices(keyed, join))
+            members = store(_groups(embedded, join, store_briefly))
+            vertices = store(embedded.drop("tokens"))
         wanted = store(vertices.join(members, "vertex", "semi").select("key", "vertex"))
-        texts = store(keyed.join(wanted, "key").groupBy("vertex").agg(F.first("text").alias("text")))
+        copies = keyed.join(wanted.hint("shuffle_hash"), "key")
+        texts = store(copies.groupBy("vertex").agg(F.first("text").alias("text")))
         roots = _link_groups(members, texts, join, store)
 
-        rooted = vertices.drop("tokens").join(roots, "vertex", "left")
+        rooted = vertices.join(roots, "vertex", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "vertex"))
         seniority = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
         keepers = store(rooted.groupBy("root").agg(F.min(seniority).alias("keeper")))
@@ -195,7 +198,8 @@ def _descend(batches: Iterator[pa.RecordBatch], join: ChosenPath) -> Iterator[pa
             tokens = as_bytes(rows["tokens"])[0].view(np.uint32).reshape(len(rows), -1)
             nodes = rows["nodes"].flatten().to_numpy().view(np.uint64)
             nodes, row = join.descend(nodes, owners(n_nodes[part]), tokens)
-            yield pa.record_batch({"node": nodes.view(np.int64), "vertex": rows["vertex"].take(row)})
+            vertices = rows["vertex"].take(row)
+            yield pa.record_batch({"node": nodes.view(np.int64), "vertex": vertices})
 
 
 def _compare(batches: Iterator[pa.RecordBatch], join: ChosenPath) -> Iterator[pa.RecordBatch]:
