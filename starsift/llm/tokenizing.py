@@ -1,6 +1,9 @@
 """Cutting documents into pieces of token ids."""
 
+import codecs
 import json
+import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -18,12 +21,17 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
 _SLICE_BYTES = 4 << 20
-_CALL_BYTES = 16 << 10
+_WORDS_PER_CALL = 256
 _CACHE_BYTES = 32 << 20
 
-# Bytes that no white space begins with in UTF-8, and bytes that are an ASCII letter.
+# In UTF-8: bytes that begin no white space, that are a letter, and that end one after byte 0xC3.
 _VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ACCENTED = np.array([chr(byte + 64).isalpha() for byte in range(256)])
+# A word that a byte-level pre-tokenizer leaves whole, and the character that it writes per byte.
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_SPELLING = "".join(map(chr, range(256))).translate(dict(zip(_UNPRINTABLE, range(256, 512))))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -46,14 +54,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 class CachedTokenizer:
     """Gives the ids of a ``tokenizers`` model, asking it once per distinct word where that is safe.
 
-    A byte-level pre-tokenizer always cuts before a space that precedes a visible character, and
-    between a letter and a comma or full stop. Any other kind of tokenizer sees whole texts.
+    A byte-level pre-tokenizer always cuts before a space that precedes a visible character, between
+    a letter and a comma or full stop, and where a line starts visibly after a full stop. A word of
+    Latin letters needs no more cutting, and goes straight to the model. Any other kind of tokenizer
+    sees whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._bare_model = Tokenizer(self._tokenizer.model)
         self._by_word = _cuts_between_words(json.loads(definition))
         self._forget()
 
@@ -70,19 +83,36 @@ class CachedTokenizer:
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = np.array(pc.index_in(distinct, self._words).fill_null(-1))
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        asked = [self._ask(new[part]) for part in text_slices(new, _CALL_BYTES)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *asked])
+        # Looking the known words up among the slice's builds the smaller of the two hash tables.
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(places < 0)
+        texts = distinct.take(new).cast(pa.large_string())
+        is_plain = pc.match_substring_regex(texts, f"^{_PLAIN_WORD}$").to_numpy(False)
+        is_plain &= self._by_word
+        for chosen, ask in ((new[is_plain], self._merge), (new[~is_plain], self._ask)):
+            places[chosen] = len(self._words) + np.arange(len(chosen))
+            self._words = pa.concat_arrays([self._words, distinct.take(chosen)])
+            self._ids = pa.concat_arrays([self._ids, ask(distinct.take(chosen).to_numpy(False))])
         return self._ids.take(places)
 
-    def _ask(self, words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.large_string()).to_pylist()
-        encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, pa.array(encoded.ids, pa.uint32()))
+    def _ask(self, words: np.ndarray) -> pa.Array:
+        texts = [word.decode() for word in words]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([each.ids for each in encoded], self._ids.type)
+
+    def _merge(self, words: np.ndarray) -> pa.Array:
+        """Many plain words go to the model as one, each ended by a byte that merges with none."""
+        ids = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            joined = b"\0".join([*words[start : start + _WORDS_PER_CALL], b""])
+            spelled, _ = codecs.charmap_decode(joined, "strict", _SPELLING)
+            ids += self._bare_model.encode_batch_fast([spelled])[0].ids
+        ids = np.array(ids, np.uint32)
+        ends = np.flatnonzero(ids == self._bare_model.token_to_id(_SPELLING[0]))
+        bounds = np.append(0, ends - np.arange(len(ends)))
+        return pa.LargeListArray.from_arrays(bounds, np.delete(ids, ends))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
@@ -90,20 +120,28 @@ class CachedTokenizer:
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & _VISIBLE[data[1:]]
-    is_cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & _LETTER[data[:-1]]
+    is_cut, visible = np.zeros(len(data) + 1, bool), _VISIBLE[data]
+    is_cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+    before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    last, lead = data[before_stops], data.take(before_stops - 1, mode="clip")
+    is_cut[before_stops + 1] = _LETTER[last] | (lead == 0xC3) & _ACCENTED[last]
+    is_cut[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & visible[2:]
     return is_cut
 
 
 def _cuts_between_words(config: dict) -> bool:
     def is_self_contained(token: dict) -> bool:
         cut = _word_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any()
-        return not (cut or token["lstrip"] or token["rstrip"] or token["single_word"])
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (cut or looks_around or re.fullmatch(_PLAIN_WORD, token["content"]))
 
-    splitter = config.get("pre_tokenizer") or {}
+    splitter, model = config.get("pre_tokenizer") or {}, config["model"]
+    sees_word_ends = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
-        config.get("normalizer") is None
+        model.get("type") == "BPE"
+        and not any(map(model.get, sees_word_ends))
+        and [token for token in model["vocab"] if _SPELLING[0] in token] == [_SPELLING[0]]
+        and config.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")

@@ -33,8 +33,8 @@ def assert_gapless(rows, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_word_cache_changes_no_id(name):
     random = Random(0)
-    parts = [*" \n\t.,'", "  ", "'s", "a", "The", "7", "é", "😀", "<|endoftext|>"]
-    parts += ["\xa0", "\x85", " ", "　", "\x1c"]
+    parts = [*" \n\t.,'", "  ", "'s", "a", "The", "7", "é", "í", "À", "×", "😀", "<|endoftext|>"]
+    parts += ["\xa0", "\x85", " ", "　", "\x1c", ".\n"]
     texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(4_000)]
     plain = Tokenizer.from_file(tokenizer_file(name))
     cached = CachedTokenizer(Path(tokenizer_file(name)).read_text("utf-8"))
