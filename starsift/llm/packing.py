@@ -19,7 +19,7 @@ from starsift.sources.tables import broadcast_if_small, local_table
 _PLACES = "length long, first_rank long, end_rank long, first_sequence long, times int, offset long"
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 20_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 2_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to rows that have a ``length``.
 
     A null length or one outside 1 to ``capacity`` can't be placed and gets null in both. Repeated

@@ -25,7 +25,7 @@ from starsift.llm.packing import pack_pieces
 from starsift.llm.pii import find_pii, fit_pii_tagger, pattern_counts
 from starsift.llm.pii_examples import starter_examples
 from starsift.llm.repeats import remove_repeats
-from starsift.llm.tokenizing import token_pieces
+from starsift.llm.tokenizing import SHORT_ID_TYPE, token_pieces
 from starsift.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from starsift.llm.warc import read_warc, write_warc
 from starsift.sources.filesystem import join
@@ -53,10 +53,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token pieces with ``ids_crc32``. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    """Pieces with 16-bit ids. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, SHORT_ID_TYPE)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

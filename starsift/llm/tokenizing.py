@@ -4,8 +4,10 @@ import codecs
 import json
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +19,9 @@ from tokenizers import Tokenizer
 
 from starsift.llm.batches import as_bytes, bounds_of, from_bytes, owners, ranges, text_slices
 
-ID_TYPE = np.dtype("<u4")
+ID_TYPE, SHORT_ID_TYPE = np.dtype("<u4"), np.dtype("<u2")
 
-_PIECE_FIELDS = "piece int, start long, length long, ids binary"
+_PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long, ids binary"
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _CACHE_BYTES = 32 << 20
@@ -34,20 +36,25 @@ _UNPRINTABLE = [*range(33), *range(127, 161), 173]
 _SPELLING = "".join(map(chr, range(256))).translate(dict(zip(_UNPRINTABLE, range(256, 512))))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut what is longer than ``capacity``.
 
     Takes ``(doc_id, text)``; other columns are ignored. Returns ``doc_id``, ``piece`` (from 0),
-    ``start`` (the document's ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit
-    integers). Only a document's first piece may be shorter than the capacity. The tokenizer file
-    is read here and sent with the tasks.
+    ``start`` (the document's ids before it), ``length``, ``ids_crc32`` (of the ids as little-endian
+    32-bit integers) and ``ids`` (as bytes of ``id_type``; an id that doesn't fit is an error). Only
+    a document's first piece may be shorter than the capacity. The tokenizer file is read here and
+    sent with the tasks.
 
     A null or empty text is one piece that holds just ``end_id``. Every row is a document of its
     own, even if its id is null or repeated. No rows give no pieces.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)])
-    cut = partial(_cut_pieces, definition=definition, capacity=capacity, end_id=end_id)
+    cut = partial(
+        _cut_pieces, definition=definition, capacity=capacity, end_id=end_id, id_type=id_type
+    )
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -150,7 +157,11 @@ def _cuts_between_words(config: dict) -> bool:
 
 
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch],
+    definition: str,
+    capacity: int,
+    end_id: int,
+    id_type: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = None
     for batch in batches:
@@ -162,13 +173,17 @@ def _cut_pieces(
             doc, piece = owners(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             end = sizes[doc] - (n_pieces[doc] - 1 - piece) * capacity
             start = np.maximum(end - capacity, 0)
-            piece_ids = from_bytes(ids, bounds_of(end - start) * ID_TYPE.itemsize)
+            if ids.max() > np.iinfo(id_type).max:
+                raise ValueError(f"the token id {ids.max()} doesn't fit {id_type}")
+            edges = bounds_of(end - start)
+            piece_ids = from_bytes(ids.astype(id_type), edges * id_type.itemsize)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][part].take(doc),
                     "piece": piece.astype(np.int32),
                     "start": start,
                     "length": end - start,
+                    "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in pairwise(edges)],
                     "ids": piece_ids.cast(pa.binary()),
                 }
             )

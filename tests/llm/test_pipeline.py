@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starsift.llm.queries import TOKENIZER_FILE
-from starsift.llm.tokenizing import ID_TYPE
+from starsift.llm.tokenizing import SHORT_ID_TYPE
 from tests.llm.made_up import edited, prose, table, word
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -43,7 +43,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monk
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     ids = {}
     for row in pieces:
-        ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, ID_TYPE).tolist())
+        ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, SHORT_ID_TYPE).tolist())
     expected = {doc_id: text or "" for doc_id, text in clean.items()} | {303: f"{private} [EMAIL]"}
     assert {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in ids.items()} == expected
 
