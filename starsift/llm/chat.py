@@ -7,6 +7,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import any_of
 from starsift.llm.frames import text_or_empty
 
 
@@ -39,10 +40,10 @@ class ChatTemplate:
         return self.turn_start, self.separator, self.turn_end, *self.reserved
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._opener(), r"$1\\")
+        return self._replace(text, self._opener(), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._opener() + r"\\", "$1")
+        return self._replace(text, self._opener() + r"\\", "$1")
 
     def render(self, role: Column, text: Column) -> Column:
         start, separator, end = map(F.lit, (self.turn_start, self.separator, self.turn_end))
@@ -59,6 +60,11 @@ class ChatTemplate:
 
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), turn)
 
+    def _replace(self, text: Column, pattern: str, replacement: str) -> Column:
+        """Most text has no character that opens a control string, and is spared the pattern."""
+        may_match = any_of(map(text.contains, sorted({control[0] for control in self.controls})))
+        return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
     def _opener(self) -> str:
         """Matches the first character of a control string, however often that is escaped."""
         choices = (rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
@@ -71,7 +77,7 @@ def expand_replies(
     *,
     assistant: str = "assistant",
     train_turn_end: bool = False,
-    examples_per_task: int = 64,
+    turns_per_task: int = 128,
 ) -> DataFrame:
     """One example per assistant turn: all earlier turns as context, and that reply as target.
 
@@ -86,7 +92,7 @@ def expand_replies(
     no rows give no examples.
 
     An example is one string, so a conversation has to fit in a row. The expansion is quadratic in
-    its length, so a long one is dealt out in shares of ``examples_per_task``.
+    its length, so a long one is dealt out, with the replies among ``turns_per_task`` to a task.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -95,33 +101,32 @@ def expand_replies(
         text_or_empty().alias("text"),
     )
     conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    total = F.size("turns")
-
-    def is_reply(position: Column) -> Column:
-        return F.element_at("turns", position)["role"] == assistant
-
-    def target(position: Column) -> Column:
-        reply = template.escape(F.element_at("turns", position)["text"])
-        reply_chars = F.when(is_reply(position), F.length(reply))
-        return F.struct(position.alias("n_turns"), reply_chars.alias("reply_chars"))
-
-    ends = F.filter(F.sequence(F.lit(1), total), lambda at: is_reply(at) | (at == total))
-    rendered = conversations.select(
+    total, n_turns, done = F.size("rendered"), F.col("n_turns"), F.col("done")
+    rendered = _in_shares(conversations, turns_per_task).select(
         "conv_id",
+        "done",
         F.transform("turns", lambda t: template.render(t["role"], t["text"])).alias("rendered"),
-        F.transform(ends, target).alias("targets"),
     )
-    examples = _one_row_per_target(rendered, examples_per_task).withColumn(
-        "text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), "")
+    # What every reply, and no other turn, starts with.
+    head = F.concat(
+        F.lit(template.turn_start), template.escape(F.lit(assistant)), F.lit(template.separator)
+    )
+    last_turn = F.element_at("rendered", n_turns)
+    own_turns = F.sequence(done + 1, F.least(done + turns_per_task, total))
+    examples = (
+        rendered.withColumn("n_turns", F.explode(own_turns))
+        .where(last_turn.startswith(head) | (n_turns == total))
+        .withColumn("text", F.array_join(F.slice("rendered", 1, n_turns), ""))
+        .withColumn("reply_end", F.when(last_turn.startswith(head), F.length("text")))
     )
-    reply_end = F.when(F.col("reply_chars").isNotNull(), F.length("text") - len(template.turn_end))
+    reply_end = F.col("reply_end")
     return examples.select(
         "conv_id",
         "n_turns",
-        (F.col("n_turns") == F.size("rendered")).alias("is_last"),
+        (n_turns == total).alias("is_last"),
         "text",
-        (reply_end - F.col("reply_chars")).alias("loss_start"),
-        (reply_end + (len(template.turn_end) if train_turn_end else 0)).alias("loss_end"),
+        (reply_end - F.length(last_turn) + F.length(head)).alias("loss_start"),
+        (reply_end - (0 if train_turn_end else len(template.turn_end))).alias("loss_end"),
     )
 
 
@@ -156,12 +161,10 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     )
 
 
-def _one_row_per_target(conversations: DataFrame, per_task: int) -> DataFrame:
-    """Explode ``targets``. Only what exceeds a conversation's first share is shuffled for that."""
-    last_share = ((F.size("targets") - 1) / per_task).cast("int")
-    shares = conversations.withColumn("share", F.explode(F.sequence(F.lit(0), last_share)))
-    dealt = shares.where("share = 0").unionByName(
-        shares.where("share > 0").repartition("conv_id", "share")
+def _in_shares(conversations: DataFrame, turns_per_share: int) -> DataFrame:
+    """A row per share, with the turns ``done`` before it. Only later shares are shuffled."""
+    step, total = F.lit(turns_per_share), F.size("turns")
+    later = conversations.where(total > step).withColumn(
+        "done", F.explode(F.sequence(step, total - 1, step))
     )
-    targets = F.slice("targets", F.col("share") * per_task + 1, per_task)
-    return dealt.select("conv_id", "rendered", F.inline(targets))
+    return conversations.withColumn("done", F.lit(0)).union(later.repartition("conv_id", "done"))

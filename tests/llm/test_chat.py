@@ -37,7 +37,7 @@ def test_odd_conversations_are_read_back_whole(spark):
         None: [(0, "assistant", "é" * 500_000)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    audit = audit_examples(expand_replies(table(spark, rows[::-1], TURNS), examples_per_task=3))
+    audit = audit_examples(expand_replies(table(spark, rows[::-1], TURNS), turns_per_task=3))
     found = {row.conv_id: tuple(row[1:5]) for row in audit.collect()}
     assert len(found) == len(conversations)
     for conv_id, turns in conversations.items():
