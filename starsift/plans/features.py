@@ -6,7 +6,6 @@ from starsift.ml.features import REVIEW_FEATURES, FeatureSpace, FeatureSpec, mod
 from starsift.operators.sampling import sample_rows
 from starsift.plans.cleaning import read_cleaned
 from starsift.sources.filesystem import require_absent
-from starsift.sources.scratch import temporary_table
 from starsift.sources.tables import spread, write_table
 
 
@@ -30,5 +29,6 @@ def build_features(
     vectors are MLlib's own, so any of its estimators can read the table.
     """
     require_absent(spark, output)
-    with temporary_table(spec.hash_text(read_modelling_rows(spark, cleaned, fraction))) as hashed:
-        return write_table(FeatureSpace.learn(hashed, spec).encode(hashed), output)
+    rows = read_modelling_rows(spark, cleaned, fraction)
+    # Hashing the text twice is quicker than storing it hashed, and needs no second copy of it.
+    return write_table(FeatureSpace.learn(rows, spec).encode(rows), output)

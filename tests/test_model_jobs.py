@@ -11,7 +11,6 @@ from starsift.ml.features import FeatureSpec
 from starsift.ml.model import LinearModel
 from starsift.ml.training import RIDGE, TrainingConfig
 from starsift.operators.cleaning import clean_reviews
-from starsift.plans.features import build_features
 from starsift.plans.promotion import retrain
 from starsift.plans.training import train_from_cleaned
 from starsift.schema import FEED_SCHEMA
@@ -65,12 +64,10 @@ def test_only_a_better_model_is_promoted(spark, tmp_path, flat_model):
     assert LinearModel.load(spark, flat_model).weights.tolist() == winner.weights.tolist()
 
 
-def test_the_feature_and_training_jobs_tokenize_once(spark, tmp_path, monkeypatch):
-    cleaned, *outputs = (str(tmp_path / name) for name in "abcde")
+def test_the_training_job_tokenizes_once(spark, tmp_path, monkeypatch):
+    cleaned, *outputs = (str(tmp_path / name) for name in "abcd")
     clean_reviews(frame(spark, learnable_reviews(60))).write.parquet(cleaned)
     tokenize, calls = features.with_word_tokens, []
     monkeypatch.setattr(features, "with_word_tokens", lambda *a: calls.append(a) or tokenize(*a))
-    build_features(spark, cleaned, outputs[0], spec=QUICK.features)
+    train_from_cleaned(spark, cleaned, *outputs, config=replace(QUICK, max_iterations=1))
     assert len(calls) == 1
-    train_from_cleaned(spark, cleaned, *outputs[1:], config=replace(QUICK, max_iterations=1))
-    assert len(calls) == 2
