@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 from starsift.llm.batches import bounds_of, eight_bytes_at, owners, ranges, run_bounds
-from starsift.llm.words import GOLDEN, mix
+from starsift.llm.words import GOLDEN, mix, sorted_set
 
 DIGIT_BYTES = 8
 
@@ -16,24 +16,31 @@ def sort_suffixes(
     """Radix-sort suffixes through ``depth`` bytes, most significant digit first.
 
     The suffixes begin at ``starts`` and arrive ordered by ascending ``buckets``. Each pass reads
-    the next digit of the suffixes that are still tied and reorders only the groups that it splits.
-    A suffix that stands alone has found its place and leaves. Returns the starts of those that are
-    tied to the end, in suffix order, and the bounds of their groups: the repeated windows.
+    the next digit and reorders only the groups that it splits.
+    Returns the starts of those that are tied to the end, in suffix order, and the bounds of their
+    groups: the repeated windows.
     """
-    digits_at = eight_bytes_at(data, ">")
-    groups = buckets
+    digits_at, starts = eight_bytes_at(data, ">").astype(np.uint64), starts.copy()
+    # Whether a suffix is tied with the one before it. The entry after the last closes its group.
+    tied = np.ones(len(starts) + 1, bool)
+    tied[run_bounds(buckets)] = False
     # The last digit overlaps the one before it rather than reach past the depth.
-    for offset in [*range(0, depth - DIGIT_BYTES, DIGIT_BYTES), depth - DIGIT_BYTES]:
-        digits = digits_at[offset:][starts].astype(np.uint64)
-        differs = (digits[1:] != digits[:-1]) & (groups[1:] == groups[:-1])
-        if offset and not differs.any():
-            continue
-        moved = np.flatnonzero(np.isin(groups, groups[1:][differs], kind="table"))
-        order = np.arange(len(starts))
-        order[moved] = moved[np.lexsort((digits[moved], groups[moved]))]
-        sizes = np.diff(run_bounds(groups, digits[order]))
-        starts, groups = starts[order][np.repeat(sizes > 1, sizes)], owners(sizes[sizes > 1])
-    return starts, run_bounds(groups)
+    offsets = [*range(0, depth - DIGIT_BYTES, DIGIT_BYTES), depth - DIGIT_BYTES]
+    for offset in offsets:
+        digits = digits_at[offset:].take(starts)
+        splits = np.flatnonzero((digits[1:] != digits[:-1]) & tied[1:-1])
+        if len(splits):
+            bounds = np.flatnonzero(~tied)
+            groups = sorted_set(np.searchsorted(bounds, splits, side="right"))
+            sizes = bounds[groups] - bounds[groups - 1]
+            places = ranges(bounds[groups - 1], sizes)
+            order = places[np.lexsort((digits[places], owners(sizes)))]
+            starts[places] = starts[order]
+            tied[places[1:]] &= digits[order[1:]] == digits[order[:-1]]
+        if offset in (offsets[0], offsets[-1]):
+            in_company = tied[:-1] | tied[1:]
+            starts, tied = starts[in_company], np.append(tied[:-1][in_company], False)
+    return starts, np.flatnonzero(~tied)
 
 
 class Runs(NamedTuple):
