@@ -2,10 +2,13 @@
 
 At each order a class keeps ``count - discount`` of an n-gram and hands the rest down, so the next
 order counts the contexts that a word continues. Only *telling* n-grams keep anything: those that
-are several times as frequent in one class, and not by chance. Any other hands down its whole count,
-as in revised Kneser pruning (Siivola et al., 2007). What the two classes hand down from single
-words is pooled into one distribution. A rare expression is thus about as likely in either class,
-rather than evidence for whichever class happened to see it.
+the texts of one class use several times as often, and not by chance. Any other hands down its whole
+count, as in revised Kneser pruning (Siivola et al., 2007). What the two classes hand down from
+single words is pooled into one distribution. A rare expression is thus about as likely in either
+class, rather than evidence for whichever class happened to see it.
+
+Words come in bursts, so what is telling is judged by the number of texts, not of occurrences: one
+rant about a topic doesn't make the topic toxic.
 
 A long word counts as two, its stem and its ending, so that a rare inflection backs off to its stem.
 """
@@ -91,35 +94,53 @@ class ClassModels:
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Count all of ``(text, label)`` in Spark, where a label is 0 or 1, and estimate the models."""
     names = [f"w{back}" for back in range(smoothing.order)]
-    schema = ", ".join([*(f"{name} long" for name in names), "label byte", "context int"])
+    schema = "".join(f"{name} long, " for name in names) + "label byte, context int, repeated byte"
     occurrences = partial(_occurrences, names=names, stem_chars=smoothing.stem_chars)
-    seen = examples.mapInArrow(occurrences, schema).distinct()
-    per_class = [F.count_if(F.col("label") == label).alias(n) for label, n in enumerate(_COUNTS)]
-    handed_down, levels = seen.groupBy(*names).agg(*per_class), []
+    handed_down, levels = _count(examples.mapInArrow(occurrences, schema), names), []
     with workspace(examples.sparkSession) as store:
         for order in range(smoothing.order, 0, -1):
             counts = store(handed_down)
             telling = store(_telling(counts, names[:order], smoothing))
             levels.insert(0, _level(counts, telling, names[:order]))
             rests = [F.sum(F.col(n) - F.coalesce(f"kept_{n}", F.lit(0))).alias(n) for n in _COUNTS]
+            texts = [F.sum(n).alias(n) for lower in range(1, order) for n in _text_counts(lower)]
             discounted = counts.join(F.broadcast(telling), names[:order], "left")
-            handed_down = discounted.groupBy(*names[: max(order - 1, 1)]).agg(*rests)
+            handed_down = discounted.groupBy(*names[: max(order - 1, 1)]).agg(*rests, *texts)
         pooled = store(handed_down.select("w0", (F.col("n0") + F.col("n1")).alias("n")))
         shared = _shared_distribution(pooled, smoothing)
     return ClassModels(shared, tuple(levels), smoothing.stem_chars)
 
 
+def _text_counts(order: int) -> list[str]:
+    """The columns that say, per class, how many texts use an n-gram's last ``order`` words."""
+    return [f"texts{order}_{n}" for n in _COUNTS]
+
+
+def _count(occurrences: DataFrame, words: list[str]) -> DataFrame:
+    """Per n-gram and class, its occurrences, and how many bring each of its ends into a text."""
+    seen = occurrences.groupBy(*words, "label", "context").agg(F.min("repeated").alias("repeated"))
+    in_class = [F.col("label") == label for label in (0, 1)]
+    counts = [F.count_if(own).alias(n) for own, n in zip(in_class, _COUNTS)]
+    texts = [
+        F.count_if(own & (F.col("repeated") < order)).alias(n)
+        for order in range(1, len(words) + 1)
+        for own, n in zip(in_class, _text_counts(order))
+    ]
+    return seen.groupBy(*words).agg(*counts, *texts)
+
+
 def _telling(counts: DataFrame, words: list[str], smoothing: Smoothing) -> DataFrame:
     """At most ``max_ngrams`` n-grams, with the discounted count that each class keeps."""
-    totals = [(total or 0) + 1 for total in counts.agg(*map(F.sum, _COUNTS)).first()]
-    pooled = F.col("n0") + F.col("n1")
+    texts = _text_counts(len(words))
+    totals = [(total or 0) + 1 for total in counts.agg(*map(F.sum, texts)).first()]
+    pooled = sum(map(F.col, texts))
 
     def deviance(count: Column, share: float) -> Column:
         return F.when(count > 0, 2 * count * F.log(count / (pooled * share))).otherwise(0.0)
 
-    evidence = sum(deviance(F.col(n), total / sum(totals)) for n, total in zip(_COUNTS, totals))
+    evidence = sum(deviance(F.col(n), total / sum(totals)) for n, total in zip(texts, totals))
     kept = [F.greatest(F.col(n) - smoothing.discount, F.lit(0)).alias(f"kept_{n}") for n in _COUNTS]
-    rates = [F.col(n) / total for n, total in zip(_COUNTS, totals)]
+    rates = [F.col(n) / total for n, total in zip(texts, totals)]
     lopsided = counts.where(F.greatest(*rates) >= smoothing.min_ratio * F.least(*rates))
     ranked = lopsided.where(evidence >= smoothing.min_evidence).orderBy(evidence.desc(), *words)
     return ranked.limit(smoothing.max_ngrams).select(*words, *kept)
@@ -161,6 +182,15 @@ def _history(words: Hashes, length: int) -> list[np.ndarray]:
     return [np.where(place >= back, np.roll(words.values, back), 0) for back in range(length)]
 
 
+def _repeated_words(history: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """At each word, the length of the longest n-gram ending there that its text has had before."""
+    ngram, repeated = owners(sizes).astype(np.uint64), np.zeros(len(history[0]), np.int8)
+    for words in history:
+        ngram = chain(ngram, words)
+        repeated += pd.Index(ngram).duplicated()
+    return repeated
+
+
 def _occurrences(
     batches: Iterator[pa.RecordBatch], names: list[str], stem_chars: int
 ) -> Iterator[pa.RecordBatch]:
@@ -171,4 +201,5 @@ def _occurrences(
             columns = {name: values.view(np.int64) for name, values in zip(names, history)}
             label = np.repeat(batch["label"][part].to_numpy().astype(np.int8), words.sizes)
             context = reduce(chain, history[len(names) :]).astype(np.int32)
-            yield pa.record_batch({**columns, "label": label, "context": context})
+            repeated = _repeated_words(history[: len(names)], words.sizes)
+            yield pa.record_batch(dict(columns, label=label, context=context, repeated=repeated))

@@ -68,6 +68,14 @@ def test_unlabelled_documents_are_told_apart(spark, model, corpus):
     assert np.mean([row.predicted == (row.doc_id % 4 == 0) for row in scored]) >= 0.98
 
 
+def test_one_rant_about_a_topic_does_not_make_the_topic_toxic(spark, corpus):
+    examples = [(text, int(number % 4 == 0)) for number, text in enumerate(corpus[:200])]
+    examples.append((corpus[200].replace(" ", " yyxxq "), 1))
+    models = fit_class_models(local_table(spark, examples, "text string, label int"))
+    topic, insult = models.probabilities([hashes("yyxxq zorx"), hashes("new new")])
+    assert topic[1] < 1.1 * topic[0] and insult[1] > 10 * insult[0]
+
+
 def test_an_unseen_inflection_backs_off_to_its_stem(spark, model, corpus):
     texts = [f"blyxxé {corpus[1]} blyxxing blyxxers", f"oblyxx {corpus[1]} reblyxx unblyxx"]
     scored = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id")
