@@ -41,8 +41,8 @@ from starsift.sources.scratch import materialize, temporary_table
 
 # A longer text is searched in overlapping pieces, which different tasks can take.
 _PIECE_SUFFIXES = 1 << 18
-# So many suffixes are hashed or sorted at a time.
-_BATCH_SUFFIXES = 1 << 17
+# So many suffixes are hashed or sorted at a time, which keeps their arrays in the processor's cache.
+_BATCH_SUFFIXES = 1 << 15
 
 _RUNS = "key binary, start int, bucket long, first int, n_suffixes int, n_seeds int"
 _SEGMENTS = "bucket long, n_slices long, key binary, start int, data binary"

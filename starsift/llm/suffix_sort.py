@@ -4,11 +4,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starsift.llm.batches import bounds_of, eight_bytes_at, owners, ranges, run_bounds
+from starsift.llm.batches import eight_bytes_at, owners, ranges, run_bounds
 from starsift.llm.words import GOLDEN, mix, sorted_set
 
 DIGIT_BYTES = 8
 
+_LOWER_HALF = np.uint64(0xFFFFFFFF)
+
 
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
@@ -34,7 +36,7 @@ def sort_suffixes(
             groups = sorted_set(np.searchsorted(bounds, splits, side="right"))
             sizes = bounds[groups] - bounds[groups - 1]
             places = ranges(bounds[groups - 1], sizes)
-            order = places[np.lexsort((digits[places], owners(sizes)))]
+            order = places[_order_within_groups(digits[places], sizes)]
             starts[places] = starts[order]
             tied[places[1:]] &= digits[order[1:]] == digits[order[:-1]]
         if offset in (offsets[0], offsets[-1]):
@@ -43,11 +45,17 @@ def sort_suffixes(
     return starts, np.flatnonzero(~tied)
 
 
+def _order_within_groups(digits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The order that sorts each group's digits. NumPy sorts narrow group numbers by counting."""
+    by_digit, groups = np.argsort(digits), owners(sizes).astype(np.min_scalar_type(len(sizes)))
+    return by_digit[np.argsort(groups[by_digit], kind="stable")]
+
+
 class Runs(NamedTuple):
     """Runs of neighbouring suffixes whose windows have the same minimizer.
 
-    ``n_seeds`` says how often the minimizer occurs in a run's bytes. Where that is once, it stands
-    at another place in each window, and so no two of them are equal.
+    ``n_seeds`` says at how many places of the text a run's windows first meet their minimizer.
+    Where that is one, it stands at another offset in each window, and so no two of them are equal.
     """
 
     text: np.ndarray
@@ -58,23 +66,41 @@ class Runs(NamedTuple):
 
 
 def minimizer_runs(data: np.ndarray, bounds: np.ndarray, window: int, seed: int) -> Runs:
-    """A window's minimizer is the smallest hash of its substrings of ``seed`` bytes."""
-    seeds = mix(eight_bytes_at(data)[: len(data) - DIGIT_BYTES + 1])
-    for step in _doublings(DIGIT_BYTES, seed):
-        seeds = seeds[:-step] * GOLDEN + seeds[step:]
-        seeds ^= seeds >> np.uint64(29)
-    smallest = seeds
+    """A window's minimizer is the hash of one of its substrings of ``seed`` bytes.
+
+    That is the first one among those whose hash has the smallest upper half, so equal windows have
+    equal minimizers. Every text must hold a window.
+    """
+    seeds = _substring_hashes(data, seed)
+    # With its position as the lower half, a minimum also tells where it was found.
+    smallest = seeds & ~_LOWER_HALF
+    smallest |= np.arange(len(seeds), dtype=np.uint64)
     for step in _doublings(1, window - seed + 1):
         smallest = np.minimum(smallest[:-step], smallest[step:])
 
-    counts = np.diff(bounds) - window + 1
-    starts, texts = ranges(bounds[:-1], counts), owners(counts)
-    edges = run_bounds(texts, smallest[starts])
-    heads, text, sizes = starts[edges[:-1]], texts[edges[:-1]], np.diff(edges)
-    reach = sizes + window - seed
-    is_minimizer = seeds[ranges(heads, reach)] == np.repeat(smallest[heads], reach)
-    n_seeds = np.add.reduceat(is_minimizer, bounds_of(reach)[:-1], dtype=np.int64)
-    return Runs(text, heads - bounds[text], sizes, smallest[heads], n_seeds)
+    text_ends = bounds[1:] - window + 1
+    edges = sorted_set(np.concatenate([run_bounds(smallest), bounds[:-1], text_ends]))
+    text = np.searchsorted(bounds, edges[:-1], side="right") - 1
+    within_text = edges[:-1] < text_ends[text]
+    text, starts, ends = text[within_text], edges[:-1][within_text], edges[1:][within_text]
+    minimizers = seeds[smallest[starts] & _LOWER_HALF]
+
+    runs = run_bounds(text, minimizers)
+    head, tail = runs[:-1], runs[1:] - 1
+    text, starts = text[head], starts[head]
+    return Runs(text, starts - bounds[text], ends[tail] - starts, minimizers[head], np.diff(runs))
+
+
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """For every position, a hash of the next ``length`` bytes, as long as there are so many."""
+    hashes = eight_bytes_at(data)[: len(data) - DIGIT_BYTES + 1] * GOLDEN
+    hashes ^= hashes >> np.uint64(32)
+    steps = _doublings(DIGIT_BYTES, length)
+    factors = mix(np.arange(1, len(steps) + 1, dtype=np.uint64)) | np.uint64(1)
+    for step, factor in zip(steps, factors):
+        following, hashes = hashes[step:], hashes[:-step] * factor
+        hashes += following
+    return hashes
 
 
 def _doublings(length: int, target: int) -> list[int]:

@@ -3,12 +3,14 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starsift.llm.batches import as_bytes
 from starsift.llm.repeats import remove_repeats
-from starsift.llm.suffix_sort import sort_suffixes
+from starsift.llm.suffix_sort import minimizer_runs, sort_suffixes
 from tests.llm.made_up import assert_extras_survive, documents, edited, prose
 from tests.test_executor_loss import lose_executors
 
@@ -43,6 +45,20 @@ def test_the_radix_sort_orders_exactly_the_repeated_windows(parts, depth):
     assert np.diff(bounds).tolist() == list(Counter(repeated).values())
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.text("ab", min_size=20, max_size=90), min_size=1), st.integers(8, 20))
+def test_runs_hold_each_window_once_and_equal_windows_share_a_bucket(texts, seed):
+    runs = minimizer_runs(*as_bytes(pa.array(texts)), 20, seed)
+    places, buckets = [], {}
+    for text, first, n_suffixes, minimizer, n_seeds in zip(*runs):
+        starts = range(first, first + n_suffixes)
+        windows = {texts[text][start : start + 20] for start in starts}
+        assert all(buckets.setdefault(each, minimizer) == minimizer for each in windows)
+        assert n_seeds > 1 or len(windows) == n_suffixes
+        places += [(text, start) for start in starts]
+    assert places == [(n, start) for n, text in enumerate(texts) for start in range(len(text) - 19)]
+
+
 def test_odd_documents_lose_exactly_their_repeated_bytes(spark):
     random = Random(1)
     passage, copied, long = prose(random, 80), prose(random, 100), prose(random, 50_000)
