@@ -2,15 +2,17 @@
 
 The hyperplanes are fitted on a bounded sample, and every row is filed in one leaf per tree. Each
 query takes leaves from a priority queue across all trees. Rows and queries then meet by leaf, in
-tiles of bounded size, where the candidates are ranked exactly.
+tiles of bounded size, where the candidates are ranked exactly. That takes a copy of a vector per
+leaf, so the leaves are searched in passes, each of which frees its shuffle files for the next.
 
 How many leaves a query needs depends on the data far more than on their size. So that number is
 measured: against a brute-force search of all rows for a sample of the queries.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import ranges, run_bounds, whole_groups
-from starsift.llm.frames import workspace
+from starsift.llm.frames import Store, workspace
 from starsift.llm.projection_forest import Forest
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import local_table
@@ -36,7 +38,8 @@ class Search:
 
     The trees are fitted on at most ``sample_size`` vectors, and are as deep as that sample allows
     for leaves of ``leaf_size`` rows. At most ``test_queries`` are searched by brute force. A tile
-    has about ``tile_size`` rows and as many queries at most.
+    has about ``tile_size`` rows and as many queries at most. A pass shuffles about
+    ``copies_per_pass`` times the vectors, which bounds the disk in use and changes no result.
     """
 
     k: int = 5
@@ -46,6 +49,7 @@ class Search:
     sample_size: int = 32_768
     test_queries: int = 256
     tile_size: int = 1024
+    copies_per_pass: float = 2.0
     seed: int = 0
 
 
@@ -63,22 +67,34 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     with workspace(spark) as store:
-        rows = store(_usable(vectors))
+        with workspace(spark) as store_briefly:
+            rows, dimension = _candidates(vectors, search.k, store_briefly)
+            queries = store_briefly(_usable(queries).where(F.size("embedding") == dimension))
+            if queries.isEmpty():
+                return _top(local_table(spark, [], _PAIRS), search.k)
+
+            forest = _fit_forest(rows, search)
+            budget = _leaves_needed(rows, queries, forest, search)
+            filed = _with_leaves(rows, forest.leaves, is_query=False)
+            asked = _with_leaves(queries, partial(forest.first_leaves, count=budget), is_query=True)
+            routed = store(filed.union(asked))
+        found = [store(_search(tiles, search.k)) for tiles in _passes(routed, search, store)]
+        return materialize(_top(reduce(DataFrame.union, found), search.k))
+
+
+def _candidates(vectors: DataFrame, k: int, store: Store) -> tuple[DataFrame, int]:
+    """The stored rows that can be among a query's nearest ``k``, and the length of their vectors.
+
+    Equal vectors tie, and a tie goes to the smaller id. So however many copies a vector has, only
+    the first ``k`` other than the query can be returned. Spark thins them before the shuffle.
+    """
+    with workspace(vectors.sparkSession) as store_briefly:
+        rows = store_briefly(_usable(vectors))
         lengths = rows.groupBy(F.size("embedding").alias("length")).count()
-        dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        rows = rows.where(F.size("embedding") == dimension)
-        queries = store(_usable(queries).where(F.size("embedding") == dimension))
-        if queries.isEmpty():
-            return _top(local_table(spark, [], _PAIRS), search.k)
-
-        forest = _fit_forest(rows, n_rows, search)
-        budget = _leaves_needed(rows, queries, forest, search)
-        filed = _with_leaves(rows, forest.leaves, is_query=False)
-        asked = _with_leaves(queries, partial(forest.first_leaves, count=budget), is_query=True)
-        routed = materialize(filed.union(asked))
-    tiles = _tiles(routed, search.tile_size).repartition("tile")
-    ordered = tiles.sortWithinPartitions("tile", "is_query")
-    return _top(ordered.mapInArrow(partial(_rank_tiles, k=search.k), _PAIRS), search.k)
+        dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        copies = rows.where(F.size("embedding") == dimension).withColumn("copy", copy)
+        return store(copies.where(F.col("copy") <= k + 1).drop("copy")), dimension
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -97,10 +113,10 @@ def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return table["vec_id"].to_numpy(), _unit_vectors(table["embedding"].combine_chunks())
 
 
-def _fit_forest(rows: DataFrame, n_rows: int, search: Search) -> Forest:
+def _fit_forest(rows: DataFrame, search: Search) -> Forest:
     sample = np.unique(_sample(rows, search.sample_size)[1].astype(np.float32), axis=0)
     # With more than k sampled vectors in it, no leaf leaves a query short of neighbours.
-    n_leaves = max(1, min(n_rows // search.leaf_size, len(sample) // (search.k + 1)))
+    n_leaves = max(1, min(rows.count() // search.leaf_size, len(sample) // (search.k + 1)))
     return Forest.fit(sample, search.n_trees, n_leaves.bit_length() - 1, search.seed)
 
 
@@ -131,14 +147,26 @@ def _with_leaves(rows: DataFrame, route: Callable, is_query: bool) -> DataFrame:
     return rows.withColumns({"is_query": F.lit(is_query), "leaves": leaves("embedding")})
 
 
-def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each leaf's rows and queries into blocks, and send both to every tile that needs them."""
-    is_query = F.col("is_query")
+def _passes(routed: DataFrame, search: Search, store: Store) -> list[DataFrame]:
+    """The tiles of all leaves that have both rows and queries, as one table per pass."""
     entries = routed.withColumn("leaf", F.explode("leaves"))
+    n_queries, n_rows = F.count_if("is_query"), F.count_if(~F.col("is_query"))
+    query_blocks, row_blocks = (F.ceil(n / search.tile_size) for n in (n_queries, n_rows))
     sizes = entries.groupBy("leaf").agg(
-        F.ceil(F.count_if(is_query) / tile_size).alias("query_blocks"),
-        F.ceil(F.count_if(~is_query) / tile_size).alias("row_blocks"),
+        query_blocks.alias("query_blocks"),
+        row_blocks.alias("row_blocks"),
+        (n_queries * row_blocks + n_rows * query_blocks).alias("copies"),
     )
+    sizes = store(sizes.where("copies > 0"))
+    copies = sizes.agg(F.sum("copies")).first()[0] or 1
+    n_passes = math.ceil(copies / (search.copies_per_pass * routed.count()))
+    own_pass = F.pmod(F.hash("leaf"), F.lit(n_passes))
+    return [_tiles(entries, sizes.where(own_pass == each)) for each in range(n_passes)]
+
+
+def _tiles(entries: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cut each leaf's rows and queries into blocks, and send both to every tile that needs them."""
+    is_query = F.col("is_query")
     n_own = F.when(is_query, F.col("query_blocks")).otherwise(F.col("row_blocks"))
     n_other = F.col("query_blocks") + F.col("row_blocks") - n_own
     own, other = F.pmod(F.xxhash64("vec_id"), n_own), F.col("other")
@@ -146,12 +174,17 @@ def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:
     tile = F.xxhash64("leaf", blocks)
     return (
         # The sample's size bounds the number of leaves.
-        entries.join(F.broadcast(sizes.where("query_blocks > 0 AND row_blocks > 0")), "leaf")
+        entries.join(F.broadcast(sizes), "leaf")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_other - 1)))
         .select(tile.alias("tile"), "is_query", "vec_id", "embedding")
     )
 
 
+def _search(tiles: DataFrame, k: int) -> DataFrame:
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "is_query")
+    return _top(ordered.mapInArrow(partial(_rank_tiles, k=k), _PAIRS), k)
+
+
 def _top(pairs: DataFrame, k: int) -> DataFrame:
     """A pair that several trees found has the same rank each time."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
