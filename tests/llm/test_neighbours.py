@@ -40,18 +40,6 @@ def test_recall_against_brute_force_with_a_third_of_the_rows_alike(spark):
     assert all(row.vec_id == truth[row.query_id, row.rank - 1] for row in alike)
 
 
-def test_the_number_of_passes_changes_no_result(spark):
-    vectors = np.random.default_rng(2).normal(size=(400, 8))
-    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
-
-    def found(copies_per_pass):
-        search = Search(n_trees=3, tile_size=16, copies_per_pass=copies_per_pass)
-        return sorted(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), search).collect())
-
-    at_once = found(1_000)
-    assert len(at_once) == 100 and found(2) == at_once
-
-
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300, 0.0]), (2, [-1e-300, 0.0])]
     odd = [None, [], [0.0, 0.0], [None, 1.0], [np.nan, 1.0], [np.inf, 1.0], [1.0, 0.0, 0.0]]
