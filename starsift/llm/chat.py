@@ -93,6 +93,7 @@ def expand_replies(
 
     An example is one string, so a conversation has to fit in a row. The expansion is quadratic in
     its length, so a long one is dealt out, with the replies among ``turns_per_task`` to a task.
+    Its examples are marked ``is_dealt``; those of any other conversation stay in one partition.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -105,6 +106,7 @@ def expand_replies(
     rendered = _in_shares(conversations, turns_per_task).select(
         "conv_id",
         "done",
+        "is_dealt",
         F.transform("turns", lambda t: template.render(t["role"], t["text"])).alias("rendered"),
     )
     # What every reply, and no other turn, starts with.
@@ -127,6 +129,7 @@ def expand_replies(
         "text",
         (reply_end - F.length(last_turn) + F.length(head)).alias("loss_start"),
         (reply_end - (0 if train_turn_end else len(template.turn_end))).alias("loss_end"),
+        "is_dealt",
     )
 
 
@@ -136,6 +139,12 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     ``turns_sha256`` covers role, newline, text and newline of every turn of the last example.
     ``loss_sha256`` and ``loss_chars`` cover the unescaped text under all loss masks, in order.
     """
+    # Taken on their own, the examples that stayed together are grouped without a shuffle.
+    together, dealt = examples.where("NOT is_dealt"), examples.where("is_dealt")
+    return _digests(together, template).union(_digests(dealt, template))
+
+
+def _digests(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     start, end = F.col("loss_start"), F.col("loss_end")
     read_back = examples.select(
         "conv_id",
@@ -162,9 +171,10 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
 
 
 def _in_shares(conversations: DataFrame, turns_per_share: int) -> DataFrame:
-    """A row per share, with the turns ``done`` before it. Only later shares are shuffled."""
+    """A row per share, with the turns ``done`` before it. An only share is not shuffled."""
     step, total = F.lit(turns_per_share), F.size("turns")
-    later = conversations.where(total > step).withColumn(
-        "done", F.explode(F.sequence(step, total - 1, step))
-    )
-    return conversations.withColumn("done", F.lit(0)).union(later.repartition("conv_id", "done"))
+    short = conversations.where(total <= step).withColumn("done", F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), total - 1, step))
+    long = conversations.where(total > step).withColumn("done", starts)
+    dealt = long.repartition("conv_id", "done").withColumn("is_dealt", F.lit(True))
+    return short.withColumn("is_dealt", F.lit(False)).union(dealt)
