@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.sources.scratch import materialize, temporary_table
-from starsift.sources.tables import broadcast_if_small
+from starsift.sources.tables import broadcast_if_small, compact_if_small
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrink geometrically, links never multiply, and no vertex's neighbours are gathered in one task.
     """
     high, low = F.greatest(*links.columns), F.least(*links.columns)
-    edges = links.where(high > low).select(high.alias("vertex"), low.alias("root")).distinct()
+    edges = links.where(high > low).select(high.alias("vertex"), low.alias("root"))
     with ExitStack() as tables:
-        edges = tables.enter_context(temporary_table(edges))
+        edges = tables.enter_context(temporary_table(compact_if_small(edges)))
         while True:
             with tables.pop_all(), temporary_table(_parents(edges)) as parents:
                 edges = tables.enter_context(temporary_table(_step(edges, parents)))
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("vertex").agg(F.min("root").alias("parent"))
+    return compact_if_small(edges.groupBy("vertex").agg(F.min("root").alias("parent")))
 
 
 def _step(edges: DataFrame, parents: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _step(edges: DataFrame, parents: DataFrame) -> DataFrame:
     start = F.when(to_parent, F.col("vertex")).otherwise(F.col("parent"))
     ends = start, F.coalesce("above", "root")
     moved = ~to_parent | F.col("above").isNotNull()
-    return (
+    return compact_if_small(
         joined.groupBy(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("root"))
         .agg(F.bool_or(moved).alias("moved"))
         .where("vertex > root")

@@ -33,6 +33,7 @@ from starsift.llm.frames import (
     workspace,
 )
 from starsift.sources.scratch import materialize, temporary_table
+from starsift.sources.tables import compact_if_small
 
 # In a tile, a text takes the room of one text per so many shingles, and of one at least.
 _SHINGLES_PER_SEAT = 1024
@@ -83,25 +84,26 @@ def _verdicts(docs: DataFrame, join: ChosenPath) -> DataFrame:
     with workspace(docs.sparkSession) as store:
         with workspace(docs.sparkSession) as store_briefly:
             embedded = store_briefly(_vertices(keyed, join))
-            members = store(_groups(embedded, join, store_briefly))
+            grouped = store(compact_if_small(_groups(embedded, join, store_briefly)))
             vertices = store(embedded.drop("tokens"))
-        wanted = store(vertices.join(members, "vertex", "semi").select("key", "vertex"))
-        copies = keyed.join(wanted.hint("shuffle_hash"), "key")
+        copies = keyed.join(grouped.select("key", "vertex").hint("shuffle_hash"), "key")
         texts = store(copies.groupBy("vertex").agg(F.first("text").alias("text")))
+        members = grouped.select(F.explode("anchors").alias("anchor"), "vertex", "seats")
         roots = _link_groups(members, texts, join, store)
 
         rooted = vertices.join(roots, "vertex", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "vertex"))
         seniority = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-        keepers = store(rooted.groupBy("root").agg(F.min(seniority).alias("keeper")))
-        return materialize(
-            rooted.join(keepers, "root").select(
-                "key",
-                "n_shingles",
-                F.col("keeper.doc_id").alias("component_id"),
-                (F.col("keeper.key") == F.col("key")).alias("is_keeper"),
-            )
+        keepers = rooted.groupBy("root").agg(F.count("*"), F.min(seniority))
+        keepers = keepers.toDF("root", "size", "keeper").where("size > 1").drop("size")
+        alone, keeper = F.col("keeper").isNull(), F.col("keeper")
+        verdicts = rooted.join(store(compact_if_small(keepers)), "root", "left").select(
+            "key",
+            "n_shingles",
+            F.when(alone, F.col("doc_id")).otherwise(keeper["doc_id"]).alias("component_id"),
+            (alone | (keeper["key"] == F.col("key"))).alias("is_keeper"),
         )
+        return materialize(compact_if_small(verdicts))
 
 
 def _vertices(keyed: DataFrame, join: ChosenPath) -> DataFrame:
@@ -116,28 +118,28 @@ def _vertices(keyed: DataFrame, join: ChosenPath) -> DataFrame:
 
 
 def _groups(vertices: DataFrame, join: ChosenPath, store: Store) -> DataFrame:
-    """``(anchor, vertex, seats)`` for the members of all leaves that hold two vertices or more."""
+    """``(vertex, key, seats, anchors)`` for every vertex that shares a leaf with another."""
     roots = F.sequence(F.lit(1).cast("long"), F.lit(join.n_trees))
     frontier, leaves = vertices.select("vertex", "tokens", roots.alias("nodes")), []
     for passes_left in reversed(range(join.passes)):
         reached = frontier.mapInArrow(partial(_descend, join=join), "node long, vertex long")
         with temporary_table(reached) as reached:
             nodes = reached.groupBy("node").agg(F.count("*"), F.min("vertex"))
-            shared = store(nodes.toDF("node", "size", "anchor").where("size > 1"))
-            members = store(reached.join(shared, "node"))
+            shared = store(compact_if_small(nodes.toDF("node", "size", "anchor").where("size > 1")))
+            members = store(compact_if_small(reached.join(shared, "node")))
         branches = (F.col("size") > join.leaf_size) & F.lit(passes_left > 0)
         leaves.append(members.where(~branches).select("anchor", "vertex"))
         if members.where(branches).isEmpty():
             break
         open_nodes = F.collect_list("node").alias("nodes")
         frontier = members.where(branches).groupBy("vertex").agg(open_nodes)
-        frontier = frontier.join(vertices.select("vertex", "tokens"), "vertex")
+        frontier = compact_if_small(frontier.join(vertices.select("vertex", "tokens"), "vertex"))
     seats = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1)).alias("seats")
     anchors = reduce(DataFrame.union, leaves).groupBy("vertex").agg(F.collect_set("anchor"))
     return (
         anchors.toDF("vertex", "anchors")
         .join(vertices, "vertex")
-        .select(F.explode("anchors").alias("anchor"), "vertex", seats)
+        .select("vertex", "key", seats, "anchors")
     )
 
 
@@ -150,10 +152,11 @@ def _link_groups(members: DataFrame, texts: DataFrame, join: ChosenPath, store:
     def compare(tiles: DataFrame) -> DataFrame:
         with_text = tiles.join(texts, "vertex").repartition("tile")
         ordered = with_text.sortWithinPartitions("tile", "vertex")
-        return store(ordered.mapInArrow(partial(_compare, join=join), "vertex long, root long"))
+        return ordered.mapInArrow(partial(_compare, join=join), "vertex long, root long")
 
     draw, seats = F.xxhash64("anchor", "vertex"), F.col("seats")
-    groups = store(members.groupBy("anchor").agg(n_blocks(seats).alias("n_blocks")))
+    groups = members.groupBy("anchor").agg(n_blocks(seats).alias("n_blocks"))
+    groups = store(compact_if_small(groups))
     tile = F.xxhash64("anchor", F.pmod(draw, F.col("n_blocks"))).alias("tile")
     roots = connected_components(compare(members.join(groups, "anchor").select(tile, "vertex")))
     large = groups.where("n_blocks > 1")
@@ -168,7 +171,7 @@ def _link_groups(members: DataFrame, texts: DataFrame, join: ChosenPath, store:
         F.ceil(F.max(seats) / join.leaf_size).alias("n_inside"),
         F.ceil((F.sum(seats) - F.max(seats)) / join.leaf_size).alias("n_outside"),
     )
-    unsettled = crowds.join(store(mains.where("n_outside > 0")), "anchor")
+    unsettled = crowds.join(store(compact_if_small(mains.where("n_outside > 0"))), "anchor")
     return connected_components(roots.union(compare(_outsider_tiles(unsettled, draw))))
 
 

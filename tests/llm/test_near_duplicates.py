@@ -9,6 +9,8 @@ import pytest
 from starsift.llm.chosen_path import ChosenPath
 from starsift.llm.components import connected_components
 from starsift.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from starsift.session import session_settings
+from starsift.sources import scratch
 from starsift.sources.tables import local_table
 from tests.llm.made_up import assert_extras_survive, documents, edited, prose
 from tests.test_executor_loss import lose_executors
@@ -36,6 +38,11 @@ def test_components_of_long_paths_and_hubs(spark):
     assert sorted(map(tuple, roots)) == expected
 
 
+def test_repeated_and_reversed_links_count_once(spark):
+    links = local_table(spark, [(1, 2), (2, 1), (1, 2), (3, 3)], "a long, b long")
+    assert list(map(tuple, connected_components(links).collect())) == [(2, 1)]
+
+
 def test_pairs_at_the_threshold_share_a_node_of_the_deepest_level():
     join, random, met = ChosenPath(width=1), Random(1), []
     for _ in range(300):
@@ -82,6 +89,26 @@ def test_groups_are_those_of_comparing_all_pairs(spark, leaf_size):
     assert_extras_survive(result)
 
 
+def test_only_tokens_and_texts_take_a_file_per_shuffle_partition(spark, many_slices, monkeypatch):
+    random, cores = Random(4), spark.sparkContext.defaultParallelism
+    originals = [prose(random, 200) for _ in range(10 * cores)]
+    sources = [*range(len(originals)), *[0] * 40]
+    texts = [*originals, *(edited(random, originals[source], 1) for source in sources)]
+    n_files, store = [], scratch._store
+
+    def store_and_count(*arguments):
+        stored = store(*arguments)
+        n_files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", store_and_count)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
+        result = group_near_duplicates(documents(spark, enumerate(texts)), ChosenPath(leaf_size=16))
+        found = sorted(map(tuple, result.select("doc_id", "component_id").collect()))
+    assert found == list(enumerate([*range(len(originals)), *sources]))
+    assert sum(count > 2 * cores for count in n_files) <= 2
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     random = Random(3)
     a, b, c = (prose(random, 200) for _ in range(3))

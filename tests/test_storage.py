@@ -91,6 +91,16 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
             assert ("Broadcast" in physical_plan(joined), joined.count()) == (is_broadcast, 100)
 
 
+def test_only_rows_from_small_stored_tables_are_compacted(spark):
+    cores, stored = spark.sparkContext.defaultParallelism, scratch.materialize(spark.range(1_000))
+    shuffled, of_unknown_size = stored.repartition(4 * cores, "id"), spark.range(1_000)
+    compacted = scratch.materialize(tables.compact_if_small(shuffled))
+    assert len(compacted.inputFiles()) <= cores
+    assert sorted(row.id for row in compacted.collect()) == list(range(1_000))
+    assert tables.compact_if_small(shuffled, bytes_per_core=1) is shuffled
+    assert tables.compact_if_small(of_unknown_size) is of_unknown_size
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
