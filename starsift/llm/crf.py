personal_data: run Viterbi only where a span can be

Symptom: personal_data took 358 CPU seconds per GB, 334 of them in Python workers, with no shuffle or spill.
Evidence: In a profile, decoding was two thirds of the Python time: it scored every pair of states for every token and stepped through the longest line of each batch.
Fix: A bound from the model's weights settles the tokens that cannot be in a span, and Viterbi searches the stretches between them. A line where rounding could tip a close call is searched whole, so the spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 342 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1812 -> 847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 214 -> 163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,11 +1,12 @@
 """A linear-chain conditional random field that handles many sequences in each NumPy step."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from starsift.llm.batches import bounds_of, owners, ranges
+from starsift.llm.batches import bounds_of, owners, ranges, run_bounds
 
 
 class Lockstep:
@@ -39,23 +40,37 @@ class Crf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def emissions(self, features: np.ndarray) -> np.ndarray:
-        scores = self.weights.take(features[0], axis=0)
-        for template in features[1:]:
+    def emissions(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        templates = iter(features)
+        scores = self.weights.take(next(templates), axis=0)
+        for template in templates:
             scores += self.weights.take(template, axis=0)
         return scores
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each token's state on the best path through its sequence, by Viterbi's algorithm."""
-        layout = Lockstep(bounds)
-        best = self.emissions(features).take(layout.tokens, axis=0).T.copy()
-        for before, now in layout.moves:
-            best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
-        path = best.argmax(axis=0)
-        for before, now in reversed(layout.moves):
-            path[before] = (best[:, before] + self.transitions[:, path[now]]).argmax(axis=0)
-        states = np.empty_like(path)
-        states[layout.tokens] = path
+        """Each token's state on the best path through its sequence, by Viterbi's algorithm.
+
+        Tokens that must be in state 0 cut a sequence into stretches, and only those are searched.
+        """
+        sequence, rounding = owners(np.diff(bounds)), self._rounding(len(features), bounds)
+        is_open = _in_gainful_run(self._gain_limits(features) + rounding[sequence], bounds)
+        # A stretch takes in the settled token on either side, for the transitions from and to it.
+        padded = np.pad(is_open, 1)
+        tokens = np.flatnonzero(padded[:-2] | is_open | padded[2:])
+        sequence = sequence[tokens]
+        stretches = run_bounds(sequence, tokens - np.arange(len(tokens)))
+        firsts, sizes = stretches[:-1], np.diff(stretches)
+        states = np.zeros(len(is_open), np.intp)
+        states[tokens], leads = self._viterbi(features, tokens, stretches, is_open)
+
+        # Scores that are summed from within a sequence round differently. Where that could tip a
+        # close call, the whole sequence is searched, so that the cuts never change a path.
+        own = sequence[firsts]
+        is_close = np.minimum.reduceat(leads, firsts) <= sizes * rounding[own]
+        again = np.unique(own[is_close & (tokens[firsts] > bounds[own])])
+        lengths = np.diff(bounds)[again]
+        tokens = ranges(bounds[again], lengths)
+        states[tokens], _ = self._viterbi(features, tokens, bounds_of(lengths), is_open)
         return states
 
     def expectations(self, features: np.ndarray, layout: Lockstep) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +93,57 @@ class Crf:
             pairs += forward[before].T @ onward
         return forward * backward, pairs * moves
 
+    def _viterbi(
+        self, features: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, is_open: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best state of each of these tokens, and its lead over the next best.
+
+        ``bounds`` delimits stretches of ``tokens``. A token that is not open is held in state 0.
+        """
+        layout = Lockstep(bounds)
+        ordered = tokens[layout.tokens]
+        best = self.emissions(template[ordered] for template in features).T.copy()
+        best[1:, ~is_open[ordered]] = -np.inf
+        for before, now in layout.moves:
+            best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
+        path = best.argmax(axis=0)
+        for before, now in reversed(layout.moves):
+            choices = best[:, before]
+            choices += self.transitions.take(path[now], axis=1)
+            path[before] = choices.argmax(axis=0)
+        top = best.max(axis=0)
+        best[path, np.arange(len(path))] = -np.inf
+        states, leads = np.empty_like(path), np.empty_like(top)
+        states[layout.tokens], leads[layout.tokens] = path, top - best.max(axis=0)
+        return states, leads
+
+    def _gain_limits(self, features: np.ndarray) -> np.ndarray:
+        """For each token, the most that a path can gain by giving it another state than 0."""
+        # No transition beats staying in state 0 by more than its ``leaving`` plus its ``entering``.
+        moves = self.transitions - self.transitions[0, 0]
+        leaving = np.maximum(moves[:, 0], 0)
+        entering = (moves - leaving[:, None]).max(axis=0, initial=0)
+        gains = self.weights - self.weights[:, :1] + (leaving + entering) / len(features)
+        limits = gains[:, 1:].max(axis=1, initial=gains.min() - 1)
+        return sum(limits.take(template) for template in features)
+
+    def _rounding(self, n_templates: int, bounds: np.ndarray) -> np.ndarray:
+        """For each sequence, how far rounding can move two paths' scores apart at one token."""
+        largest_step = n_templates * np.abs(self.weights).max() + np.abs(self.transitions).max()
+        return 4 * np.finfo(self.weights.dtype).eps * largest_step * (np.diff(bounds) + n_templates)
+
+
+def _in_gainful_run(gains: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each token lies in a run of its sequence whose gains sum to 0 or more.
+
+    The best path leaves state 0 only for such a run, as it would otherwise do better to stay.
+    """
+    bounds = np.unique(bounds)
+    # Entering and leaving a sequence each cost all that it can gain, so no run pays for a crossing.
+    tolls = np.add.reduceat(np.maximum(gains, 0), bounds[:-1])
+    after = np.cumsum(gains) - np.repeat(2 * np.cumsum(tolls) - tolls, np.diff(bounds))
+    return np.maximum.accumulate(after[::-1])[::-1] >= np.minimum.accumulate(after - gains)
+
 
 def fit_crf(
     features: np.ndarray,

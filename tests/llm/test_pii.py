@@ -39,6 +39,56 @@ def test_viterbi_and_forward_backward_agree_with_listing_all_paths():
     assert np.allclose(found[0], marginals[layout.tokens]) and np.allclose(found[1], pairs)
 
 
+def plain_viterbi(crf, features, bounds):
+    states, scores = [], crf.emissions(features)
+    for start, end in pairwise(bounds):
+        best, path, onward = scores[start:end], [], 0
+        for before, now in pairwise(best):
+            now += (before[:, None] + crf.transitions).max(axis=0)
+        for now in best[::-1]:
+            path.append((now + onward).argmax())
+            onward = crf.transitions[:, path[-1]]
+        states += path[::-1]
+    return states
+
+
+@pytest.mark.parametrize("n_states", [1, 2, 5])
+@pytest.mark.parametrize("head_start", [0, 1, 2, 4])
+def test_cutting_sequences_changes_no_path_even_where_rounding_breaks_ties(n_states, head_start):
+    random = np.random.default_rng(0)
+    for _ in range(20):
+        # Tenths tie often, and are not exact in floating point.
+        weights = random.normal(size=(40, n_states)).round(1)
+        weights[:, 0] += head_start
+        transitions = random.normal(size=(n_states, n_states)).round(1)
+        crf = Crf(weights.astype(np.float32), transitions.astype(np.float32))
+        bounds = np.r_[0, np.cumsum(random.choice([0, 1, 2, 3, 20, 300], size=20))]
+        features = random.integers(40, size=(2, bounds[-1]))
+        assert crf.decode(features, bounds).tolist() == plain_viterbi(crf, features, bounds)
+
+
+def test_only_the_doubtful_stretches_of_a_line_are_searched(tagger, monkeypatch):
+    searched = []
+
+    def recording(bounds):
+        searched.append(bounds[-1])
+        return Lockstep(bounds)
+
+    monkeypatch.setattr("starsift.llm.crf.Lockstep", recording)
+    half = "The parcel came on time, and it was well packed. " * 50
+    text = f"{half}Ask Dr. Anna Berg about it. {half}"
+    [spans] = tagger.tag(pa.array([text]))
+    assert [text[span.start : span.end] for span in spans] == ["Anna Berg"]
+    assert sum(searched) < len(text.split()) / 10
+
+
+def test_texts_without_tokens_have_no_spans_and_repeated_ones_the_same(tagger):
+    blank, named = [None, "", " \n\n", "\0"], "SSN 123-45-6789"
+    assert tagger.tag(pa.array(blank)) == [[]] * 4
+    assert tagger.tag(pa.array([], pa.string())) == []
+    assert tagger.tag(pa.array([*blank, named] * 2)) == [*[[]] * 4, [("national_id", 4, 15)]] * 2
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
