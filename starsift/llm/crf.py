personal_data: prepare tokens with fewer passes over the text

Symptom: With decoding cut down, personal_data still took 166 Python CPU seconds per GB.
Evidence: In a profile, tokens and their features took over half of the rest: code point offsets for every token, 14 gathered and stacked 64-bit columns, and multi-chunk hashing even for short words.
Fix: Offsets are worked out only for spans found, features are shifted into one 32-bit table, shapes come from a lookup, and only words over eight bytes are hashed in further chunks. Tokens, hashes and the fitted model are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 342 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1812 -> 847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 214 -> 163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -125,7 +125,8 @@ class Crf:
         entering = (moves - leaving[:, None]).max(axis=0, initial=0)
         gains = self.weights - self.weights[:, :1] + (leaving + entering) / len(features)
         limits = gains[:, 1:].max(axis=1, initial=gains.min() - 1)
-        return sum(limits.take(template) for template in features)
+        # All feature numbers are in range; this mode is only the quickest.
+        return sum(limits.take(template, mode="wrap") for template in features)
 
     def _rounding(self, n_templates: int, bounds: np.ndarray) -> np.ndarray:
         """For each sequence, how far rounding can move two paths' scores apart at one token."""
@@ -158,7 +159,7 @@ def fit_crf(
     ``shape`` is the number of features and of states.
     """
     layout, (n_features, n_states) = Lockstep(bounds), shape
-    features, states = features[:, layout.tokens], states[layout.tokens]
+    features, states = features.take(layout.tokens, axis=1).astype(np.intp), states[layout.tokens]
     model = Crf(np.zeros(shape), np.zeros((n_states, n_states)))
     seen_pairs = np.zeros_like(model.transitions)
     for before, now in layout.moves:

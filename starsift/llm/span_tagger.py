@@ -9,10 +9,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from starsift.llm.batches import as_bytes, owners, run_bounds
+from starsift.llm.batches import as_bytes, run_bounds
 from starsift.llm.crf import Crf, fit_crf
 from starsift.llm.pii_patterns import Span
-from starsift.llm.words import hash_spans
+from starsift.llm.words import hash_spans, sorted_set
 
 # A token sees so many neighbours on either side.
 _REACH = 3
@@ -27,7 +27,6 @@ _CLASS[ord("A") : ord("Z") + 1] = _CAPITAL
 _CLASS[ord("0") : ord("9") + 1] = _DIGIT
 _MARK = np.zeros(256, np.uint8)
 _MARK[list(punctuation.encode())] = np.arange(1, len(punctuation) + 1)
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 # Lengths 1 to 6 are told apart, then 7 and 8, 9 to 11, 12 to 15, and all longer ones.
 _LENGTH_CLASS = np.digitize(np.arange(17), [2, 3, 4, 5, 6, 7, 9, 12, 16])
@@ -37,9 +36,11 @@ _N_SHAPES = 2 * (1 + len(punctuation) + int(np.prod(_WORD_SHAPES)))
 
 
 class Tokens(NamedTuple):
-    """Runs of letters and digits, and single punctuation marks. Each line is one sequence."""
+    """Runs of letters and digits, and single punctuation marks. Each line is one sequence.
+
+    ``starts`` and ``ends`` count bytes of the concatenated texts.
+    """
 
-    text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     shapes: np.ndarray
@@ -50,29 +51,27 @@ class Tokens(NamedTuple):
 def tokenize(texts: pa.Array) -> Tokens:
     """A word's shape is its character classes, whether it starts with a capital, and its length."""
     data, bounds = as_bytes(texts)
-    classes, marks = _CLASS[data], _MARK[data]
+    classes = _CLASS[data]
     capitals = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] < 0x9F))
     classes[capitals] = classes[capitals + 1] = _CAPITAL
-    visible = (classes | marks) > 0
+    in_word = classes > 0
+    visible = in_word | ((data > ord(" ")) & (data <= ord("~")))
     joined, touches = np.zeros((2, len(data) + 1), bool)
-    joined[1:-1], touches[1:] = (classes[1:] > 0) & (classes[:-1] > 0), visible
+    joined[1:-1], touches[1:] = in_word[1:] & in_word[:-1], visible
     joined[bounds] = touches[bounds] = False
     starts, ends = np.flatnonzero(visible & ~joined[:-1]), np.flatnonzero(visible & ~joined[1:]) + 1
 
-    mixture = np.bitwise_or.reduceat(classes, starts)
-    # Only numbers and codes are told apart by their exact length.
-    lengths = np.minimum(ends - starts, np.where(mixture & (_SMALL | _DIGIT) == _SMALL, 2, 16))
-    form = (mixture, classes[starts] == _CAPITAL, _LENGTH_CLASS[lengths])
-    word_shapes = 1 + len(punctuation) + np.ravel_multi_index(form, _WORD_SHAPES)
-    shapes = 2 * np.where(mixture > 0, word_shapes, marks[starts]) + touches[starts]
+    # A word has the class of its first character, and those that it changes to further on.
+    initials = classes.take(starts)
+    changes = np.flatnonzero(joined[1:-1] & (classes[1:] != classes[:-1])) + 1
+    mixture = initials.copy()
+    np.bitwise_or.at(mixture, np.searchsorted(starts, changes) - 1, classes[changes])
+    word_shapes = _word_shapes()[mixture, initials, np.minimum(ends - starts, 16)]
+    shapes = 2 * (word_shapes + _MARK.take(data.take(starts))) + touches.take(starts)
 
-    text = owners(np.diff(np.searchsorted(starts, bounds)))
     line_starts = np.searchsorted(starts, np.r_[bounds, np.flatnonzero(data == ord("\n"))])
-    code_points = np.r_[0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)]
-    origin = code_points[bounds][text]
-    words = hash_spans(_LOWER[data], starts, ends)
-    first, last = code_points[starts] - origin, code_points[ends] - origin
-    return Tokens(text, first, last, shapes, words, np.unique(line_starts))
+    lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
+    return Tokens(starts, ends, shapes, hash_spans(lowered, starts, ends), sorted_set(line_starts))
 
 
 @dataclass(frozen=True)
@@ -85,12 +84,14 @@ class SpanTagger:
 
     @classmethod
     def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> "SpanTagger":
-        tokens = tokenize(pa.array(texts, pa.string()))
+        passages = pa.array(texts, pa.string())
+        tokens = tokenize(passages)
+        rows, all_starts, all_ends = _locate(passages, tokens.starts, tokens.ends)
         kinds = tuple(sorted({span.kind for own in spans for span in own}))
-        firsts = np.searchsorted(tokens.text, np.arange(len(texts) + 1))
-        states = np.zeros(len(tokens.text), np.int64)
+        firsts = np.searchsorted(rows, np.arange(len(texts) + 1))
+        states = np.zeros(len(rows), np.int64)
         for first, end, own in zip(firsts, firsts[1:], spans):
-            starts, ends = tokens.starts[first:end], tokens.ends[first:end]
+            starts, ends = all_starts[first:end], all_ends[first:end]
             for span in own:
                 covered = first + np.flatnonzero((ends > span.start) & (starts < span.end))
                 states[covered] = 2 * kinds.index(span.kind) + 2
@@ -105,29 +106,53 @@ class SpanTagger:
         """Each text's spans from left to right."""
         tokens = tokenize(texts)
         states = self.crf.decode(_features(tokens, self.lexicon)[0], tokens.lines)
-        kind = (states - 1) // 2
-        runs = run_bounds(kind, np.cumsum(states % 2), owners(np.diff(tokens.lines)))
-        tagged = kind[runs[:-1]] >= 0
+        tagged = np.flatnonzero(states)
+        states, line = states[tagged], np.searchsorted(tokens.lines, tagged, side="right")
+        kinds = (states - 1) // 2
+        runs = run_bounds(kinds, np.cumsum(states % 2), line, tagged - np.arange(len(tagged)))
+        firsts, lasts = runs[:-1], runs[1:] - 1
+        places = _locate(texts, tokens.starts[tagged[firsts]], tokens.ends[tagged[lasts]])
         spans = [[] for _ in range(len(texts))]
-        for first, end in zip(runs[:-1][tagged], runs[1:][tagged]):
-            limits = int(tokens.starts[first]), int(tokens.ends[end - 1])
-            spans[tokens.text[first]].append(Span(self.kinds[kind[first]], *limits))
+        for kind, row, start, end in np.column_stack([kinds[firsts], *places]).tolist():
+            spans[row].append(Span(self.kinds[kind], start, end))
         return spans
 
 
+def _word_shapes() -> np.ndarray:
+    """The shape by a word's classes, its first character's class and its length; 0 for no word."""
+    mixture, initial, length = np.indices((8, 8, len(_LENGTH_CLASS)))
+    # Only numbers and codes are told apart by their exact length.
+    length = np.where(mixture & (_SMALL | _DIGIT) == _SMALL, np.minimum(length, 2), length)
+    form = (mixture, initial == _CAPITAL, _LENGTH_CLASS[length])
+    shapes = 1 + len(punctuation) + np.ravel_multi_index(form, _WORD_SHAPES)
+    return np.where(mixture > 0, shapes, 0).astype(np.int16)
+
+
+def _locate(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text that each stretch of bytes lies in, and its start and end there in code points."""
+    data, bounds = as_bytes(texts)
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    places = np.stack([bounds[rows], starts, ends])
+    continuation_bytes = np.flatnonzero((data & 0xC0) == 0x80)
+    origin, first, last = places - np.searchsorted(continuation_bytes, places)
+    return rows, first - origin, last - origin
+
+
 def _features(tokens: Tokens, lexicon: pd.Index) -> tuple[np.ndarray, int]:
     """The shape and the known word of each token and its neighbours, and the number of features."""
-    # Lines are laid out with gaps between them, so that a plain shift finds the neighbours.
-    places = np.arange(len(tokens.text)) + _REACH * (owners(np.diff(tokens.lines)) + 1)
     attributes = (
         (tokens.shapes, _N_SHAPES),
         (lexicon.get_indexer(tokens.words) + 1, len(lexicon) + 1),
     )
-    features, n_features = [], 0
+    shifts = range(-_REACH, _REACH + 1)
+    features = np.empty((len(attributes) * len(shifts), len(tokens.shapes)), np.int32)
+    templates, n_features = iter(features), 0
     for values, n_values in attributes:
-        spaced = np.zeros(len(places) + _REACH * len(tokens.lines), np.intp)
-        spaced[places] = values
-        for shift in range(-_REACH, _REACH + 1):
-            features.append(spaced[places + shift] + n_features)
+        padded = np.pad(values.astype(np.int32), _REACH)
+        for shift, template in zip(shifts, templates):
+            np.add(padded[_REACH + shift :][: len(values)], n_features, out=template)
+            # The tokens this near to the edge of a line have no such neighbour.
+            at_edge = tokens.lines[:-1, None] + np.arange(min(-shift, 0), max(-shift, 0))
+            template.put(at_edge, n_features, mode="wrap")
             n_features += n_values
-    return np.stack(features), n_features
+    return features, n_features

@@ -50,13 +50,15 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of all the bytes of each non-empty span."""
-    lengths = ends - starts
-    chunks = (lengths + 7) // 8
-    within = ranges(np.zeros_like(chunks), chunks) * 8
-    left = np.repeat(lengths, chunks) - within
-    surplus_bits = (np.maximum(8 - left, 0) * 8).astype(np.uint64)
-    values = eight_bytes_at(data)[np.repeat(starts, chunks) + within] << surplus_bits
-    return np.add.reduceat(chain(left.astype(np.uint64), mix(values)), bounds_of(chunks)[:-1])
+    eight_bytes, lengths = eight_bytes_at(data), ends - starts
+    hashes = _hash_chunks(eight_bytes[starts], lengths)
+    # Only a span of more than eight bytes has further chunks, whose hashes are added to the first.
+    longer = np.flatnonzero(lengths > 8)
+    chunks = (lengths[longer] - 1) // 8
+    places = np.repeat(starts[longer], chunks) + ranges(np.ones_like(chunks), chunks) * 8
+    further = _hash_chunks(eight_bytes[places], np.repeat(ends[longer], chunks) - places)
+    hashes[longer] += np.add.reduceat(further, bounds_of(chunks)[:-1])
+    return hashes
 
 
 def hash_words(texts: pa.Array, alphabet: np.ndarray) -> Hashes:
@@ -91,6 +93,12 @@ def shingles(words: Hashes, width: int) -> Hashes:
     return Hashes(values, bounds_of(counts))
 
 
+def _hash_chunks(chunks: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """A hash of each eight bytes, or of fewer if only so many are left of their span."""
+    surplus_bits = (np.maximum(8 - left, 0) * 8).astype(np.uint64)
+    return chain(left.astype(np.uint64), mix(chunks << surplus_bits))
+
+
 def _word_spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]

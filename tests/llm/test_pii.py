@@ -12,6 +12,7 @@ from starsift.llm.crf import Crf, Lockstep
 from starsift.llm.pii import find_pii, fit_pii_tagger, redact_pii
 from starsift.llm.pii_examples import EXAMPLE_SCHEMA, starter_examples
 from starsift.llm.pii_patterns import pattern_spans
+from starsift.llm.span_tagger import _features, tokenize
 from tests.llm.made_up import assert_extras_survive, documents, prose, table
 
 
@@ -89,6 +90,47 @@ def test_texts_without_tokens_have_no_spans_and_repeated_ones_the_same(tagger):
     assert tagger.tag(pa.array([*blank, named] * 2)) == [*[[]] * 4, [("national_id", 4, 15)]] * 2
 
 
+def test_words_share_a_shape_only_if_they_are_written_alike():
+    groups = ["a z", "ab parcel été 中", "Ab Parcel Été McCoy", "aB iPhone", "AB XY", "PARCEL"]
+    groups += ["12 90", "123", "a1 1a", "A1", "1A", "aB3 3aB", f"{'7' * 16} {'7' * 300}", "!", "~"]
+    shapes = [set(tokenize(pa.array([group])).shapes.tolist()) for group in groups]
+    assert all(len(own) == 1 for own in shapes) and len(set.union(*shapes)) == len(groups)
+
+
+def test_a_slice_of_a_batch_has_the_tokens_of_its_own_texts():
+    texts = [None if size % 7 == 0 else prose(Random(size), size) for size in range(40)]
+    for start in range(0, len(texts), 3):
+        part = slice(start, start + 9)
+        sliced, alone = tokenize(pa.array(texts)[part]), tokenize(pa.array(texts[part]))
+        assert all(map(np.array_equal, sliced, alone))
+
+
+def test_a_token_sees_the_neighbours_on_its_own_line_in_narrow_features(tagger):
+    texts = ["a", None, "Dr. Anna\n\nmy name is not on the list, 12\nb", "", "the end", "!"]
+    tokens = tokenize(pa.array(texts))
+    features, _ = _features(tokens, tagger.lexicon)
+    known = tagger.lexicon.get_indexer(tokens.words) + 1
+    expected = [
+        [
+            values[at + shift] if start <= at + shift < end else 0
+            for start, end in pairwise(tokens.lines)
+            for at in range(start, end)
+        ]
+        for values, shift in product([tokens.shapes, known], range(-3, 4))
+    ]
+    # Each template numbers its features from an offset of its own.
+    assert not np.ptp(features - expected, axis=1).any()
+    assert features.dtype == np.int32
+
+
+def test_spans_count_code_points_from_the_start_of_their_own_text(tagger):
+    named = "😀 中文\nask Dr. Émile Müller about it\nask Dr. Zoë Berg"
+    texts = ["é" * 9, named, None, "", named]
+    tagged = tagger.tag(pa.array(["before é", *texts])[1:])
+    found = [[text[span.start : span.end] for span in own] for text, own in zip(texts, tagged)]
+    assert found == [["Émile Müller", "Zoë Berg"] if text == named else [] for text in texts]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

@@ -23,6 +23,14 @@ def test_hashes_are_equal_exactly_where_shingles_are(texts, width):
     assert len(set(zip(flat, values))) == len(set(flat)) == len(set(values))
 
 
+def test_a_hash_depends_on_every_byte_of_its_word_and_on_no_other():
+    words = ["a" * size for size in range(1, 27)]
+    words += [f"{word[:at]}b{word[at + 1 :]}" for word in words for at in range(len(word))]
+    together = hash_words(pa.array([" ".join(words)]), NON_SPACE).values.tolist()
+    assert together == [hash_words(pa.array([word]), NON_SPACE).values.item() for word in words]
+    assert len(set(together)) == len(words)
+
+
 def test_groups_come_whole_however_the_batches_were_cut():
     keys = np.repeat([1, 2, 3, 4], [1, 9, 2, 5])
     batches = [pa.record_batch({"key": part}) for part in np.split(keys, [3, 3, 6, 12])]
